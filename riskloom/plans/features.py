@@ -10,21 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import history, layers
+from riskloom.plans.catalog import materialized
 from riskloom.sources.tables import load
 
 
-def silver(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned, de-duplicated transactions (one row per id), all pending review."""
+def build_silver_table(spark: SparkSession, root: str) -> DataFrame:
     return layers.build_silver(load(spark, root, "transactions_raw"))
 
 
-def training(spark: SparkSession, root: str, bucket_days: int = 90) -> DataFrame:
-    return history.training_features(silver(spark, root), bucket_days)
+def silver(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned, de-duplicated transactions (one row per id), all pending review.
+
+    Written once per session and tables folder, then shared by every job that reads silver.
+    """
+    return materialized(spark, root, "silver", lambda: build_silver_table(spark, root))
+
+
+def training(spark: SparkSession, root: str) -> DataFrame:
+    """The training table, written once per session and tables folder and shared by reports."""
+    return materialized(spark, root, "training",
+                        lambda: history.training_features(silver(spark, root)))
 
 
 def training_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 38-feature point-in-time training table, in model order."""
-    return training(spark, root)
+    """The 38-feature point-in-time training table, in model order (computed, not shared)."""
+    return history.training_features(silver(spark, root))
 
 
 def transaction_flags(spark: SparkSession, root: str) -> DataFrame:

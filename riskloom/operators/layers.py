@@ -121,9 +121,9 @@ def extract_review_labels(tasks: DataFrame, reverted_commits: DataFrame | None =
     """Finished fraud reviews: one (transaction_id, label, annotator) per id, highest task id wins."""
     t = tasks.filter(F.col("project") == "fraud_review")
     live = F.filter("annotations", lambda a: ~F.coalesce(a["was_cancelled"], F.lit(False)))
-    t = t.withColumn("_ann", F.element_at(live, -1)).filter(F.col("_ann").isNotNull())
-    first_label = F.element_at(F.filter(F.col("_ann.result"),
-                                        lambda r: r["from_name"] == "fraud_label"), 1)
+    t = t.withColumn("_ann", F.try_element_at(live, F.lit(-1))).filter(F.col("_ann").isNotNull())
+    first_label = F.try_element_at(F.filter(F.col("_ann.result"),
+                                            lambda r: r["from_name"] == "fraud_label"), F.lit(1))
     choices = F.transform(first_label["value"]["choices"], lambda x: F.lower(x))
     def has(*words):
         return F.exists(choices, lambda x: x.isin(list(words)))
@@ -149,15 +149,16 @@ def apply_annotations(silver: DataFrame, labels: DataFrame,
     """Apply labels to matched rows that are not yet reviewed; reviewed rows are never overwritten."""
     l = labels.select("transaction_id", F.col("label").alias("_label"),
                       F.col("annotator").alias("_annotator"), F.lit(True).alias("_matched"))
-    j = silver.join(l, "transaction_id", "left")
-    upd = F.coalesce(F.col("_matched"), F.lit(False)) & (F.col("review_status") != "reviewed")
+    j = silver.join(l, "transaction_id", "left").withColumn(
+        "_upd", F.coalesce(F.col("_matched"), F.lit(False)) & (F.col("review_status") != "reviewed"))
+    upd = F.col("_upd")
     ts = F.lit(as_of).cast("timestamp") if as_of else F.col("annotated_at")
-    return (j.withColumn("review_status", F.when(upd, F.lit("reviewed")).otherwise(F.col("review_status")))
-            .withColumn("reviewed_label", F.when(upd, F.col("_label")).otherwise(F.col("reviewed_label")))
-            .withColumn("annotated_by", F.when(upd, F.substring(F.col("_annotator"), 1, 100))
-                        .otherwise(F.col("annotated_by")))
-            .withColumn("annotated_at", F.when(upd, ts).otherwise(F.col("annotated_at")))
-            .select(*silver.columns))
+    return j.withColumns({
+        "review_status": F.when(upd, F.lit("reviewed")).otherwise(F.col("review_status")),
+        "reviewed_label": F.when(upd, F.col("_label")).otherwise(F.col("reviewed_label")),
+        "annotated_by": F.when(upd, F.substring(F.col("_annotator"), 1, 100)).otherwise(F.col("annotated_by")),
+        "annotated_at": F.when(upd, ts).otherwise(F.col("annotated_at")),
+    }).select(*silver.columns)
 
 
 def annotation_merge_counts(silver: DataFrame, labels: DataFrame) -> DataFrame:
@@ -173,9 +174,11 @@ def annotation_merge_counts(silver: DataFrame, labels: DataFrame) -> DataFrame:
 def auto_review(silver: DataFrame) -> DataFrame:
     """Accept the source label for in-review rows with a 0/1 label."""
     ok = (F.col("review_status") == "in_review") & F.col("is_fraudulent").isin(0, 1)
-    return (silver.withColumn("reviewed_label", F.when(ok, F.col("is_fraudulent")).otherwise(F.col("reviewed_label")))
-            .withColumn("annotated_by", F.when(ok, F.lit("auto")).otherwise(F.col("annotated_by")))
-            .withColumn("review_status", F.when(ok, F.lit("reviewed")).otherwise(F.col("review_status"))))
+    return silver.withColumns({
+        "reviewed_label": F.when(ok, F.col("is_fraudulent")).otherwise(F.col("reviewed_label")),
+        "annotated_by": F.when(ok, F.lit("auto")).otherwise(F.col("annotated_by")),
+        "review_status": F.when(ok, F.lit("reviewed")).otherwise(F.col("review_status")),
+    })
 
 
 def resolve_labels(df: DataFrame) -> DataFrame:

@@ -44,6 +44,7 @@ def feature_message(enriched: DataFrame) -> DataFrame:
 def sliding_velocity(events: DataFrame) -> DataFrame:
     """Trailing 5 min, 1 h and 24 h counts and 24 h amounts for every event, with score and flags."""
     e = events.select("transaction_id", "customer_id", "event_time", "amount", "device_used",
+                      F.col("amount").cast("decimal(28,9)").alias("_amount_dec"),
                       fx.last_token("shipping_address", ",", "Unknown").alias("ship_country"),
                       fx.micros("event_time").alias("_us"))
 
@@ -52,17 +53,19 @@ def sliding_velocity(events: DataFrame) -> DataFrame:
             "tx_count_5min": F.count(F.lit(1)).over(frame(5 * MINUTE_US)),
             "tx_count_1h": F.count(F.lit(1)).over(frame(HOUR_US)),
             "tx_count_24h": F.count(F.lit(1)).over(frame(DAY_US)),
-            "_sum24": F.sum("amount").over(frame(DAY_US)),
-            "_avg24": F.avg("amount").over(frame(DAY_US)),
-            "_max24": F.max("amount").over(frame(DAY_US)),
+            # Money is summed as exact decimals and rounded once, so results do not depend on
+            # the order in which a task adds the amounts.
+            "_sum24": F.sum("_amount_dec").over(frame(DAY_US)),
+            "_avg24": F.avg("_amount_dec").over(frame(DAY_US)),
+            "_max24": F.max("_amount_dec").over(frame(DAY_US)),
             "_countries5": F.size(F.collect_set("ship_country").over(frame(5 * MINUTE_US))),
             "_devices5": F.size(F.collect_set("device_used").over(frame(5 * MINUTE_US))),
         }
     w = with_trailing_frames(e, "customer_id", "_us", DAY_US, DAY_US, cols)
     w = w.withColumns({
-        "amount_sum_24h": F.round("_sum24", 2),
-        "amount_avg_24h": F.round("_avg24", 2),
-        "amount_max_24h": F.round("_max24", 2),
+        "amount_sum_24h": F.round("_sum24", 2).cast("double"),
+        "amount_avg_24h": F.round("_avg24", 2).cast("double"),
+        "amount_max_24h": F.round("_max24", 2).cast("double"),
         "velocity_score": fx.velocity_score("tx_count_5min", "tx_count_1h", "tx_count_24h"),
         "multi_country_flag": F.col("_countries5") > 1,
         "multi_device_flag": F.col("_devices5") > 1,

@@ -146,15 +146,22 @@ VELOCITY_CTE = EVENTS_CTE + f""",
 vel0 AS (
   SELECT transaction_id, customer_id, event_time, amount,
     count(*) OVER r5 AS tx_count_5min, count(*) OVER r60 AS tx_count_1h, count(*) OVER r1d AS tx_count_24h,
-    round(sum(amount) OVER r1d, 2) AS amount_sum_24h, round(avg(amount) OVER r1d, 2) AS amount_avg_24h,
-    round(max(amount) OVER r1d, 2) AS amount_max_24h,
+    sum(nano) OVER r1d AS s_nano, count(*) OVER r1d AS n1d, max(nano) OVER r1d AS m_nano,
     count(DISTINCT {_last_part('shipping_address')}) OVER r5 AS countries5,
     count(DISTINCT device_used) OVER r5 AS devices5
-  FROM events
+  FROM (SELECT *, CAST(round(amount * 1000000000) AS HUGEINT) AS nano FROM events)
   WINDOW r5 AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN 300000000 PRECEDING AND CURRENT ROW),
          r60 AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW),
          r1d AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN 86400000000 PRECEDING AND CURRENT ROW)
 ),
+vel1 AS (
+  -- Exact half-up rounding to cents of nano-unit sums (money summed as exact decimals).
+  SELECT *,
+    sign(s_nano) * ((2 * abs(s_nano) + 10000000) // 20000000) / 100.0 AS amount_sum_24h,
+    sign(s_nano) * ((2 * abs(s_nano) + n1d * 10000000) // (2 * n1d * 10000000)) / 100.0 AS amount_avg_24h,
+    sign(m_nano) * ((2 * abs(m_nano) + 10000000) // 20000000) / 100.0 AS amount_max_24h
+  FROM vel0
+),
 vel AS (
   SELECT *,
     CAST(CASE WHEN tx_count_5min > 5 THEN 1.0 WHEN tx_count_5min > 3 THEN 0.9
@@ -164,7 +171,7 @@ vel AS (
     countries5 > 1 AS multi_country_flag, devices5 > 1 AS multi_device_flag,
     tx_count_5min > 3 OR tx_count_1h > 15 OR countries5 > 1 AS high_velocity_flag,
     coalesce(amount > 3 * amount_avg_24h, false) AS amount_anomaly_flag
-  FROM vel0
+  FROM vel1
 )"""
 
 STREAM_VELOCITY_FEATURES_SQL = f"""WITH {VELOCITY_CTE}

@@ -14,6 +14,23 @@ from riskloom.sources import messages as msg
 from riskloom.sources.tables import load
 
 
+# Jobs of this module, in the order they are documented.
+QUERIES = (
+    "stream_velocity_features",
+    "velocity_flags",
+    "enrich_stream",
+    "velocity_5min",
+    "velocity_1h",
+    "velocity_24h",
+    "customer_sessions",
+    "join_window_features",
+    "upsert_online_features",
+    "cdc_transactions_upsert",
+    "unknown_field_counts",
+    "coerce_features",
+)
+
+
 def transaction_events(spark: SparkSession, root: str) -> DataFrame:
     return msg.transaction_events(load(spark, root, "topic_messages"))
 

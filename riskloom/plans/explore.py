@@ -14,6 +14,22 @@ from riskloom.sources.tables import load
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 
+# Jobs of this module, in the order they are documented.
+QUERIES = (
+    "label_distribution",
+    "daily_label_rate",
+    "feature_means_by_label",
+    "feature_histograms",
+    "flag_crosstab",
+    "profile_features",
+    "label_correlations",
+    "fraud_rate_by_segment",
+    "amount_quantiles_approx",
+    "distinct_customers_approx",
+    "layer_summary",
+)
+
+
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     return profile.label_distribution(training(spark, root))
 

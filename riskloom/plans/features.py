@@ -14,6 +14,16 @@ from riskloom.plans.catalog import materialized
 from riskloom.sources.tables import load
 
 
+# Jobs of this module, in the order they are documented.
+QUERIES = (
+    "training_features",
+    "transaction_flags",
+    "history_features",
+    "rolling_features",
+    "anomalous_transactions",
+)
+
+
 def build_silver_table(spark: SparkSession, root: str) -> DataFrame:
     return layers.build_silver(load(spark, root, "transactions_raw"))
 

@@ -20,6 +20,33 @@ RESTORE_DATE = dt.date(2025, 10, 1)
 
 # -- bronze -----------------------------------------------------------------------------------
 
+# Jobs of this module, in the order they are documented.
+QUERIES = (
+    "ingest_bronze",
+    "file_audit",
+    "bronze_commit_ledger",
+    "build_silver",
+    "export_review_batch",
+    "merge_annotations",
+    "auto_review",
+    "build_gold",
+    "review_progress",
+    "layer_counts",
+    "commit_ledger",
+    "commit_impact",
+    "retract_reverted_commits",
+    "commits_added",
+    "propagate_rollback",
+    "reconcile_layers",
+    "audit_commit_consistency",
+    "audit_restore",
+    "data_version",
+    "run_expectations",
+    "quality_gate",
+    "quality_monitor",
+)
+
+
 def ingest_bronze(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rows of landed files without a successful load, stamped with load time and date."""
     return ingest.ingest_bronze(load(spark, root, "transactions_raw"),

@@ -119,3 +119,28 @@ def stack_row(row_df: DataFrame, names: Sequence[str], fields: dict[str, str],
 
 def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def rank_threshold(df: DataFrame, keys: Sequence[str], value: str, rank_col: str,
+                   resolution: int = 512) -> DataFrame:
+    """Per group, the value at 1-based position ``rank_col`` in ascending order of ``value``.
+
+    ``df`` holds one row per item with distinct values inside a group and the wanted rank repeated
+    on every row. Coarse buckets from approximate quantiles give each bucket's count offset; the
+    exact position is resolved inside the one bucket that holds it. Returns keys + ``threshold``
+    (NULL when the rank is 0).
+    """
+    keys = list(keys)
+    v = df.select(*keys, F.col(value).alias("_v"), F.col(rank_col).alias("_k"))
+    splits = [i / resolution for i in range(1, resolution)]
+    edges = v.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_v", splits, 4 * resolution)).alias("_e"))
+    b = v.join(edges, keys).withColumn("_bucket", F.size(F.filter("_e", lambda e: e < F.col("_v"))))
+    per = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bc"), F.first("_k").alias("_k"))
+    wk = Window.partitionBy(*keys).orderBy("_bucket")
+    per = per.withColumn("_before", F.coalesce(F.sum("_bc").over(wk.rowsBetween(Window.unboundedPreceding, -1)),
+                                               F.lit(0)))
+    target = per.filter((F.col("_k") > F.col("_before")) & (F.col("_k") <= F.col("_before") + F.col("_bc")))
+    inside = b.join(target.select(*keys, "_bucket", "_before"), [*keys, "_bucket"])
+    wv = Window.partitionBy(*keys, "_bucket").orderBy("_v")
+    inside = inside.withColumn("_pos", F.col("_before") + F.row_number().over(wv))
+    return inside.filter(F.col("_pos") == F.col("_k")).select(*keys, F.col("_v").alias("threshold"))

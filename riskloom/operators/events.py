@@ -48,20 +48,22 @@ def sliding_velocity(events: DataFrame) -> DataFrame:
                       fx.last_token("shipping_address", ",", "Unknown").alias("ship_country"),
                       fx.micros("event_time").alias("_us"))
 
-    def cols(frame, ordered):
+    def cols(fr):
         return {
-            "tx_count_5min": F.count(F.lit(1)).over(frame(5 * MINUTE_US)),
-            "tx_count_1h": F.count(F.lit(1)).over(frame(HOUR_US)),
-            "tx_count_24h": F.count(F.lit(1)).over(frame(DAY_US)),
+            "tx_count_5min": fr.count_in(5 * MINUTE_US),
+            "tx_count_1h": fr.count_in(HOUR_US),
+            "tx_count_24h": fr.count_in(DAY_US),
             # Money is summed as exact decimals and rounded once, so results do not depend on
             # the order in which a task adds the amounts.
-            "_sum24": F.sum("_amount_dec").over(frame(DAY_US)),
-            "_avg24": F.avg("_amount_dec").over(frame(DAY_US)),
-            "_max24": F.max("_amount_dec").over(frame(DAY_US)),
-            "_countries5": F.size(F.collect_set("ship_country").over(frame(5 * MINUTE_US))),
-            "_devices5": F.size(F.collect_set("device_used").over(frame(5 * MINUTE_US))),
+            "_sum24": fr.sum_in("_amount_dec", DAY_US),
+            "_max24": F.max("_amount_dec").over(fr.sliding(DAY_US)),
+            "_countries5": fr.distinct_in("ship_country", 5 * MINUTE_US),
+            "_devices5": fr.distinct_in("device_used", 5 * MINUTE_US),
         }
-    w = with_trailing_frames(e, "customer_id", "_us", DAY_US, DAY_US, cols)
+    w = with_trailing_frames(e, "customer_id", "_us", DAY_US, DAY_US, cols,
+                             distinct=(("ship_country", 5 * MINUTE_US), ("device_used", 5 * MINUTE_US)),
+                             tie="transaction_id")
+    w = w.withColumn("_avg24", F.col("_sum24") / F.col("tx_count_24h"))
     w = w.withColumns({
         "amount_sum_24h": F.round("_sum24", 2).cast("double"),
         "amount_avg_24h": F.round("_avg24", 2).cast("double"),

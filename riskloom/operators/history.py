@@ -89,15 +89,15 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
 
     # History before each bucket: running totals over the (small) per-bucket aggregate.
     wb = Window.partitionBy(key).orderBy("_b")
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    prior_buckets = wb.rowsBetween(Window.unboundedPreceding, -1)
     buckets = (base.groupBy(key, "_b")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"),
                     F.min("_us").alias("_min"), F.max("_us").alias("_max"))
                .select(F.col(key), F.col("_b").alias("_tb"),
-                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_prior"),
-                       F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_s_prior"),
+                       F.coalesce(F.sum("_n").over(prior_buckets), F.lit(0)).alias("_n_prior"),
+                       F.coalesce(F.sum("_s").over(prior_buckets), F.lit(0.0)).alias("_s_prior"),
                        F.min("_min").over(wb.rowsBetween(Window.unboundedPreceding, 0)).alias("_first_us"),
-                       F.max("_max").over(before).alias("_prev_bucket_us")))
+                       F.max("_max").over(prior_buckets).alias("_prev_bucket_us")))
 
     # Owner row in its bucket plus context copies in the following buckets.
     frame_cols = {key, tie, "_us", "_b", "amount", "payment_method", "shipping_country"}
@@ -107,13 +107,51 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
           for c in base.columns],
         (F.col("_b") + F.col("_k")).alias("_tb"),
         (F.col("_k") == 0).alias("_own"))
+    # One shuffle on (entity, bucket); every window below partitions by these keys or a superset
+    # of them, so they all reuse this partitioning and only re-sort within partitions.
+    rep = rep.repartition(key, "_tb")
 
     part = Window.partitionBy(key, "_tb")
     by_row = part.orderBy("_us", tie)
     prior_rows = by_row.rowsBetween(Window.unboundedPreceding, -1)
-
-    def rng(days: int):
-        return part.orderBy("_us").rangeBetween(-days * MICROS_PER_DAY, 0)
+    upto = part.orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+
+    def before(days: int):
+        # Everything strictly older than t - days: an incremental (running) frame.
+        return part.orderBy("_us").rangeBetween(Window.unboundedPreceding, -days * MICROS_PER_DAY - 1)
+
+    # Distinct values in [t - d, t] from running counts: the rows of the frame minus those whose
+    # value already occurred earlier inside the frame. Row r repeats its value within d days when
+    # its previous same-value row is at most d days older (flag_in); a row whose next same-value row
+    # follows within d days (flag_out) stops being such a predecessor once it leaves the frame.
+    def same_value_flags(df, col, days):
+        pv = Window.partitionBy(key, "_tb", col).orderBy("_us", tie)
+        width = days * MICROS_PER_DAY
+        prev_us, next_us = F.lag("_us").over(pv), F.lead("_us").over(pv)
+        has = F.col(col).isNotNull()
+        return df.withColumns({
+            f"_in_{col}": (has & prev_us.isNotNull() & (F.col("_us") - prev_us <= width)).cast("int"),
+            f"_out_{col}": (has & next_us.isNotNull() & (next_us - F.col("_us") <= width)).cast("int"),
+        })
+
+    rep = same_value_flags(rep, "payment_method", 30)
+    rep = same_value_flags(rep, "shipping_country", 90)
+
+    def distinct_in(col, days):
+        present = F.count(col).over(upto) - F.coalesce(F.count(col).over(before(days)), F.lit(0))
+        repeats = (F.sum(f"_in_{col}").over(upto)
+                   - F.coalesce(F.sum(f"_out_{col}").over(before(days)), F.lit(0)))
+        return (present - repeats).cast("bigint")
+
+    # Money is summed as exact decimals so differences of running totals are exact.
+    dec = F.col("amount").cast("decimal(38,9)")
+    rep = rep.withColumn("_dec", dec)
+
+    def count_in(days):
+        return (F.count(F.lit(1)).over(upto) - F.coalesce(F.count(F.lit(1)).over(before(days)), F.lit(0)))
+
+    def sum_in(days):
+        return F.sum("_dec").over(upto) - F.coalesce(F.sum("_dec").over(before(days)), F.lit(0))
 
     own_int = F.col("_own").cast("int")
     w = rep.select(
@@ -122,15 +160,21 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
         F.coalesce(F.sum(F.when(F.col("_own"), F.col("amount"))).over(prior_rows),
                    F.lit(0.0)).alias("_s_local"),
         F.lag("_us").over(by_row).alias("_prev_local_us"),
-        F.sum("amount").over(rng(7)).alias("total_spend_7d"),
-        F.count(F.lit(1)).over(rng(7)).alias("tx_count_7d"),
-        F.sum("amount").over(rng(30)).alias("total_spend_30d"),
-        F.count(F.lit(1)).over(rng(30)).alias("tx_count_30d"),
-        F.avg("amount").over(rng(30)).alias("avg_amount_30d"),
-        F.max("amount").over(rng(30)).alias("max_amount_30d"),
-        F.size(F.collect_set("payment_method").over(rng(30))).cast("bigint").alias("num_payment_methods_30d"),
-        F.size(F.collect_set("shipping_country").over(rng(90))).cast("bigint").alias("num_countries_90d"),
+        sum_in(7).alias("_sum7"), count_in(7).alias("tx_count_7d"),
+        sum_in(30).alias("_sum30"), count_in(30).alias("tx_count_30d"),
+        # The 30-day maximum is the one frame that slides (it cannot be taken from running totals).
+        F.max("amount").over(part.orderBy("_us").rangeBetween(-30 * MICROS_PER_DAY, 0)).alias("max_amount_30d"),
+        distinct_in("payment_method", 30).alias("num_payment_methods_30d"),
+        distinct_in("shipping_country", 90).alias("num_countries_90d"),
     ).filter(F.col("_own"))
+    w = w.withColumns({
+        "total_spend_7d": F.col("_sum7").cast("double"),
+        "total_spend_30d": F.col("_sum30").cast("double"),
+        "avg_amount_30d": (F.col("_sum30") / F.col("tx_count_30d")).cast("double"),
+        "tx_count_7d": F.col("tx_count_7d").cast("bigint"),
+        "tx_count_30d": F.col("tx_count_30d").cast("bigint"),
+    }).drop("_sum7", "_sum30", "_dec", "_in_payment_method", "_out_payment_method",
+            "_in_shipping_country", "_out_shipping_country")
 
     j = w.join(buckets, [key, "_tb"], "inner")
     n_before = (F.col("_n_prior") + F.col("_n_local")).cast("bigint")

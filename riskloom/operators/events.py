@@ -185,20 +185,25 @@ def latest_online_row(velocity: DataFrame, expiry_seconds: int = 3600) -> DataFr
         "expires_at", F.col("last_event_time") + F.make_dt_interval(secs=F.lit(expiry_seconds)))
 
 
-def cdc_current_state(messages: DataFrame) -> DataFrame:
-    """Current copy of the table after applying every change: upserts, and deletes as removals."""
+def cdc_changes(messages: DataFrame) -> DataFrame:
+    """One change row per message: the record's id (from ``before`` for enveloped deletes), its
+    values, its position in the log and whether it deletes the id."""
     u = msg.unwrap(messages)
     rec = F.when(F.col("is_delete") & F.col("payload").isNotNull(), F.col("before")).otherwise(F.col("rec"))
-    t = u.select("kafka_timestamp", "kafka_partition", "kafka_offset", "is_delete",
-                 msg.field(rec, "transaction_id").alias("transaction_id"),
+    t = u.select(msg.field(rec, "transaction_id").alias("transaction_id"),
                  msg.field("rec", "customer_id").alias("customer_id"),
                  fx.lenient_double(msg.field("rec", "transaction_amount")).alias("amount"),
-                 msg.parse_event_time(msg.field("rec", "transaction_date")).alias("event_time"))
-    t = t.filter(F.col("transaction_id").isNotNull())
-    last = msg.latest_per_key(t, "transaction_id")
-    return last.filter(~F.col("is_delete")).select(
-        "transaction_id", "customer_id", "amount", "event_time",
-        F.col("kafka_offset").alias("last_offset"))
+                 msg.parse_event_time(msg.field("rec", "transaction_date")).alias("event_time"),
+                 F.col("kafka_offset").alias("last_offset"), "kafka_timestamp", "kafka_partition", "is_delete")
+    return t.filter(F.col("transaction_id").isNotNull())
+
+
+def cdc_current_state(messages: DataFrame) -> DataFrame:
+    """Current copy of the table after applying every change: upserts, and deletes as removals."""
+    last = msg.latest_per_key(cdc_changes(messages), "transaction_id",
+                              order=("kafka_timestamp", "kafka_partition", "last_offset"))
+    return last.filter(~F.col("is_delete")).select("transaction_id", "customer_id", "amount", "event_time",
+                                                   "last_offset")
 
 
 def unknown_field_counts(messages: DataFrame) -> DataFrame:

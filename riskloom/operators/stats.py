@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str] | None = None, resolution: int = 512) -> DataFrame:
+                      names: Sequence[str] | None = None, resolution: int = 128) -> DataFrame:
     """Percentiles with linear interpolation between order statistics, per group of ``keys``.
 
     Returns one row per group with non-NULL values: ``keys`` + one column per probability.
@@ -25,7 +25,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     counts = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     splits = [i / resolution for i in range(1, resolution)]
     edges = v.groupBy(*keys).agg(
-        F.percentile_approx("_v", splits, 4 * resolution).alias("_edges"),
+        F.percentile_approx("_v", splits, 2 * resolution).alias("_edges"),
         F.count(F.lit(1)).alias("_n"))
     # Bucket of a distinct value = number of distinct edges strictly below it.
     edges = edges.withColumn("_edges", F.array_distinct("_edges"))
@@ -122,7 +122,7 @@ def finite(c: Column) -> Column:
 
 
 def rank_threshold(df: DataFrame, keys: Sequence[str], value: str, rank_col: str,
-                   resolution: int = 512) -> DataFrame:
+                   resolution: int = 128) -> DataFrame:
     """Per group, the value at 1-based position ``rank_col`` in ascending order of ``value``.
 
     ``df`` holds one row per item with distinct values inside a group and the wanted rank repeated
@@ -133,7 +133,7 @@ def rank_threshold(df: DataFrame, keys: Sequence[str], value: str, rank_col: str
     keys = list(keys)
     v = df.select(*keys, F.col(value).alias("_v"), F.col(rank_col).alias("_k"))
     splits = [i / resolution for i in range(1, resolution)]
-    edges = v.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_v", splits, 4 * resolution)).alias("_e"))
+    edges = v.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_v", splits, 2 * resolution)).alias("_e"))
     b = v.join(edges, keys).withColumn("_bucket", F.size(F.filter("_e", lambda e: e < F.col("_v"))))
     per = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bc"), F.first("_k").alias("_k"))
     wk = Window.partitionBy(*keys).orderBy("_bucket")

@@ -67,13 +67,15 @@ def run_ingest(spark: SparkSession, raw: DataFrame, audit_path: str, bronze_path
             return {"rows": 0, "files": 0}
         (loaded.sortWithinPartitions("customer_id").write.mode("append")
          .partitionBy("ingestion_date").parquet(bronze_path))
+        upsert_ledger(spark, commit_ledger_rows(loaded, table), ledger_path, as_of)
         audit_rows = file_audit(loaded, table).select(
             "file_path", "table_name", "status", "row_count",
             F.lit(None).cast("string").alias("error_message"),
             F.lit(as_of).cast("timestamp").alias("processed_at"))
         files = audit_rows.count()
+        # The audit rows go last: they mark the files as loaded. Writing to the audit path also
+        # invalidates cached plans that read it, so nothing derived from ``loaded`` follows.
         audit_rows.write.mode("append").parquet(audit_path)
-        upsert_ledger(spark, commit_ledger_rows(loaded, table), ledger_path)
         return {"rows": n, "files": files}
     finally:
         loaded.unpersist()

@@ -3,13 +3,14 @@ multi-model scoring and inference inputs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import contracts, lineage, models, monitoring, rules
+from riskloom.operators import contracts, explain, lineage, models, monitoring, rules
 from riskloom.operators.history import FEATURE_COLUMNS
 from riskloom.plans import events
 from riskloom.plans.catalog import materialized
@@ -23,6 +24,7 @@ QUERIES = (
     "train_fraud_model",
     "feature_importance",
     "batch_scoring",
+    "explain_shap",
     "explain_importance",
     "score_models",
     "inference_features",
@@ -47,9 +49,10 @@ def train_contract(spark: SparkSession, root: str) -> DataFrame:
                         lambda: contracts.fit_contract(_rows(spark, root, "train")))
 
 
-def model(spark: SparkSession, root: str, kind: str = "forest") -> PipelineModel:
+def model(spark: SparkSession, root: str, kind: str = "forest",
+          as_of: dt.date = dt.date(2026, 1, 1)) -> PipelineModel:
     """The fitted model of ``kind`` for this session and tables folder, trained on first use and
-    saved with its contract and data version under the checkpoint folder."""
+    saved with its contract and data version (tagged ``as_of``) under the checkpoint folder."""
     key = (spark.sparkContext.applicationId, root, kind)
     with _LOCK:
         m = _MODELS.get(key)
@@ -60,8 +63,7 @@ def model(spark: SparkSession, root: str, kind: str = "forest") -> PipelineModel
             path = scratch_path(spark, f"model-{kind}")
             m.write().save(f"{path}/model")
             train_contract(spark, root).write.parquet(f"{path}/contract")
-            lineage.data_version(silver(spark, root), __import__("datetime").date.today()) \
-                .write.parquet(f"{path}/data_version")
+            lineage.data_version(silver(spark, root), as_of).write.parquet(f"{path}/data_version")
             _MODELS[key] = m
     return m
 
@@ -91,6 +93,27 @@ def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
                       d["decision"].alias("decision"), d["risk_level"].alias("risk_level"))
 
 
+def forest_trees(spark: SparkSession, root: str) -> list:
+    """Node arrays of the trained forest (read once per session from its saved node table)."""
+    key = (spark.sparkContext.applicationId, root, "trees")
+    with _LOCK:
+        trees = _MODELS.get(key)
+        if trees is None:
+            trees = explain.forest_trees(spark, model(spark, root).stages[-1], scratch_path(spark, "forest"))
+            _MODELS[key] = trees
+    return trees
+
+
+def shap_values(spark: SparkSession, root: str, all_features: bool = False) -> DataFrame:
+    enc = models.encode_for_model(_rows(spark, root, "test"), train_contract(spark, root))
+    return explain.explain(enc, forest_trees(spark, root), FEATURE_COLUMNS, all_features=all_features)
+
+
+def explain_shap(spark: SparkSession, root: str) -> DataFrame:
+    """Top five exact Shapley contributions per test transaction, with the shared base value."""
+    return shap_values(spark, root).select("transaction_id", "feature", "contribution", "base_value", "rank")
+
+
 def explain_importance(spark: SparkSession, root: str) -> DataFrame:
     rows = _rows(spark, root, "test")
     s = scored(spark, root, rows).select("transaction_id", "fraud_probability")

@@ -159,7 +159,7 @@ def _last_part(col: str) -> str:
             f"ELSE trim(regexp_extract({col}, '([^,]*)$', 1)) END")
 
 
-VELOCITY_CTE = EVENTS_CTE + f""",
+VELOCITY_TAIL = f""",
 vel0 AS (
   SELECT transaction_id, customer_id, event_time, amount,
     count(*) OVER r5 AS tx_count_5min, count(*) OVER r60 AS tx_count_1h, count(*) OVER r1d AS tx_count_24h,
@@ -190,6 +190,7 @@ vel AS (
     coalesce(amount > 3 * amount_avg_24h, false) AS amount_anomaly_flag
   FROM vel1
 )"""
+VELOCITY_CTE = EVENTS_CTE + VELOCITY_TAIL
 
 STREAM_VELOCITY_FEATURES_SQL = f"""WITH {VELOCITY_CTE}
 SELECT transaction_id, customer_id, event_time, amount, tx_count_5min, tx_count_1h, tx_count_24h,
@@ -198,7 +199,7 @@ SELECT transaction_id, customer_id, event_time, amount, tx_count_5min, tx_count_
 VELOCITY_FLAGS_SQL = f"""WITH {VELOCITY_CTE}
 SELECT transaction_id, multi_country_flag, multi_device_flag, high_velocity_flag, amount_anomaly_flag FROM vel"""
 
-ENRICHED_CTE = EVENTS_CTE + f""",
+ENRICHED_TAIL = f""",
 enriched AS (
   SELECT transaction_id, customer_id, amount, event_time,
     {_last_part('shipping_address')} AS shipping_country,
@@ -212,6 +213,7 @@ enriched AS (
     payment_method, device_used, product_category, ip_address, us
   FROM events
 )"""
+ENRICHED_CTE = EVENTS_CTE + ENRICHED_TAIL
 
 ENRICH_STREAM_SQL = f"WITH {ENRICHED_CTE} SELECT * EXCLUDE (us) FROM enriched"
 

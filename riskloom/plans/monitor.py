@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import drift, monitoring, quality, retrieval
 from riskloom.operators.events import latest_online_row
 from riskloom.plans import events
+from riskloom.plans.events import VELOCITY_CTE
 from riskloom.plans.features import TRAINING_CTES, silver, training
 from riskloom.sources.tables import load
 from riskloom.streaming.evaluation import running_accuracy
@@ -383,3 +384,72 @@ SELECT customer_id, transaction_id, event_timestamp, transactions_before, total_
 FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY event_timestamp DESC, transaction_id DESC) AS rn
       FROM training) WHERE rn = 1"""
 
+
+CUSTOMER_RISK_SUMMARY_SQL = f"""WITH {TRAINING_CTES}, {VELOCITY_CTE},
+t AS (SELECT customer_id, count(*) AS transactions, sum(amount) AS total_amount,
+        count(*) FILTER (WHERE final_label = 1) AS frauds, min(event_timestamp) AS first_seen,
+        max(event_timestamp) AS last_seen FROM training GROUP BY customer_id),
+v AS (SELECT customer_id, max(tx_count_5min) AS max_tx_count_5min FROM vel GROUP BY customer_id),
+sc AS (SELECT customer_id, fraud_probability AS last_score FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY request_timestamp DESC, result_id DESC) AS rn
+        FROM prediction_log WHERE model_stage = 'Production' AND status = 'ok' AND customer_id IS NOT NULL)
+      WHERE rn = 1)
+SELECT t.*, v.max_tx_count_5min, sc.last_score FROM t LEFT JOIN v USING (customer_id) LEFT JOIN sc USING (customer_id)"""
+
+LOOKUP_FEATURES_SQL = f"""WITH {TRAINING_CTES}, {VELOCITY_CTE},
+b AS (SELECT customer_id, tx_count_7d, avg_amount_30d FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY event_timestamp DESC, transaction_id DESC) AS rn
+        FROM training) WHERE rn = 1),
+st AS (SELECT customer_id, tx_count_5min, tx_count_1h, velocity_score, event_time + INTERVAL 3600 SECOND AS expires_at
+       FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY event_time DESC, transaction_id DESC) AS rn
+             FROM vel) WHERE rn = 1)
+SELECT p.result_id, b.tx_count_7d, b.avg_amount_30d, s.tx_count_5min, s.tx_count_1h, s.velocity_score,
+  CASE WHEN b.customer_id IS NOT NULL AND s.customer_id IS NOT NULL THEN 'batch+streaming'
+       WHEN b.customer_id IS NOT NULL THEN 'batch' WHEN s.customer_id IS NOT NULL THEN 'streaming' ELSE 'none' END AS sources
+FROM prediction_log p LEFT JOIN b ON b.customer_id = p.customer_id
+LEFT JOIN st s ON s.customer_id = p.customer_id AND s.expires_at > p.request_timestamp"""
+
+_DRIFT_FEATURES = ("amount", "account_age_days", "tx_hour", "tx_dayofweek", "quantity",
+                   "transactions_before", "avg_amount_before")
+_DRIFT_LONG = f"""
+w AS (SELECT *, CASE WHEN event_timestamp >= TIMESTAMPTZ '2025-11-02 00:00:00+00'
+                      AND event_timestamp < TIMESTAMPTZ '2025-12-02 00:00:00+00' THEN 0
+                     WHEN event_timestamp >= TIMESTAMPTZ '2025-12-02 00:00:00+00'
+                      AND event_timestamp < TIMESTAMPTZ '2026-01-01 00:00:00+00' THEN 1 END AS g FROM training),
+cnt AS (SELECT count(*) FILTER (WHERE g = 0) AS nb, count(*) FILTER (WHERE g = 1) AS nc FROM w),
+long AS (SELECT g, u.feature, u.value FROM w CROSS JOIN LATERAL
+         (VALUES {", ".join(f"('{c}', CAST(w.{c} AS DOUBLE))" for c in _DRIFT_FEATURES)}) AS u(feature, value)
+         WHERE g IS NOT NULL AND u.value IS NOT NULL),
+names AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in _DRIFT_FEATURES)}) AS n(feature))"""
+
+FEATURE_DRIFT_SQL = f"""WITH {TRAINING_CTES}, {_DRIFT_LONG},
+tot AS (SELECT feature, count(*) FILTER (WHERE g = 0) AS n1, count(*) FILTER (WHERE g = 1) AS n2 FROM long GROUP BY feature),
+pv AS (SELECT feature, value, count(*) FILTER (WHERE g = 0) AS a, count(*) FILTER (WHERE g = 1) AS b FROM long GROUP BY feature, value),
+cum AS (SELECT feature, sum(a) OVER (PARTITION BY feature ORDER BY value ROWS UNBOUNDED PRECEDING) AS ca,
+          sum(b) OVER (PARTITION BY feature ORDER BY value ROWS UNBOUNDED PRECEDING) AS cb FROM pv),
+ks AS (SELECT c.feature, max(abs(ca / n1 - cb / n2)) AS ks FROM cum c JOIN tot USING (feature) GROUP BY c.feature),
+lam AS (SELECT ks.feature, ks.ks, (sqrt(n1 * n2 / (n1 + n2)) + 0.12 + 0.11 / sqrt(n1 * n2 / (n1 + n2))) * ks.ks AS lam
+        FROM ks JOIN tot USING (feature)),
+pv2 AS (SELECT feature, ks, CASE WHEN lam = 0 THEN 1.0 ELSE least(1.0, greatest(0.0,
+          2 * (SELECT sum(pow(-1.0, k - 1) * exp(-2.0 * k * k * lam * lam)) FROM range(1, 101) AS r(k)))) END AS p
+        FROM lam),
+j AS (SELECT n.feature, pv2.ks, pv2.p, tot.n1, tot.n2,
+        coalesce((SELECT nb FROM cnt) >= 100 AND (SELECT nc FROM cnt) >= 50 AND tot.n1 > 0 AND tot.n2 > 0, false) AS ok
+      FROM names n LEFT JOIN pv2 USING (feature) LEFT JOIN tot USING (feature))
+SELECT feature, CASE WHEN ok THEN ks END AS ks_stat, CASE WHEN ok THEN p END AS p_value,
+  CASE WHEN ok THEN 1 - p END AS drift_score, coalesce(ok AND p < 0.05, false) AS drifted,
+  CAST(row_number() OVER (ORDER BY CASE WHEN ok THEN 1 - p END DESC NULLS LAST, feature) AS INTEGER) AS rank,
+  CASE WHEN ok THEN 'ok' ELSE 'insufficient_data' END AS status
+FROM j"""
+
+POPULATION_STABILITY_SQL = f"""WITH {TRAINING_CTES}, {_DRIFT_LONG},
+e AS (SELECT feature, list_distinct(quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])) AS edges
+      FROM long WHERE g = 0 GROUP BY feature),
+bins AS (SELECT l.feature, l.g, len(list_filter(e.edges, lambda x: x < l.value)) AS bin FROM long l JOIN e USING (feature)),
+per AS (SELECT feature, bin, count(*) FILTER (WHERE g = 0) AS b, count(*) FILTER (WHERE g = 1) AS c FROM bins GROUP BY feature, bin),
+tot AS (SELECT feature, sum(b) AS nb, sum(c) AS nc FROM per GROUP BY feature),
+psi AS (SELECT per.feature, nb, nc,
+          sum((greatest(c / nc, 0.0001) - greatest(b / nb, 0.0001)) * ln(greatest(c / nc, 0.0001) / greatest(b / nb, 0.0001))) AS psi
+        FROM per JOIN tot USING (feature) GROUP BY per.feature, nb, nc)
+SELECT n.feature, CASE WHEN nb > 0 AND nc > 0 THEN psi END AS psi, coalesce(nb > 0 AND nc > 0 AND psi > 0.15, false) AS alert
+FROM names n LEFT JOIN psi USING (feature)"""

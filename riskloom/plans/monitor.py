@@ -13,6 +13,7 @@ from riskloom.operators.events import latest_online_row
 from riskloom.plans import events
 from riskloom.plans.events import VELOCITY_CTE
 from riskloom.plans.features import TRAINING_CTES, silver, training
+from riskloom.sources import versioned
 from riskloom.sources.tables import load
 from riskloom.streaming.evaluation import running_accuracy
 
@@ -157,6 +158,16 @@ def customer_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     return t.join(v, "customer_id", "left").join(s, "customer_id", "left")
 
 
+def record_history(result: DataFrame, history_path: str, as_of: dt.datetime) -> None:
+    """Append a monitoring result (evaluation, rolling metrics, drift report) to its history table."""
+    versioned.append_history(result, history_path, as_of)
+
+
+def publish_online_features(spark: SparkSession, root: str, online_root: str) -> int | None:
+    """Replace the online feature table with the latest row per customer (a new version)."""
+    return versioned.commit(spark, online_root, retrieval.materialize_online(training(spark, root)))
+
+
 def feature_drift(spark: SparkSession, root: str, as_of: dt.datetime = DRIFT_AS_OF) -> DataFrame:
     return drift.feature_drift(training(spark, root), as_of)
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import layers, lineage, quality
 from riskloom.plans.catalog import materialized
 from riskloom.plans.features import SILVER_CTE, TRAINING_CTES, silver, training
-from riskloom.sources import ingest
+from riskloom.sources import ingest, versioned
 from riskloom.sources.tables import load
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
@@ -490,3 +491,75 @@ UNION ALL SELECT 'payment_in_set',
   CAST(count(*) FILTER (WHERE payment_method IS NULL OR payment_method NOT IN ('credit_card', 'debit_card', 'wallet', 'bank_transfer', 'cod')) AS DOUBLE), false FROM t
 UNION ALL SELECT 'row_count', count(*) BETWEEN 1 AND 10000000000, CAST(count(*) AS DOUBLE), true FROM t
 UNION ALL SELECT 'amount_mean', coalesce(avg(transaction_amount) BETWEEN 1 AND 10000, false), avg(transaction_amount), false FROM t"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Write-side steps.
+
+def retract_and_rewrite(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        dry_run: bool = False) -> DataFrame:
+    """Remove every row of reverted commits from all layers and write each layer's new version.
+
+    Layers are read from their latest version under ``out_root`` when one exists, else from the
+    source tables, so a second run finds nothing left to remove. Returns the report (a dry run
+    returns only the report); retracted commits are recorded as ``cleaned`` with their counts.
+    """
+    def current(name: str, source: DataFrame) -> DataFrame:
+        v = versioned.latest(spark, f"{out_root}/{name}")
+        return source if v is None else v
+
+    reverted = lineage.reverted_commits(ledger(spark, root))
+    raw = current("bronze", load(spark, root, "transactions_raw"))
+    s = current("silver", silver(spark, root))
+    g = current("gold", gold(spark, root))
+    t = current("training", training(spark, root))
+    tasks = current("review_tasks", load(spark, root, "review_tasks"))
+    manifest = current("image_manifest", load(spark, root, "image_manifest"))
+    removed_ids = lineage.split_by_commits(s, reverted)[1].select("transaction_id")
+    t_tagged = t.select("transaction_id").join(
+        removed_ids.join(s.select("transaction_id", "source_commit"), "transaction_id"), "transaction_id")
+    report = lineage.retraction_report({
+        "bronze": (raw, "source_commit"), "silver": (s, "source_commit"), "gold": (g, "source_commit"),
+        "training": (t_tagged, "source_commit"), "review_tasks": (tasks, "data.source_commit"),
+        "image_manifest": (manifest, "source_commit")}, reverted)
+    if dry_run:
+        return report
+    report = report.persist()
+    if report.limit(1).count() == 0:
+        return report
+    kept = {
+        "bronze": lineage.split_by_commits(raw, reverted)[0],
+        "silver": lineage.split_by_commits(s, reverted)[0],
+        "gold": lineage.split_by_commits(g, reverted)[0],
+        "training": t.join(removed_ids, "transaction_id", "left_anti"),
+        "review_tasks": tasks.join(reverted.select(F.col("commit_id").alias("_c")),
+                                   F.col("data.source_commit") == F.col("_c"), "left_anti"),
+        "image_manifest": lineage.split_by_commits(manifest, reverted)[0],
+    }
+    for name, rows in kept.items():
+        versioned.commit(spark, f"{out_root}/{name}", rows)
+    cleaned = report.groupBy("commit_id").agg(
+        F.collect_list(F.struct("table_name", "rows_removed")).alias("affected_tables")).select(
+        "commit_id", F.lit("cleaned").alias("status"), F.lit(as_of).cast("timestamp").alias("cleaned_at"),
+        "affected_tables")
+    cleaned.write.mode("append").parquet(f"{out_root}/ledger_cleaned")
+    return report
+
+
+def write_silver(spark: SparkSession, root: str, silver_path: str) -> int:
+    """Append to the silver table only ids it does not hold yet (partitioned by ingestion date,
+    sorted by customer); a rerun appends nothing. Returns the number of rows appended."""
+    try:
+        existing = spark.read.parquet(silver_path)
+    except AnalysisException:
+        existing = None
+    rows = layers.build_silver(ingest.stamp_lineage(load(spark, root, "transactions_raw"), DEFAULT_AS_OF)
+                               .drop("ingested_at", "ingestion_date"), existing)
+    rows = rows.withColumn("ingestion_date", lineage.ingest_date_of("source_file")).persist()
+    try:
+        n = rows.count()
+        if n:
+            layers.write_layer(rows, silver_path, partition_by="ingestion_date", sort_by="customer_id")
+        return n
+    finally:
+        rows.unpersist()

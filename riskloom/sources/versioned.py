@@ -1,0 +1,83 @@
+"""Versioned tables on plain Parquet storage.
+
+A version is written to a fresh folder and then recorded in the table's append-only index
+(``<root>/_versions``). Readers follow the index, so a folder left half-written by a failed attempt
+is never read, and a writer that finds its version id already recorded does nothing — which makes
+replays after a restart idempotent. Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def index(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{root}/_versions")
+    except AnalysisException:
+        return None
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    idx = index(spark, root)
+    return idx is not None and idx.filter(F.col("batch_id") == version).limit(1).count() > 0
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    idx = index(spark, root)
+    if idx is None:
+        return 0
+    top = idx.agg(F.max("batch_id")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
+def new_folder(root: str, version: int) -> str:
+    return f"{root}/batch={version:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def record(spark: SparkSession, root: str, version: int, folder: str) -> None:
+    spark.createDataFrame([(version, folder)], "batch_id long, folder string") \
+        .write.mode("append").parquet(f"{root}/_versions")
+
+
+def commit(spark: SparkSession, root: str, df: DataFrame, version: int | None = None,
+           partition_by: str | None = None) -> int | None:
+    """Write ``df`` as version ``version`` (next free one when None); skip if already recorded."""
+    v = next_version(spark, root) if version is None else version
+    if version is not None and is_committed(spark, root, v):
+        return None
+    folder = new_folder(root, v)
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(folder)
+    record(spark, root, v, folder)
+    return v
+
+
+def latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version."""
+    idx = index(spark, root)
+    if idx is None:
+        return None
+    row = idx.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return spark.read.parquet(row[0]["folder"]) if row else None
+
+
+def all_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """Union of every committed version (for append-style tables)."""
+    idx = index(spark, root)
+    if idx is None:
+        return None
+    folders = [r["folder"] for r in idx.select("folder").distinct().collect()]
+    return spark.read.parquet(*folders) if folders else None
+
+
+def append_history(df: DataFrame, path: str, recorded_at: dt.datetime) -> None:
+    """Append result rows to a history table, stamped with the evaluation time."""
+    df.withColumn("recorded_at", F.lit(recorded_at).cast("timestamp")).write.mode("append").parquet(path)

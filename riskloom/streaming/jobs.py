@@ -8,7 +8,6 @@ append-only files or ``foreachBatch`` writers that are idempotent per batch id.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -24,6 +22,7 @@ from riskloom.functions import features as fx
 from riskloom.operators import events as ev
 from riskloom.operators import images
 from riskloom.sources import messages as msg
+from riskloom.sources import versioned
 
 DEFAULT_WATERMARK = "24 hours"
 
@@ -58,11 +57,7 @@ def start_tumbling_velocity(spark: SparkSession, messages: DataFrame, duration:
     spec = {"5 minutes": ev.velocity_5min, "1 hour": ev.velocity_1h, "24 hours": ev.velocity_24h}[duration]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if _committed(spark, table_root, batch_id):
-            return
-        folder = _new_folder(table_root, batch_id)
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(folder)
-        _commit(spark, table_root, batch_id, folder)
+        versioned.commit(spark, table_root, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     return (spec(enriched).writeStream.outputMode("update").foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -152,47 +147,15 @@ def sliding_velocity_stream(messages: DataFrame, watermark: str = DEFAULT_WATERM
 
 # -- versioned tables written by foreachBatch ---------------------------------------------------------
 #
-# A micro-batch writes its output to a fresh folder and then appends (batch id, folder) to the
-# table's version index. Readers follow the index, so a half-written folder from a failed attempt is
-# never read, and a replayed batch that finds its id in the index does nothing.
-
-def _index(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/_versions")
-    except AnalysisException:
-        return None
-
-
-def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    idx = _index(spark, root)
-    return idx is not None and idx.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
-def _commit(spark: SparkSession, root: str, batch_id: int, folder: str) -> None:
-    spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string") \
-        .write.mode("append").parquet(f"{root}/_versions")
-
-
-def _new_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-
+# Each micro-batch commits its output as version = batch id (see ``sources.versioned``): a replayed
+# batch finds its version recorded and does nothing.
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of a table written by ``start_cdc_upsert``."""
-    idx = _index(spark, root)
-    if idx is None:
-        return None
-    row = idx.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return spark.read.parquet(row[0]["folder"]) if row else None
+    return versioned.latest(spark, root)
 
 
 def committed_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    """All committed batch outputs of an append-style table (image events, dead letters)."""
-    idx = _index(spark, root)
-    if idx is None:
-        return None
-    folders = [r["folder"] for r in idx.select("folder").distinct().collect()]
-    return spark.read.parquet(*folders) if folders else None
+    return versioned.all_rows(spark, root)
 
 
 def start_cdc_upsert(spark: SparkSession, messages: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
@@ -206,16 +169,14 @@ def start_cdc_upsert(spark: SparkSession, messages: DataFrame, table_root: str,
                    "last_offset bigint, kafka_timestamp timestamp, kafka_partition int, is_delete boolean"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _committed(spark, table_root, batch_id):
+        if versioned.is_committed(spark, table_root, batch_id):
             return
         prev = latest_version(spark, table_root)
         if prev is None:
             prev = spark.createDataFrame([], state_schema)
         merged = msg.latest_per_key(prev.unionByName(ev.cdc_changes(batch)), "transaction_id",
                                     order=("kafka_timestamp", "kafka_partition", "last_offset"))
-        folder = _new_folder(table_root, batch_id)
-        merged.write.mode("errorifexists").parquet(folder)
-        _commit(spark, table_root, batch_id, folder)
+        versioned.commit(spark, table_root, merged, batch_id)
 
     return (messages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -239,20 +200,14 @@ def start_image_ingest(spark: SparkSession, messages: DataFrame, manifest_path:
     def route(batch: DataFrame, batch_id: int) -> None:
         parsed = images.ingest_messages(batch).persist()
         try:
-            if not _committed(spark, dead_letter_root, batch_id):
-                folder = _new_folder(dead_letter_root, batch_id)
-                images.dead_letters(parsed).write.mode("errorifexists").parquet(folder)
-                _commit(spark, dead_letter_root, batch_id, folder)
-            if not _committed(spark, events_root, batch_id):
+            versioned.commit(spark, dead_letter_root, images.dead_letters(parsed), batch_id)
+            if not versioned.is_committed(spark, events_root, batch_id):
                 known = spark.read.parquet(manifest_path).select("image_id")
                 seen = committed_rows(spark, events_root)
                 if seen is not None:
                     known = known.unionByName(seen.select("image_id"))
-                folder = _new_folder(events_root, batch_id)
-                new = images.new_image_events(parsed, known)
-                new.withColumn("ingest_date", F.to_date("captured_at")).write.mode("errorifexists") \
-                    .partitionBy("ingest_date").parquet(folder)
-                _commit(spark, events_root, batch_id, folder)
+                new = images.new_image_events(parsed, known).withColumn("ingest_date", F.to_date("captured_at"))
+                versioned.commit(spark, events_root, new, batch_id, partition_by="ingest_date")
         finally:
             parsed.unpersist()
 

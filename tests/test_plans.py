@@ -50,3 +50,28 @@ def test_retraction_removes_every_reverted_row(spark, root):
     again_kept, again_removed = lineage.split_by_commits(kept, reverted)
     assert again_removed.count() == 0 and again_kept.count() == kept.count()
     assert kept.join(reverted.withColumnRenamed("commit_id", "source_commit"), "source_commit").count() == 0
+
+
+def test_retraction_rewrites_layers_once(spark):
+    # The sf0.1 tables hold rows of reverted commits in several layers.
+    from conftest import data_root
+    big = data_root("sf0.1")
+    out = tempfile.mkdtemp(prefix="retract-test-")
+    dry = pipeline.retract_and_rewrite(spark, big, out, dry_run=True)
+    expected = {(r["table_name"], r["commit_id"]): r["rows_removed"] for r in dry.collect()}
+    assert len(expected) > 0
+    first = pipeline.retract_and_rewrite(spark, big, out)
+    assert {(r["table_name"], r["commit_id"]): r["rows_removed"] for r in first.collect()} == expected
+    again = pipeline.retract_and_rewrite(spark, big, out)
+    assert again.count() == 0
+    from riskloom.sources import versioned
+    bronze = versioned.latest(spark, f"{out}/bronze")
+    removed = sum(v for (t, _), v in expected.items() if t == "bronze")
+    assert bronze.count() == load(spark, big, "transactions_raw").count() - removed
+
+
+def test_silver_rerun_appends_nothing(spark, root):
+    path = os.path.join(tempfile.mkdtemp(prefix="silver-test-"), "silver")
+    n = pipeline.write_silver(spark, root, path)
+    assert n == features.silver(spark, root).count()
+    assert pipeline.write_silver(spark, root, path) == 0

@@ -8,6 +8,7 @@ append-only files or ``foreachBatch`` writers that are idempotent per batch id.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,6 +92,7 @@ VELOCITY_OUT = T.StructType([
     T.StructField("tx_count_5min", T.LongType()), T.StructField("tx_count_1h", T.LongType()),
     T.StructField("tx_count_24h", T.LongType()), T.StructField("amount_sum_24h", T.DoubleType()),
     T.StructField("amount_avg_24h", T.DoubleType()), T.StructField("amount_max_24h", T.DoubleType()),
+    T.StructField("multi_country_flag", T.BooleanType()), T.StructField("multi_device_flag", T.BooleanType()),
 ])
 _US = {"5min": 300_000_000, "1h": 3_600_000_000, "24h": 86_400_000_000}
 
@@ -106,12 +108,13 @@ def _velocity_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState)
     if state.hasTimedOut:
         state.remove()
         return
-    buf = pd.read_json(state.get[0], orient="split") if state.exists else \
-        pd.DataFrame({"us": pd.Series(dtype="int64"), "transaction_id": pd.Series(dtype="str"),
-                      "amount": pd.Series(dtype="float64")})
+    cols = {"us": "int64", "transaction_id": "str", "amount": "float64", "country": "object", "device": "object"}
+    buf = pd.read_json(io.StringIO(state.get[0]), orient="split", dtype=False) if state.exists else \
+        pd.DataFrame({c: pd.Series(dtype=t) for c, t in cols.items()})
     new = pd.concat(list(batches), ignore_index=True)
     new = pd.DataFrame({"us": new["us"].astype("int64"), "transaction_id": new["transaction_id"].astype(str),
-                        "amount": new["amount"].astype("float64")})
+                        "amount": new["amount"].astype("float64"), "country": new["country"],
+                        "device": new["device"]})
     allv = pd.concat([buf, new], ignore_index=True).drop_duplicates("transaction_id", keep="last")
     allv = allv.sort_values(["us", "transaction_id"]).reset_index(drop=True)
     us = allv["us"].to_numpy()
@@ -130,6 +133,11 @@ def _velocity_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState)
             out["amount_sum_24h"] = [_cents(int(v), 1) for v in s]
             out["amount_avg_24h"] = [_cents(int(v), int(k)) for v, k in zip(s, n)]
             out["amount_max_24h"] = [_cents(int(nano[a:b].max()), 1) for a, b in zip(lo, hi)]
+        if name == "5min":
+            country = allv["country"].to_numpy()
+            device = allv["device"].to_numpy()
+            out["multi_country_flag"] = [len(set(country[a:b])) > 1 for a, b in zip(lo, hi)]
+            out["multi_device_flag"] = [len({d for d in device[a:b] if d is not None}) > 1 for a, b in zip(lo, hi)]
     newest = int(us.max())
     keep = allv[allv["us"] >= newest - _US["24h"]]
     state.update((keep.to_json(orient="split"),))
@@ -138,11 +146,17 @@ def _velocity_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def sliding_velocity_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Per-event 5 min / 1 h / 24 h trailing counts and 24 h amounts from keyed state."""
+    """Per-event 5 min / 1 h / 24 h trailing counts, 24 h amounts, score and flags from keyed state."""
     e = stream_events(messages, watermark).select(
-        "customer_id", "transaction_id", "amount", fx.micros("event_time").alias("us"), "event_time")
-    return e.groupBy("customer_id").applyInPandasWithState(
+        "customer_id", "transaction_id", "amount", fx.micros("event_time").alias("us"), "event_time",
+        fx.last_token("shipping_address", ",", "Unknown").alias("country"), F.col("device_used").alias("device"))
+    out = e.groupBy("customer_id").applyInPandasWithState(
         _velocity_state_fn, VELOCITY_OUT, VELOCITY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    out = out.withColumn("velocity_score", fx.velocity_score("tx_count_5min", "tx_count_1h", "tx_count_24h"))
+    return out.withColumns({
+        "high_velocity_flag": (F.col("tx_count_5min") > 3) | (F.col("tx_count_1h") > 15) | F.col("multi_country_flag"),
+        "amount_anomaly_flag": F.coalesce(F.col("amount") > 3 * F.col("amount_avg_24h"), F.lit(False)),
+    })
 
 
 # -- versioned tables written by foreachBatch ---------------------------------------------------------
@@ -213,3 +227,38 @@ def start_image_ingest(spark: SparkSession, messages: DataFrame, manifest_path:
 
     return (messages.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+# -- online feature table ------------------------------------------------------------------------
+
+def start_online_upsert(spark: SparkSession, velocity: DataFrame, table_root: str, checkpoint: str,
+                        expiry_seconds: int = 3600) -> StreamingQuery:
+    """Keep the newest velocity row per customer in a versioned online table.
+
+    Each micro-batch merges its rows with the current version by the newest (event time,
+    transaction id), so an older event never replaces a newer one, whatever the arrival order.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if versioned.is_committed(spark, table_root, batch_id):
+            return
+        incoming = ev.latest_online_row(batch, expiry_seconds)
+        prev = versioned.latest(spark, table_root)
+        merged = incoming if prev is None else prev.unionByName(incoming)
+        cols = [c for c in merged.columns if c != "customer_id"]
+        newest = (merged.groupBy("customer_id")
+                  .agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
+                                F.struct("last_event_time", "last_transaction_id")).alias("r"))
+                  .select("customer_id", "r.*"))
+        versioned.commit(spark, table_root, newest, batch_id)
+
+    return (velocity.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
+
+
+def dropped_rows(query: StreamingQuery) -> dict[str, int]:
+    """Rows dropped as late (behind the watermark) over the query's recent progress reports."""
+    late = 0
+    for p in query.recentProgress or []:
+        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
+            late += int(op.get("numRowsDroppedByWatermark", 0))
+    return {"late": late}

@@ -94,3 +94,19 @@ def test_sliding_velocity_stream_equals_batch_for_in_order_events(spark):
         g = got[r["transaction_id"]]
         for c in ("tx_count_5min", "tx_count_1h", "tx_count_24h", "amount_sum_24h", "amount_avg_24h", "amount_max_24h"):
             assert g[c] == r[c], (r["transaction_id"], c, g[c], r[c])
+
+
+def test_online_upsert_keeps_newest_event_per_customer(spark):
+    base = tempfile.mkdtemp(prefix="online-test-")
+    src, table, ckpt, ckpt2 = (os.path.join(base, p) for p in ("src", "table", "ckpt", "ckpt2"))
+    first, second = _batches()
+    _write(spark, first, src)
+    _write(spark, second, src)
+    vel = jobs.sliding_velocity_stream(jobs.read_message_files(spark, src, max_files_per_trigger=1))
+    jobs.start_online_upsert(spark, vel, table, ckpt).awaitTermination()
+    got = {r["customer_id"]: r for r in jobs.latest_version(spark, table).collect()}
+    batch = ev.latest_online_row(ev.sliding_velocity(msg.transaction_events(
+        spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA))))
+    for r in batch.collect():
+        assert got[r["customer_id"]]["last_transaction_id"] == r["last_transaction_id"]
+        assert got[r["customer_id"]]["tx_count_24h"] == r["tx_count_24h"]

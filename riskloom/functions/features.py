@@ -146,3 +146,16 @@ def lenient_double(x) -> Column:
     """DOUBLE from a number or numeric text; NULL when unparsable or not finite."""
     d = col_(x).cast("string").try_cast("double")
     return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
+def normalize_timestamp(x) -> Column:
+    """Epoch seconds (a number), ISO 8601 text with ``Z``/offset, or the first 19 characters read as
+    ``yyyy-MM-dd HH:mm:ss`` (or with a ``T``); NULL otherwise."""
+    text = col_(x).cast("string")
+    secs = text.try_cast("double")
+    from_secs = F.when(secs.isNotNull() & ~F.isnan(secs) & (F.abs(secs) < F.lit(1e11)),
+                       F.timestamp_micros((secs * 1_000_000).cast("bigint")))
+    head = F.substring(text, 1, 19)
+    return F.coalesce(from_secs, F.try_to_timestamp(text),
+                      F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")),
+                      F.try_to_timestamp(head, F.lit("yyyy-MM-dd'T'HH:mm:ss")))

@@ -51,6 +51,14 @@ ROLLING_COLUMNS = ("transaction_id", "customer_id", "total_spend_7d", "total_spe
 FIRST_GAP_DAYS = 9999.0
 
 
+def project_primitives(df: DataFrame, mapping: dict, time_col: str = "event_timestamp",
+                       entity_col: str = "customer_id") -> DataFrame:
+    """Rename or derive primitive features (name → column name or ``Column``) and drop rows
+    without an event time or entity."""
+    cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()]
+    return df.select(*cols).filter(F.col(time_col).isNotNull() & F.col(entity_col).isNotNull())
+
+
 def transaction_flags(silver: DataFrame) -> DataFrame:
     """Scalar per-row features of cleaned transactions (no shuffle)."""
     ts = F.col("transaction_date")

@@ -60,12 +60,21 @@ def with_review_columns(df: DataFrame, status: str = "pending") -> DataFrame:
     return out.withColumn("review_status", F.coalesce(F.col("review_status"), F.lit(status)))
 
 
-def build_silver(bronze: DataFrame, existing_silver: DataFrame | None = None) -> DataFrame:
+def build_silver(bronze: DataFrame, existing_silver: DataFrame | None = None,
+                 lookback_days: int | None = None, as_of: dt.datetime | None = None,
+                 ingestion_date: str = "ingestion_date") -> DataFrame:
     """Insert-only merge of bronze into silver by transaction id; new rows are pending review.
 
-    With ``existing_silver`` the result holds only the ids it lacks (the rows to append).
+    With ``existing_silver`` the result holds only the ids it lacks (the rows to append). With
+    ``lookback_days`` both sides are limited to ingestion dates in the last days before ``as_of``
+    (partition pruning on large tables); ``None`` considers the whole history.
     """
     cols = list(TRANSACTION_COLUMNS + LINEAGE_COLUMNS)
+    if lookback_days is not None:
+        since = F.date_sub(F.to_date(F.lit(as_of)), lookback_days)
+        bronze = bronze.filter(F.col(ingestion_date) >= since)
+        if existing_silver is not None and ingestion_date in existing_silver.columns:
+            existing_silver = existing_silver.filter(F.col(ingestion_date) >= since)
     clean = dedupe_first_arrival(clean_transactions(bronze.select(*cols)))
     new_rows = with_review_columns(clean).select(*SILVER_COLUMNS)
     if existing_silver is not None:
@@ -188,14 +197,35 @@ def resolve_labels(df: DataFrame) -> DataFrame:
             .withColumn("event_timestamp", F.col("transaction_date")))
 
 
-def build_gold(silver: DataFrame, existing_gold: DataFrame | None = None) -> DataFrame:
-    """Reviewed silver rows with resolved labels, only ids gold does not hold yet."""
+def build_gold(silver: DataFrame, existing_gold: DataFrame | None = None,
+               lookback_days: int | None = None, as_of: dt.datetime | None = None,
+               ingestion_date: str = "ingestion_date") -> DataFrame:
+    """Reviewed silver rows with resolved labels, only ids gold does not hold yet (optionally only
+    checked against gold's last ``lookback_days`` of ingestion dates)."""
     rows = resolve_labels(silver.filter(F.col("review_status") == "reviewed"))
     if existing_gold is not None:
+        if lookback_days is not None and ingestion_date in existing_gold.columns:
+            since = F.date_sub(F.to_date(F.lit(as_of)), lookback_days)
+            existing_gold = existing_gold.filter(F.col(ingestion_date) >= since)
         rows = rows.join(existing_gold.select("transaction_id"), "transaction_id", "left_anti")
     return rows
 
 
+def review_task_payloads(batch: DataFrame) -> DataFrame:
+    """The labelling-tool task of each batch row: NULL numbers become 0, NULL text empty, the
+    source label is shown as 'fraud' or 'legit', and the source commit travels with the task."""
+    num = {"transaction_amount": "double", "quantity": "bigint", "customer_age": "bigint",
+           "account_age_days": "bigint", "transaction_hour": "bigint"}
+    text = ("transaction_id", "customer_id", "payment_method", "product_category", "customer_location",
+            "device_used", "ip_address", "shipping_address", "billing_address")
+    data = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in text],
+                    *[F.coalesce(F.col(c).cast(t), F.lit(0).cast(t)).alias(c) for c, t in num.items()],
+                    F.date_format("transaction_date", "yyyy-MM-dd HH:mm:ss").alias("transaction_date"),
+                    label_text("is_fraudulent").alias("label"),
+                    F.col("source_commit").alias("source_commit"))
+    return batch.select("transaction_id", F.to_json(data).alias("task_json"))
+
+
 def layer_summary(silver: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
     """Volumes, labels and amount range over ``[as_of - days, as_of)`` with alert flags."""
     start = as_of - dt.timedelta(days=days)

@@ -11,6 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskloom.functions.features import normalize_timestamp
 
 BRONZE_TABLE = "fraud_transactions"
 
@@ -107,3 +110,43 @@ def snapshot_database(spark: SparkSession, url: str, table: str, partition_colum
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions,
                            properties=properties or {})
+
+
+def normalize_name(name: str) -> str:
+    return name.strip().lower().replace(" ", "_").replace("-", "_")
+
+
+def conform_to_schema(df: DataFrame, schema) -> DataFrame:
+    """Select, rename and cast landed columns to ``schema`` (a ``StructType``).
+
+    Names match after lower-casing and turning spaces and dashes into underscores; extra columns
+    are dropped and missing ones become NULL. Text 'None' and 'nan' count as NULL. Integers: a
+    direct cast, else the floor of a double, else 0 (also for NULL). Booleans: true, 1 or yes
+    (any case) are true. Unparsable doubles and timestamps become NULL.
+    """
+    by_norm: dict[str, str] = {}
+    for c in df.columns:
+        by_norm.setdefault(normalize_name(c), c)
+    out = []
+    for f in schema.fields:
+        src = by_norm.get(normalize_name(f.name))
+        if src is None:
+            raw = F.lit(None).cast("string")
+        else:
+            raw = F.col(f"`{src}`").cast("string")
+        text = F.when(raw.isin("None", "nan"), F.lit(None).cast("string")).otherwise(raw)
+        t = f.dataType
+        if isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            v = F.coalesce(text.try_cast("bigint"), F.floor(text.try_cast("double")).try_cast("bigint"), F.lit(0))
+        elif isinstance(t, T.BooleanType):
+            v = F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(F.lower(F.trim(text)).isin("true", "1", "yes"))
+        elif isinstance(t, (T.DoubleType, T.FloatType, T.DecimalType)):
+            v = text.try_cast("double")
+        elif isinstance(t, T.TimestampType):
+            v = normalize_timestamp(text)
+        elif isinstance(t, T.DateType):
+            v = F.to_date(normalize_timestamp(text))
+        else:
+            v = text
+        out.append(v.cast(t).alias(f.name))
+    return df.select(*out)

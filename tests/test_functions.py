@@ -94,3 +94,30 @@ def test_uuid5_matches_python(spark):
     df = spark.createDataFrame([(p,) for p in paths], "v string")
     got = [r[0] for r in df.select(uuid5_url(F.col("v"))).collect()]
     assert got == [str(uuid.uuid5(uuid.NAMESPACE_URL, p)) for p in paths]
+
+
+def test_normalize_timestamp(spark):
+    df = spark.createDataFrame([("1766083438",), ("2025-12-22T04:26:05Z",), ("2025-12-22 04:26:05.123+00:00 junk",),
+                                ("nope",), (None,)], "v string")
+    got = [r[0] for r in df.select(fx.normalize_timestamp("v")).collect()]
+    assert got[0] == dt.datetime(2025, 12, 18, 18, 43, 58)
+    assert got[1] == dt.datetime(2025, 12, 22, 4, 26, 5)
+    assert got[2] == dt.datetime(2025, 12, 22, 4, 26, 5)
+    assert got[3:] == [None, None]
+
+
+def test_conform_to_schema(spark):
+    from pyspark.sql import types as T
+    from riskloom.sources.ingest import conform_to_schema
+    df = spark.createDataFrame([("3.7", "yes", "None", "2025-01-02 03:04:05", "x"),
+                                ("abc", "0", "1.5", "bad", "y"), (None, None, "nan", None, "z")],
+                               "`Qty-Count` string, `Is Flag` string, amount string, `When` string, extra string")
+    schema = T.StructType([T.StructField("qty_count", T.LongType()), T.StructField("is_flag", T.BooleanType()),
+                           T.StructField("amount", T.DoubleType()), T.StructField("when", T.TimestampType()),
+                           T.StructField("missing", T.StringType())])
+    rows = conform_to_schema(df, schema).collect()
+    assert [r["qty_count"] for r in rows] == [3, 0, 0]
+    assert [r["is_flag"] for r in rows] == [True, False, None]
+    assert [r["amount"] for r in rows] == [None, 1.5, None]
+    assert rows[0]["when"] == dt.datetime(2025, 1, 2, 3, 4, 5) and rows[1]["when"] is None
+    assert rows[0]["missing"] is None and "extra" not in conform_to_schema(df, schema).columns

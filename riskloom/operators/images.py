@@ -321,13 +321,11 @@ def box_training_set(human: DataFrame, accepted: DataFrame, manifest: DataFrame)
 def split_by_image(boxes: DataFrame, share: float = 0.8, seed: int = 42) -> DataFrame:
     """floor(share × images) images to 'train' by a seeded hash of the id; the rest to 'val'."""
     per = boxes.groupBy("image_id").agg(F.count(F.lit(1)).alias("boxes"))
-    n = per.agg(F.count(F.lit(1))).scalar()
-    h = per.withColumn("_h", F.xxhash64(F.lit(seed), F.col("image_id"))).withColumn("_g", F.lit(0)) \
-        .withColumn("_k", F.floor(n * share).cast("bigint"))
-    thr = stats.rank_threshold(h, ["_g"], "_h", "_k")
-    j = h.join(F.broadcast(thr), "_g", "left")
-    train = F.col("threshold").isNotNull() & (F.col("_h") <= F.col("threshold"))
-    return j.select("image_id", F.when(train, "train").otherwise("val").alias("split"), "boxes")
+    k = F.floor(per.agg(F.count(F.lit(1))).scalar() * share).cast("bigint")
+    h = per.withColumn("_h", F.xxhash64(F.lit(seed), F.col("image_id")))
+    threshold = stats.kth_smallest(h, "_h", k)
+    train = threshold.isNotNull() & (F.col("_h") <= threshold)
+    return h.select("image_id", F.when(train, "train").otherwise("val").alias("split"), "boxes")
 
 
 def export_box_labels(boxes: DataFrame) -> DataFrame:

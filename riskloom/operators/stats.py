@@ -144,3 +144,29 @@ def rank_threshold(df: DataFrame, keys: Sequence[str], value: str, rank_col: str
     wv = Window.partitionBy(*keys, "_bucket").orderBy("_v")
     inside = inside.withColumn("_pos", F.col("_before") + F.row_number().over(wv))
     return inside.filter(F.col("_pos") == F.col("_k")).select(*keys, F.col("_v").alias("threshold"))
+
+
+def kth_smallest(df: DataFrame, value: str, k: Column, resolution: int = 128) -> Column:
+    """Scalar subquery: the ``k``-th smallest (1-based) of distinct ``value``s over the whole frame.
+
+    The same bucketing as ``rank_threshold`` without a group key: approximate quantiles pick a
+    bucket boundary list, bucket counts give offsets, and the exact position is read inside the one
+    bucket that holds it (a bucket holds about 1/resolution of the values).
+    """
+    v = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    splits = [i / resolution for i in range(1, resolution)]
+    edges = v.agg(F.array_distinct(F.percentile_approx("_v", splits, 2 * resolution))).scalar()
+    # Bucket = number of boundaries below the value: its position in the sorted union, minus one.
+    # (Plain array functions: a scalar subquery may not appear inside a lambda.)
+    b = v.withColumn("_bucket", (F.array_position(F.sort_array(F.array_union(edges, F.array(F.col("_v")))),
+                                                  F.col("_v")) - 1).cast("int"))
+    per = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bc"))
+    # One row per bucket (at most ``resolution`` rows): an ordered window over them is tiny.
+    per = per.withColumn("_before", F.coalesce(
+        F.sum("_bc").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    target = per.filter((k > F.col("_before")) & (k <= F.col("_before") + F.col("_bc")))
+    tb = target.select("_bucket").scalar()
+    before = target.select("_before").scalar()
+    inside = b.filter(F.col("_bucket") == tb).withColumn(
+        "_pos", before + F.row_number().over(Window.orderBy("_v")))
+    return inside.filter(F.col("_pos") == k).select("_v").scalar()

@@ -67,3 +67,14 @@ def test_export_box_labels_format(spark):
                                "image_id string, class_id int, cx double, cy double, width double, height double")
     text = images.export_box_labels(df).first()["label_text"]
     assert text == "0 0.900000 0.100000 0.300000 0.333333\n1 0.500000 0.250000 0.100000 0.200000"
+
+
+def test_split_by_image_counts(spark):
+    rows = [(f"img{i}", j) for i in range(23) for j in range(1 + i % 3)]
+    boxes = spark.createDataFrame(rows, "image_id string, k int")
+    out = images.split_by_image(boxes).collect()
+    assert len(out) == 23
+    assert sum(r["split"] == "train" for r in out) == int(0.8 * 23)
+    assert {r["image_id"]: r["boxes"] for r in out}["img2"] == 3
+    again = {r["image_id"]: r["split"] for r in images.split_by_image(boxes.repartition(5)).collect()}
+    assert again == {r["image_id"]: r["split"] for r in out}

@@ -74,3 +74,13 @@ def test_stratified_split_is_exact_and_repeatable(spark):
     diff = a.join(b.withColumnRenamed("split", "split2"), ["transaction_id", "final_label"]) \
         .filter(F.col("split") != F.col("split2")).count()
     assert diff == 0
+
+
+def test_kth_smallest_scalar(spark):
+    rows = [(i * 37 % 1009,) for i in range(1009)]
+    df = spark.createDataFrame(rows, "v long")
+    for k in (1, 2, 500, 1009):
+        got = spark.range(1).select(stats.kth_smallest(df, "v", F.lit(k), resolution=8).alias("t")).first()["t"]
+        assert got == sorted(v for (v,) in rows)[k - 1]
+    none = spark.range(1).select(stats.kth_smallest(df, "v", F.lit(0), resolution=8).alias("t")).first()["t"]
+    assert none is None

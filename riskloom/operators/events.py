@@ -56,7 +56,7 @@ def sliding_velocity(events: DataFrame) -> DataFrame:
             # Money is summed as exact decimals and rounded once, so results do not depend on
             # the order in which a task adds the amounts.
             "_sum24": fr.sum_in("_amount_dec", DAY_US),
-            "_max24": F.max("_amount_dec").over(fr.sliding(DAY_US)),
+            "_max24": fr.max_in("_amount_dec", DAY_US),
             "_countries5": fr.distinct_in("ship_country", 5 * MINUTE_US),
             "_devices5": fr.distinct_in("device_used", 5 * MINUTE_US),
         }

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import features as fx
 from riskloom.functions.features import MICROS_PER_DAY
+from riskloom.operators.windows import sliding_max
 
 # Feature columns of the training table, in model order.
 FEATURE_COLUMNS = (
@@ -88,6 +89,8 @@ def transaction_flags(silver: DataFrame) -> DataFrame:
 
 def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: str) -> DataFrame:
     """History and rolling features over (key, bucket) partitions with halo rows."""
+    if bucket_days % 30:
+        raise ValueError("bucket_days must be a multiple of 30 (the widest maximum frame)")
     frames = {"7d": 7, "30d": 30, "90d": 90}
     halo = max(1, math.ceil(max(frames.values()) / bucket_days))
     width = bucket_days * MICROS_PER_DAY
@@ -118,8 +121,11 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
     # One shuffle on (entity, bucket); every window below partitions by these keys or a superset
     # of them, so they all reuse this partitioning and only re-sort within partitions.
     rep = rep.repartition(key, "_tb")
+    # Each row once more as role 1: the copies that stand for "the previous block" in the 30-day
+    # maximum below. Every other window partitions by role and so only sees role 0.
+    rep = rep.withColumn("_role", F.explode(F.array(F.lit(0), F.lit(1))))
 
-    part = Window.partitionBy(key, "_tb")
+    part = Window.partitionBy(key, "_tb", "_role")
     by_row = part.orderBy("_us", tie)
     prior_rows = by_row.rowsBetween(Window.unboundedPreceding, -1)
     upto = part.orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
@@ -133,7 +139,7 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
     # its previous same-value row is at most d days older (flag_in); a row whose next same-value row
     # follows within d days (flag_out) stops being such a predecessor once it leaves the frame.
     def same_value_flags(df, col, days):
-        pv = Window.partitionBy(key, "_tb", col).orderBy("_us", tie)
+        pv = Window.partitionBy(key, "_tb", "_role", col).orderBy("_us", tie)
         width = days * MICROS_PER_DAY
         prev_us, next_us = F.lag("_us").over(pv), F.lead("_us").over(pv)
         has = F.col(col).isNotNull()
@@ -170,11 +176,10 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
         F.lag("_us").over(by_row).alias("_prev_local_us"),
         sum_in(7).alias("_sum7"), count_in(7).alias("tx_count_7d"),
         sum_in(30).alias("_sum30"), count_in(30).alias("tx_count_30d"),
-        # The 30-day maximum is the one frame that slides (it cannot be taken from running totals).
-        F.max("amount").over(part.orderBy("_us").rangeBetween(-30 * MICROS_PER_DAY, 0)).alias("max_amount_30d"),
+        sliding_max(key, "amount", 30 * MICROS_PER_DAY).alias("max_amount_30d"),
         distinct_in("payment_method", 30).alias("num_payment_methods_30d"),
         distinct_in("shipping_country", 90).alias("num_countries_90d"),
-    ).filter(F.col("_own"))
+    ).filter(F.col("_own") & (F.col("_role") == 0))
     w = w.withColumns({
         "total_spend_7d": F.col("_sum7").cast("double"),
         "total_spend_30d": F.col("_sum30").cast("double"),
@@ -206,7 +211,7 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
     })
     out = out.withColumn("is_high_amount_vs_hist",
                          fx.flag((F.col("avg_amount_30d") > 0) & (F.col("amount_vs_avg") > 3)))
-    return out.drop("_us", "_b", "_tb", "_k", "_own", "_n_local", "_s_local", "_prev_local_us",
+    return out.drop("_us", "_b", "_tb", "_k", "_own", "_role", "_n_local", "_s_local", "_prev_local_us",
                     "_n_prior", "_s_prior", "_first_us", "_prev_bucket_us")
 
 

@@ -62,7 +62,7 @@ def sliding_velocity(events: DataFrame) -> DataFrame:
         }
     w = with_trailing_frames(e, "customer_id", "_us", DAY_US, DAY_US, cols,
                              distinct=(("ship_country", 5 * MINUTE_US), ("device_used", 5 * MINUTE_US)),
-                             tie="transaction_id")
+                             tie="transaction_id", max_columns=("_amount_dec",))
     w = w.withColumn("_avg24", F.col("_sum24") / F.col("tx_count_24h"))
     w = w.withColumns({
         "amount_sum_24h": F.round("_sum24", 2).cast("double"),

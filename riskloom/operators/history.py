@@ -124,6 +124,10 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
     # Each row once more as role 1: the copies that stand for "the previous block" in the 30-day
     # maximum below. Every other window partitions by role and so only sees role 0.
     rep = rep.withColumn("_role", F.explode(F.array(F.lit(0), F.lit(1))))
+    # The copies carry only what the maximum reads, to keep the sorted rows narrow.
+    needed = {key, "_tb", "_us", "_role", "_own", "amount"}
+    rep = rep.select(*[F.col(c) if c in needed else F.when(F.col("_role") == 0, F.col(c)).alias(c)
+                       for c in rep.columns])
 
     part = Window.partitionBy(key, "_tb", "_role")
     by_row = part.orderBy("_us", tie)

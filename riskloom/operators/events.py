@@ -144,8 +144,12 @@ def velocity_24h(enriched: DataFrame) -> DataFrame:
     })
 
 
-def customer_sessions(enriched: DataFrame, gap: str = "30 days") -> DataFrame:
-    """Session windows per customer: a session continues while the next event is within ``gap``."""
+def session_windows(enriched: DataFrame, gap: str = "30 days") -> DataFrame:
+    """Session windows per customer with Spark's ``session_window`` (for streams: state per key).
+
+    Spark merges two sessions that touch exactly (next event exactly one gap after the previous);
+    ``customer_sessions`` starts a new session there.
+    """
     g = enriched.groupBy("customer_id", F.session_window("event_time", gap).alias("s"))
     return g.agg(
         F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("amount_sum"),
@@ -158,6 +162,53 @@ def customer_sessions(enriched: DataFrame, gap: str = "30 days") -> DataFrame:
              "distinct_categories", "distinct_payment_methods")
 
 
+def customer_sessions(enriched: DataFrame, gap_days: int = 30, bucket_days: int = 30) -> DataFrame:
+    """Sessions per customer: a session continues while the next event is less than the gap after
+    the previous one; it ends one gap after its last event.
+
+    Batch form that never holds a customer's whole history in one task: rows are split by
+    (customer, time bucket) and cut into local sessions there; local sessions are then stitched
+    across buckets over their per-session summaries, which are few per customer.
+    """
+    gap = gap_days * DAY_US
+    e = enriched.select("customer_id", "amount", "product_category", "payment_method",
+                        fx.micros("event_time").alias("_us"))
+    e = e.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_days * DAY_US)).cast("bigint"))
+    e = e.repartition("customer_id", "_b")
+    w = Window.partitionBy("customer_id", "_b").orderBy("_us")
+    prev = F.lag("_us").over(w)
+    e = e.withColumn("_new", (prev.isNull() | (F.col("_us") - prev >= gap)).cast("int"))
+    e = e.withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    local = e.groupBy("customer_id", "_b", "_local").agg(
+        F.min("_us").alias("_start"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.sum("amount").alias("_sum"), F.max("amount").alias("_max"))
+    ws = Window.partitionBy("customer_id").orderBy("_start", "_b", "_local")
+    prev_last = F.max("_last").over(ws.rowsBetween(Window.unboundedPreceding, -1))
+    local = local.withColumn("_gnew", (prev_last.isNull() | (F.col("_start") - prev_last >= gap)).cast("int"))
+    local = local.withColumn("_session", F.sum("_gnew").over(ws.rowsBetween(Window.unboundedPreceding, 0)))
+    ids = local.select("customer_id", "_b", "_local", "_session")
+    sessions = local.groupBy("customer_id", "_session").agg(
+        F.min("_start").alias("_start"), F.max("_last").alias("_last"), F.sum("_n").alias("tx_count"),
+        F.sum("_sum").alias("amount_sum"), F.max("_max").alias("amount_max"))
+
+    def distinct_per_session(col: str, name: str) -> DataFrame:
+        pairs = e.select("customer_id", "_b", "_local", col).filter(F.col(col).isNotNull()).distinct()
+        return (pairs.join(ids, ["customer_id", "_b", "_local"]).select("customer_id", "_session", col)
+                .distinct().groupBy("customer_id", "_session").agg(F.count(F.lit(1)).alias(name)))
+
+    out = (sessions.join(distinct_per_session("product_category", "distinct_categories"),
+                         ["customer_id", "_session"], "left")
+           .join(distinct_per_session("payment_method", "distinct_payment_methods"),
+                 ["customer_id", "_session"], "left"))
+    return out.select(
+        "customer_id", F.timestamp_micros("_start").alias("session_start"),
+        F.timestamp_micros(F.col("_last") + F.lit(gap)).alias("session_end"), "tx_count", "amount_sum",
+        (F.col("amount_sum") / F.col("tx_count")).alias("amount_avg"), "amount_max",
+        F.timestamp_micros("_last").alias("last_event_time"),
+        F.coalesce("distinct_categories", F.lit(0)).cast("bigint").alias("distinct_categories"),
+        F.coalesce("distinct_payment_methods", F.lit(0)).cast("bigint").alias("distinct_payment_methods"))
+
+
 def join_window_features(events: DataFrame) -> DataFrame:
     """Running count and sum so far inside the event's 5 min, 1 h and 24 h tumbling windows.
 

@@ -110,3 +110,39 @@ def test_online_upsert_keeps_newest_event_per_customer(spark):
     for r in batch.collect():
         assert got[r["customer_id"]]["last_transaction_id"] == r["last_transaction_id"]
         assert got[r["customer_id"]]["tx_count_24h"] == r["tx_count_24h"]
+
+
+def test_bucketed_sessions_equal_session_windows(spark):
+    t0 = dt.datetime(2025, 1, 3)
+    rows = []
+    # C1: an event every 20 days for 200 days (one session across many buckets), then a 40-day gap.
+    for i in range(11):
+        rows.append((f"C1", 10.0 + i, t0 + dt.timedelta(days=20 * i), "Home" if i % 2 else "Luxury", "wallet"))
+    rows.append(("C1", 5.0, t0 + dt.timedelta(days=240), None, "cod"))
+    # C2: ties and an exact 30-day gap (starts a new session).
+    rows += [("C2", 1.0, t0, "Home", None), ("C2", 2.0, t0, "Home", "wallet"),
+             ("C2", 3.0, t0 + dt.timedelta(days=30), "Digital", "wallet")]
+    df = spark.createDataFrame(rows, "customer_id string, amount double, event_time timestamp, "
+                                     "product_category string, payment_method string")
+    got = sorted(tuple(r) for r in ev.customer_sessions(df).collect())
+    # Brute force: a new session starts when the next event is at least the gap after the previous.
+    gap = dt.timedelta(days=30)
+    want = []
+    for cust in sorted({r[0] for r in rows}):
+        evs = sorted((r for r in rows if r[0] == cust), key=lambda r: r[2])
+        groups, cur = [], [evs[0]]
+        for r in evs[1:]:
+            if r[2] - cur[-1][2] >= gap:
+                groups.append(cur)
+                cur = []
+            cur.append(r)
+        groups.append(cur)
+        for g in groups:
+            amounts = [r[1] for r in g]
+            want.append((cust, g[0][2], g[-1][2] + gap, len(g), sum(amounts), sum(amounts) / len(g), max(amounts),
+                         g[-1][2], len({r[3] for r in g if r[3] is not None}),
+                         len({r[4] for r in g if r[4] is not None})))
+    want.sort()
+    assert len(got) == len(want) == 4
+    for g, w in zip(got, want):
+        assert g[:4] == w[:4] and abs(g[4] - w[4]) < 1e-9 and abs(g[5] - w[5]) < 1e-9 and g[6:] == w[6:]

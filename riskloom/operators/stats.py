@@ -80,9 +80,12 @@ def auc_by_group(df: DataFrame, keys: Sequence[str], score: str, label: str) ->
                           .cast("double")).drop("_u")
 
 
-def ks_distance(df: DataFrame, keys: Sequence[str], value: str, sample: str) -> DataFrame:
+def ks_distance(df: DataFrame, keys: Sequence[str], value: str, sample: str,
+                resolution: int = 128) -> DataFrame:
     """Two-sample Kolmogorov–Smirnov statistic per group; ``sample`` is 0 (baseline) or 1 (current).
 
+    Cumulative counts over distinct values are bucket offsets (from per-bucket totals) plus running
+    sums inside a bucket, so no group's distinct values are ordered in one task.
     Returns keys + n1, n2, ks_stat.
     """
     keys = list(keys)
@@ -90,11 +93,20 @@ def ks_distance(df: DataFrame, keys: Sequence[str], value: str, sample: str) ->
         .filter(F.col("_v").isNotNull())
     per = v.groupBy(*keys, "_v").agg(F.count_if(F.col("_g") == 0).alias("_a"),
                                      F.count_if(F.col("_g") == 1).alias("_b"))
-    tot = per.groupBy(*keys).agg(F.sum("_a").alias("n1"), F.sum("_b").alias("n2"))
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per.withColumn("_ca", F.sum("_a").over(w)).withColumn("_cb", F.sum("_b").over(w))
-    cum = cum.join(tot, keys)
-    gap = F.abs(F.col("_ca") / F.col("n1") - F.col("_cb") / F.col("n2"))
+    splits = [i / resolution for i in range(1, resolution)]
+    edges = per.groupBy(*keys).agg(
+        F.array_distinct(F.percentile_approx("_v", splits, 2 * resolution)).alias("_e"),
+        F.sum("_a").alias("n1"), F.sum("_b").alias("n2"))
+    per = per.join(edges, keys).withColumn("_bucket", F.size(F.filter("_e", lambda e: e < F.col("_v"))))
+    totals = per.groupBy(*keys, "_bucket").agg(F.sum("_a").alias("_ta"), F.sum("_b").alias("_tb"))
+    wk = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, "_bucket", F.coalesce(F.sum("_ta").over(wk), F.lit(0)).alias("_oa"),
+                           F.coalesce(F.sum("_tb").over(wk), F.lit(0)).alias("_ob"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per.join(totals, [*keys, "_bucket"]).select(
+        *keys, "n1", "n2", (F.col("_oa") + F.sum("_a").over(w)).alias("_ca"),
+        (F.col("_ob") + F.sum("_b").over(w)).alias("_cb"))
+    gap = F.abs(F.try_divide(F.col("_ca"), F.col("n1")) - F.try_divide(F.col("_cb"), F.col("n2")))
     return cum.groupBy(*keys, "n1", "n2").agg(F.max(gap).alias("ks_stat"))
 
 

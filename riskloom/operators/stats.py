@@ -59,19 +59,28 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     return out.select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
 
 
-def auc_by_group(df: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
+def auc_by_group(df: DataFrame, keys: Sequence[str], score: str, label: str,
+                 resolution: int = 128) -> DataFrame:
     """Exact ROC AUC (Mann–Whitney, ties count half) per group, via counts per distinct score.
 
+    Negatives below each score are bucket offsets plus a running sum inside the score's bucket, so
+    a group with many distinct scores is never ordered in one task.
     Returns keys + positives, negatives, auc (NULL when a class is missing).
     """
     keys = list(keys)
-    s = df.select(*keys, F.col(score).alias("_s"), F.col(label).alias("_y"))
+    s = df.select(*keys, F.col(score).cast("double").alias("_s"), F.col(label).alias("_y")) \
+        .filter(F.col("_s").isNotNull())
     per = s.groupBy(*keys, "_s").agg(F.count_if(F.col("_y") == 1).alias("_pos"),
                                      F.count_if(F.col("_y") == 0).alias("_neg"))
-    # Negatives strictly below each score: a running sum over distinct scores of the group.
-    w = Window.partitionBy(*keys).orderBy("_s")
-    per = per.withColumn("_neg_below", F.coalesce(
-        F.sum("_neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    splits = [i / resolution for i in range(1, resolution)]
+    edges = per.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_s", splits, 2 * resolution)).alias("_e"))
+    per = per.join(edges, keys).withColumn("_bucket", F.size(F.filter("_e", lambda e: e < F.col("_s"))))
+    totals = per.groupBy(*keys, "_bucket").agg(F.sum("_neg").alias("_bn"))
+    wk = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, "_bucket", F.coalesce(F.sum("_bn").over(wk), F.lit(0)).alias("_off"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.join(totals, [*keys, "_bucket"]).withColumn(
+        "_neg_below", F.col("_off") + F.coalesce(F.sum("_neg").over(w), F.lit(0)))
     agg = per.groupBy(*keys).agg(
         F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_u"))

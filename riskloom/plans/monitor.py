@@ -433,7 +433,7 @@ long AS (SELECT g, u.feature, u.value FROM w CROSS JOIN LATERAL
          WHERE g IS NOT NULL AND u.value IS NOT NULL),
 names AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in _DRIFT_FEATURES)}) AS n(feature))"""
 
-FEATURE_DRIFT_SQL = f"""WITH {TRAINING_CTES}, {_DRIFT_LONG},
+_FEATURE_DRIFT_CTE = f"""{_DRIFT_LONG},
 tot AS (SELECT feature, count(*) FILTER (WHERE g = 0) AS n1, count(*) FILTER (WHERE g = 1) AS n2 FROM long GROUP BY feature),
 pv AS (SELECT feature, value, count(*) FILTER (WHERE g = 0) AS a, count(*) FILTER (WHERE g = 1) AS b FROM long GROUP BY feature, value),
 cum AS (SELECT feature, sum(a) OVER (PARTITION BY feature ORDER BY value ROWS UNBOUNDED PRECEDING) AS ca,
@@ -446,12 +446,16 @@ pv2 AS (SELECT feature, ks, CASE WHEN lam = 0 THEN 1.0 ELSE least(1.0, greatest(
         FROM lam),
 j AS (SELECT n.feature, pv2.ks, pv2.p, tot.n1, tot.n2,
         coalesce((SELECT nb FROM cnt) >= 100 AND (SELECT nc FROM cnt) >= 50 AND tot.n1 > 0 AND tot.n2 > 0, false) AS ok
-      FROM names n LEFT JOIN pv2 USING (feature) LEFT JOIN tot USING (feature))
-SELECT feature, CASE WHEN ok THEN ks END AS ks_stat, CASE WHEN ok THEN p END AS p_value,
-  CASE WHEN ok THEN 1 - p END AS drift_score, coalesce(ok AND p < 0.05, false) AS drifted,
-  CAST(row_number() OVER (ORDER BY CASE WHEN ok THEN 1 - p END DESC NULLS LAST, feature) AS INTEGER) AS rank,
-  CASE WHEN ok THEN 'ok' ELSE 'insufficient_data' END AS status
-FROM j"""
+      FROM names n LEFT JOIN pv2 USING (feature) LEFT JOIN tot USING (feature)),
+fd AS (
+  SELECT feature, CASE WHEN ok THEN ks END AS ks_stat, CASE WHEN ok THEN p END AS p_value,
+    CASE WHEN ok THEN 1 - p END AS drift_score, coalesce(ok AND p < 0.05, false) AS drifted,
+    CAST(row_number() OVER (ORDER BY CASE WHEN ok THEN 1 - p END DESC NULLS LAST, feature) AS INTEGER) AS rank,
+    CASE WHEN ok THEN 'ok' ELSE 'insufficient_data' END AS status
+  FROM j
+)"""
+
+FEATURE_DRIFT_SQL = f"WITH {TRAINING_CTES}, {_FEATURE_DRIFT_CTE} SELECT * FROM fd"
 
 POPULATION_STABILITY_SQL = f"""WITH {TRAINING_CTES}, {_DRIFT_LONG},
 e AS (SELECT feature, list_distinct(quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])) AS edges
@@ -464,3 +468,34 @@ psi AS (SELECT per.feature, nb, nc,
         FROM per JOIN tot USING (feature) GROUP BY per.feature, nb, nc)
 SELECT n.feature, CASE WHEN nb > 0 AND nc > 0 THEN psi END AS psi, coalesce(nb > 0 AND nc > 0 AND psi > 0.15, false) AS alert
 FROM names n LEFT JOIN psi USING (feature)"""
+
+# p = erfc(sqrt(chi2 / 2)) through the all-positive series
+# erf(x) = 2 / sqrt(pi) * exp(-x^2) * sum_n 2^n x^(2n+1) / (2n+1)!!,  (2n+1)!! = (2n+1)! / (2^n n!).
+LABEL_DRIFT_SQL = f"""WITH {TRAINING_CTES}, {_DRIFT_LONG},
+c AS (SELECT count(*) FILTER (WHERE g = 0 AND final_label = 0) AS b0, count(*) FILTER (WHERE g = 0 AND final_label = 1) AS b1,
+        count(*) FILTER (WHERE g = 1 AND final_label = 0) AS c0, count(*) FILTER (WHERE g = 1 AND final_label = 1) AS c1,
+        avg(CASE WHEN g = 0 THEN final_label END) AS baseline_rate, avg(CASE WHEN g = 1 THEN final_label END) AS current_rate
+      FROM w WHERE g IS NOT NULL),
+e AS (SELECT *, CAST(b0 + b1 + c0 + c1 AS DOUBLE) AS n FROM c),
+x AS (SELECT *, (b0 + b1) * (b0 + c0) / n AS e00, (b0 + b1) * (b1 + c1) / n AS e01,
+        (c0 + c1) * (b0 + c0) / n AS e10, (c0 + c1) * (b1 + c1) / n AS e11 FROM e),
+y AS (SELECT *, CASE WHEN coalesce(e00 = 0 OR e01 = 0 OR e10 = 0 OR e11 = 0, true) THEN 0.0
+        ELSE (b0 - e00) ^ 2 / e00 + (b1 - e01) ^ 2 / e01 + (c0 - e10) ^ 2 / e10 + (c1 - e11) ^ 2 / e11 END AS chi2 FROM x),
+z AS (SELECT *, sqrt(chi2 / 2) AS xx FROM y),
+p AS (SELECT *, CASE WHEN chi2 = 0 THEN 1.0 ELSE 1 - 2 / sqrt(pi()) * exp(-xx * xx) *
+        (SELECT sum(exp(2 * k * ln(2) + (2 * k + 1) * ln(xx) - lgamma(2 * k + 2) + lgamma(k + 1)))
+         FROM range(0, 400) AS r(k)) END AS p FROM z)
+SELECT baseline_rate, current_rate, chi2, p AS p_value, 1 - p AS drift_score, p < 0.05 AS drifted FROM p"""
+
+DRIFT_REPORT_SQL = f"""WITH {TRAINING_CTES}, {_FEATURE_DRIFT_CTE},
+qm AS (SELECT greatest({", ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in ("transaction_id", "customer_id", "transaction_amount", "transaction_date", "payment_method", "product_category", "quantity", "customer_age", "customer_location", "device_used", "ip_address", "shipping_address", "billing_address", "is_fraudulent", "account_age_days", "transaction_hour", "source_file", "source_commit", "review_status", "reviewed_label", "annotations", "annotated_by", "annotated_at"))}) / count(*) > 0.05
+         OR (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM silver))) / count(*) > 0.01
+         OR count(*) FILTER (WHERE transaction_amount < 0) > 0 AS failed FROM silver),
+dr AS (SELECT count(*) FILTER (WHERE drifted) AS k, list(feature ORDER BY feature) FILTER (WHERE drifted) AS feats
+       FROM fd WHERE status <> 'insufficient_data'),
+sh AS (SELECT k, feats, k / 7.0 AS share, 100 - 50 * (k / 7.0) - CASE WHEN (SELECT failed FROM qm) THEN 25 ELSE 0 END AS health FROM dr)
+SELECT CAST(k AS INTEGER) AS drifted_count, coalesce(feats, CAST([] AS VARCHAR[])) AS drifted_features, share AS drift_share,
+  CASE WHEN share > 0.5 THEN 'CRITICAL' WHEN share > 0.3 THEN 'WARNING' WHEN share > 0.15 THEN 'INFO' ELSE 'OK' END AS severity,
+  share > 0.3 AS dataset_drift, CAST(health AS DOUBLE) AS health,
+  CASE WHEN health >= 90 THEN 'healthy' WHEN health >= 70 THEN 'degraded' WHEN health >= 50 THEN 'warning' ELSE 'critical' END AS band
+FROM sh"""

@@ -563,3 +563,34 @@ def write_silver(spark: SparkSession, root: str, silver_path: str) -> int:
         return n
     finally:
         rows.unpersist()
+
+
+def _suite_sql(table: str, layer: str, unique_critical: bool, gold: bool) -> str:
+    payments = "('credit_card', 'debit_card', 'wallet', 'bank_transfer', 'cod')"
+    checks = [
+        ("true", True),
+        ("count(*) FILTER (WHERE transaction_id IS NULL) = 0", True),
+        ("count(*) - count(DISTINCT transaction_id) - CAST(count(*) FILTER (WHERE transaction_id IS NULL) > 0 AS INTEGER) = 0",
+         unique_critical),
+        ("count(*) FILTER (WHERE transaction_amount < 0 OR transaction_amount > 1000000) = 0", False),
+        (f"count(*) FILTER (WHERE payment_method IS NULL OR payment_method NOT IN {payments}) = 0", False),
+        ("count(*) BETWEEN 1 AND 10000000000", True),
+        ("coalesce(avg(transaction_amount) BETWEEN 1 AND 10000, false)", False),
+    ]
+    if gold:
+        checks += [("count(*) FILTER (WHERE final_label IS NULL OR final_label NOT IN (0, 1)) = 0", True),
+                   ("count(*) >= 10", True)]
+    failed = " + ".join(f"CAST(NOT ({c}) AS INTEGER)" for c, _ in checks)
+    critical = " OR ".join(f"NOT ({c})" for c, crit in checks if crit)
+    return (f"SELECT '{layer}' AS layer, {len(checks)} AS checks, CAST({failed} AS INTEGER) AS failed, "
+            f"NOT ({critical}) AS passed FROM {table}")
+
+
+QUALITY_GATE_SQL = f"""WITH {SILVER_CTE}, {LEDGER_CTE}, {REVIEW_LABELS_CTE}, {GOLD_CTE},
+layers AS (
+  {_suite_sql('transactions_raw', 'bronze', False, False)}
+  UNION ALL {_suite_sql('silver', 'silver', True, False)}
+  UNION ALL {_suite_sql('gold', 'gold', True, True)}
+)
+SELECT layer, CAST(checks AS INTEGER) AS checks, failed, passed FROM layers
+UNION ALL SELECT 'all', CAST(sum(checks) AS INTEGER), CAST(sum(failed) AS INTEGER), bool_and(passed) FROM layers"""

@@ -487,15 +487,33 @@ p AS (SELECT *, CASE WHEN chi2 = 0 THEN 1.0 ELSE 1 - 2 / sqrt(pi()) * exp(-xx *
          FROM range(0, 400) AS r(k)) END AS p FROM z)
 SELECT baseline_rate, current_rate, chi2, p AS p_value, 1 - p AS drift_score, p < 0.05 AS drifted FROM p"""
 
-DRIFT_REPORT_SQL = f"""WITH {TRAINING_CTES}, {_FEATURE_DRIFT_CTE},
+_DRIFT_REPORT_CTE = f"""{_FEATURE_DRIFT_CTE},
 qm AS (SELECT greatest({", ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in ("transaction_id", "customer_id", "transaction_amount", "transaction_date", "payment_method", "product_category", "quantity", "customer_age", "customer_location", "device_used", "ip_address", "shipping_address", "billing_address", "is_fraudulent", "account_age_days", "transaction_hour", "source_file", "source_commit", "review_status", "reviewed_label", "annotations", "annotated_by", "annotated_at"))}) / count(*) > 0.05
          OR (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM silver))) / count(*) > 0.01
          OR count(*) FILTER (WHERE transaction_amount < 0) > 0 AS failed FROM silver),
 dr AS (SELECT count(*) FILTER (WHERE drifted) AS k, list(feature ORDER BY feature) FILTER (WHERE drifted) AS feats
        FROM fd WHERE status <> 'insufficient_data'),
-sh AS (SELECT k, feats, k / 7.0 AS share, 100 - 50 * (k / 7.0) - CASE WHEN (SELECT failed FROM qm) THEN 25 ELSE 0 END AS health FROM dr)
+sh AS (SELECT k, feats, k / 7.0 AS share, 100 - 50 * (k / 7.0) - CASE WHEN (SELECT failed FROM qm) THEN 25 ELSE 0 END AS health FROM dr)"""
+
+DRIFT_REPORT_SQL = f"""WITH {TRAINING_CTES}, {_DRIFT_REPORT_CTE}
 SELECT CAST(k AS INTEGER) AS drifted_count, coalesce(feats, CAST([] AS VARCHAR[])) AS drifted_features, share AS drift_share,
   CASE WHEN share > 0.5 THEN 'CRITICAL' WHEN share > 0.3 THEN 'WARNING' WHEN share > 0.15 THEN 'INFO' ELSE 'OK' END AS severity,
   share > 0.3 AS dataset_drift, CAST(health AS DOUBLE) AS health,
   CASE WHEN health >= 90 THEN 'healthy' WHEN health >= 70 THEN 'degraded' WHEN health >= 50 THEN 'warning' ELSE 'critical' END AS band
 FROM sh"""
+
+RETRAIN_SIGNALS_SQL = f"""WITH {TRAINING_CTES}, {_DRIFT_REPORT_CTE}, {_rolling_sql('2026-01-01 00:00:00+00')},
+lr AS (SELECT max(started_at) AS t FROM model_runs WHERE model_name = 'fraud_detector'),
+nl AS (SELECT count(*) AS k FROM training, lr
+       WHERE event_timestamp > coalesce(lr.t, TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 7 DAY)
+         AND event_timestamp < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+perf AS (SELECT coalesce(bool_or((f1 > 0 AND f1 < 0.7) OR (accuracy > 0 AND accuracy < 0.8)), false) AS hit
+         FROM rp WHERE model_stage = 'Production' AND window_hours = 24),
+out AS (
+  SELECT lr.t IS NULL OR TIMESTAMPTZ '2026-01-01 00:00:00+00' >= lr.t + INTERVAL 24 HOUR AS cooldown_ok, nl.k AS new_labels,
+    list_filter([CASE WHEN coalesce((SELECT share FROM sh) > 0.3, false) THEN 'drift' END,
+                 CASE WHEN perf.hit THEN 'performance' END,
+                 CASE WHEN nl.k >= 100 THEN 'new_labels' END], lambda x: x IS NOT NULL) AS reasons
+  FROM lr, nl, perf
+)
+SELECT cooldown_ok, new_labels, reasons, cooldown_ok AND len(reasons) > 0 AS retrain FROM out"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,8 @@ def next_version(spark: SparkSession, root: str) -> int:
 
 
 def new_folder(root: str, version: int) -> str:
-    return f"{root}/batch={version:012d}-{uuid.uuid4().hex[:12]}"
+    # No "=" in the name, so the folder is never taken for a partition directory.
+    return f"{root}/v{version:012d}-{uuid.uuid4().hex[:12]}"
 
 
 def record(spark: SparkSession, root: str, version: int, folder: str) -> None:
@@ -74,8 +76,12 @@ def all_rows(spark: SparkSession, root: str) -> DataFrame | None:
     idx = index(spark, root)
     if idx is None:
         return None
-    folders = [r["folder"] for r in idx.select("folder").distinct().collect()]
-    return spark.read.parquet(*folders) if folders else None
+    folders = sorted(r["folder"] for r in idx.select("folder").distinct().collect())
+    if not folders:
+        return None
+    # Each version is read as its own table (it may be partitioned) and the versions are unioned.
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [spark.read.parquet(f) for f in folders])
 
 
 def append_history(df: DataFrame, path: str, recorded_at: dt.datetime) -> None:

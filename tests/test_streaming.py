@@ -146,3 +146,63 @@ def test_bucketed_sessions_equal_session_windows(spark):
     assert len(got) == len(want) == 4
     for g, w in zip(got, want):
         assert g[:4] == w[:4] and abs(g[4] - w[4]) < 1e-9 and abs(g[5] - w[5]) < 1e-9 and g[6:] == w[6:]
+
+
+def _image_message(offset, body):
+    # Image-ingest messages made up for the test.
+    return ("images.ingest", 0, offset, dt.datetime(2025, 11, 1) + dt.timedelta(minutes=offset), None, body)
+
+
+def test_image_ingest_stream_routes_and_survives_restart(spark):
+    from riskloom.operators import images
+    base = tempfile.mkdtemp(prefix="img-test-")
+    src, manifest, out, dl, ckpt = (os.path.join(base, p) for p in ("src", "manifest", "out", "dl", "ckpt"))
+    spark.createDataFrame([("known-1",)], "image_id string").write.parquet(manifest)
+    good = {"image_id": "new-1", "storage_path": "s3://b/x/img_1.JPG", "source_type": "api_upload",
+            "timestamp": "2025-11-01T10:00:00Z", "metadata": {"captured_at": "2025-11-01T09:00:00Z"}}
+    first = [_image_message(0, json.dumps(good)),
+             _image_message(1, json.dumps({**good, "image_id": "known-1"})),
+             _image_message(2, json.dumps({**good, "source_type": "drone"})),
+             _image_message(3, "{truncated"),
+             _image_message(4, json.dumps({**good, "storage_path": "ftp://x/y.png", "image_id": "bad-scheme"}))]
+    second = [_image_message(5, json.dumps(good)),          # a repeat of an image already ingested
+              _image_message(6, json.dumps({**good, "image_id": "new-2", "storage_path": "minio://b/a.webp",
+                                            "metadata": {}}))]
+    _write(spark, first, src)
+    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, out, dl, ckpt).awaitTermination()
+    _write(spark, second, src)
+    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, out, dl, ckpt).awaitTermination()
+    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, out, dl, ckpt).awaitTermination()
+    events = {r["image_id"]: r for r in jobs.committed_rows(spark, out).collect()}
+    assert set(events) == {"new-1", "new-2"}
+    assert events["new-1"]["format"] == "jpg" and events["new-1"]["captured_at"] == dt.datetime(2025, 11, 1, 9)
+    assert events["new-2"]["captured_at"] == dt.datetime(2025, 11, 1, 10)
+    dead = sorted(r["kafka_offset"] for r in jobs.committed_rows(spark, dl).collect())
+    assert dead == [2, 3, 4]
+    batch = images.dead_letters(images.ingest_messages(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA)))
+    assert sorted(r["kafka_offset"] for r in batch.collect()) == dead
+
+
+def test_evaluation_stream_counts_once(spark):
+    from riskloom.streaming import evaluation
+    base = tempfile.mkdtemp(prefix="eval-test-")
+    src, out, ckpt = (os.path.join(base, p) for p in ("src", "out", "ckpt"))
+    schema = ("result_id string, request_id string, transaction_id string, model_stage string, model_version string, "
+              "fraud_probability double, fraud_prediction int, actual_label int, request_timestamp timestamp, "
+              "status string")
+    t = dt.datetime(2025, 12, 1)
+    rows = [("r1", "q1", "t1", "Production", "1", 0.9, 1, 1, t, "ok"),
+            ("r2", "q2", "t2", "Production", "1", 0.1, 0, 1, t, "ok"),
+            ("r3", "q3", "t3", "Production", "1", None, None, None, t, "error"),
+            ("r4", "q4", "t4", "Shadow", "2", 0.2, 0, None, t, "ok")]
+    spark.createDataFrame(rows[:2], schema).write.parquet(src, mode="append")
+    stream_schema = spark.createDataFrame(rows[:1], schema).schema
+    r, a = evaluation.start_evaluation_stream(spark, src, stream_schema, out, "eval_acc", ckpt)
+    r.processAllAvailable(); a.processAllAvailable()
+    spark.createDataFrame(rows[2:], schema).write.parquet(src, mode="append")
+    r.processAllAvailable(); a.processAllAvailable()
+    r.stop(); a.stop()
+    got = {x["model_stage"]: x for x in spark.sql("SELECT * FROM eval_acc").collect()}
+    assert (got["Production"]["scored"], got["Production"]["labelled"], got["Production"]["correct"]) == (2, 2, 1)
+    assert got["Shadow"]["accuracy"] is None
+    assert spark.read.parquet(out).count() == 3

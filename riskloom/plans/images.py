@@ -264,3 +264,17 @@ n AS (SELECT count(*) AS k FROM a, lt WHERE NOT coalesce(ann.was_cancelled, fals
                                     timezone('UTC', try_strptime(ann.created_at, '%Y-%m-%d %H:%M:%S'))) > lt.t)),
 u AS (SELECT count(DISTINCT image_id) AS k FROM image_manifest WHERE NOT processed)
 SELECT u.k AS unprocessed, n.k AS new_annotations, u.k >= 100 AS detection_due, n.k >= 100 AS training_due FROM u, n"""
+
+# UUID version 5 of the path in the URL namespace: SHA-1 of namespace bytes + UTF-8 name, with the
+# version nibble set to 5 and the variant bits to 10.
+IMAGE_SCAN_SQL = f"""WITH {_IMG_CTE},
+listing AS (SELECT DISTINCT json_extract_string(o, '$.storage_path') AS storage_path FROM im
+            WHERE o IS NOT NULL AND json_extract_string(o, '$.storage_path') IS NOT NULL),
+f AS (SELECT storage_path FROM listing WHERE regexp_matches(lower(storage_path), '[.](jpg|jpeg|png|webp)$')),
+h AS (SELECT storage_path, sha1(unhex('6ba7b8119dad11d180b400c04fd430c8') || encode(storage_path)) AS d FROM f),
+u AS (SELECT storage_path, substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-5' || substr(d, 14, 3) || '-' ||
+        lower(printf('%02x', (CAST(('0x' || substr(d, 17, 2)) AS INTEGER) & 63) | 128)) || substr(d, 19, 2) || '-' ||
+        substr(d, 21, 12) AS image_id FROM h)
+SELECT image_id, storage_path, regexp_extract(storage_path, '[^/]*$') AS filename,
+  CASE WHEN contains(regexp_extract(storage_path, '[^/]*$'), '.') THEN lower(regexp_extract(storage_path, '[^.]*$')) END AS format
+FROM u WHERE image_id NOT IN (SELECT image_id FROM image_manifest WHERE image_id IS NOT NULL)"""

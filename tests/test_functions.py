@@ -19,6 +19,7 @@ def _one(spark, expr, value, schema="v string"):
 
 
 def test_country_from_address(spark):
+    # Addresses made up for the test.
     cases = {
         "1 Main St, Lagos, NG": "NG",
         "1 Main St, London, UK": "UK",

@@ -15,6 +15,7 @@ SCHEMA = ("transaction_id string, customer_id string, transaction_amount double,
 
 
 def _row(tx, cust, amount, file, **kw):
+    # Transactions, customers and addresses here are made up for the test.
     base = dict(transaction_id=tx, customer_id=cust, transaction_amount=amount,
                 transaction_date=dt.datetime(2025, 9, 1, 12), payment_method="wallet", product_category="Home",
                 quantity=2, customer_age=40, customer_location="Town, US", device_used="mobile",

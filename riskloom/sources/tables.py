@@ -33,5 +33,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Lazily read table ``name`` from ``root``."""
+    """Lazily read table ``name`` from ``root``.
+
+    Calendar features, UTC days and epoch-aligned windows are defined on UTC wall time, so the
+    session time zone is pinned to UTC for the jobs that read these tables.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))

@@ -45,6 +45,9 @@ QUERIES = (
     "run_expectations",
     "quality_gate",
     "quality_monitor",
+    "review_task_payloads",
+    "annotation_merge_report",
+    "conformed_transactions",
 )
 
 
@@ -239,6 +242,28 @@ def quality_monitor(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_monitor(silver(spark, root))
 
 
+def review_task_payloads(spark: SparkSession, root: str, n: int = 15000) -> DataFrame:
+    """Labelling-tool task JSON for each review-batch row that has no task yet."""
+    s = silver(spark, root)
+    batch = layers.review_batch(s, n)
+    exported = layers.export_review_batch(s, load(spark, root, "review_tasks"), n) \
+        .filter("exported").select("transaction_id")
+    return layers.review_task_payloads(batch.join(exported, "transaction_id", "left_semi"))
+
+
+def annotation_merge_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of finished reviews applied to silver, skipped as already reviewed, and without a row."""
+    labels = layers.extract_review_labels(load(spark, root, "review_tasks"),
+                                          lineage.reverted_commits(ledger(spark, root)))
+    return layers.annotation_merge_counts(silver(spark, root), labels)
+
+
+def conformed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Landed transaction rows conformed to the bronze schema (names, lenient types, defaults)."""
+    raw = load(spark, root, "transactions_raw")
+    return ingest.conform_to_schema(raw, raw.schema)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -594,3 +619,9 @@ layers AS (
 )
 SELECT layer, CAST(checks AS INTEGER) AS checks, failed, passed FROM layers
 UNION ALL SELECT 'all', CAST(sum(checks) AS INTEGER), CAST(sum(failed) AS INTEGER), bool_and(passed) FROM layers"""
+
+ANNOTATION_MERGE_REPORT_SQL = f"""WITH {SILVER_CTE}, {LEDGER_CTE}, {REVIEW_LABELS_CTE}
+SELECT count(*) FILTER (WHERE s.review_status IS NOT NULL AND s.review_status <> 'reviewed') AS updated,
+  count(*) FILTER (WHERE s.review_status = 'reviewed') AS already_reviewed,
+  count(*) FILTER (WHERE s.review_status IS NULL) AS not_found
+FROM labels l LEFT JOIN silver s USING (transaction_id)"""

@@ -249,8 +249,11 @@ def anomalous_transactions(training: DataFrame) -> DataFrame:
                     "days_since_last_tx", "is_high_amount_vs_hist", "high_velocity", "final_label"))
 
 
-def write_training_table(training: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the training table partitioned by event date, rows sorted by customer in each file."""
+def write_training_table(training: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the training table partitioned by event date, rows sorted by customer in each file.
+
+    A new table path per training run keeps earlier tables readable; nothing is overwritten.
+    """
     (training.withColumn("event_date", F.to_date("event_timestamp"))
      .sortWithinPartitions("customer_id", "event_timestamp")
      .write.mode(mode).partitionBy("event_date").parquet(path))

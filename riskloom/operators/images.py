@@ -310,9 +310,10 @@ def box_training_set(human: DataFrame, accepted: DataFrame, manifest: DataFrame)
     boxes = human.select(*cols).unionByName(accepted.select(*cols)).distinct()
     boxes = boxes.join(manifest.select("image_id").distinct(), "image_id", "left_semi")
     classes = boxes.select("label").filter(F.col("label").isNotNull()).distinct()
-    # The class vocabulary is tiny (one row per label), so a single ordered window is fine.
+    # One row per class name: a single ordered window over the class vocabulary. The join is left
+    # to adaptive execution, which broadcasts the vocabulary after checking its actual size.
     classes = classes.withColumn("class_id", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
-    j = boxes.join(F.broadcast(classes), "label")
+    j = boxes.join(classes, "label")
     return j.select("image_id", F.col("label").alias("class_name"), "class_id",
                     (F.col("x") + F.col("width") / 2).alias("cx"), (F.col("y") + F.col("height") / 2).alias("cy"),
                     "width", "height")

@@ -255,6 +255,49 @@ def start_online_upsert(spark: SparkSession, velocity: DataFrame, table_root: st
             .outputMode("append").trigger(availableNow=True).start())
 
 
+def start_velocity_features(spark: SparkSession, messages: DataFrame, features_root: str, online_root: str,
+                            checkpoint: str, watermark: str = DEFAULT_WATERMARK,
+                            expiry_seconds: int = 3600) -> StreamingQuery:
+    """Per-event velocity features from change events: each micro-batch's rows are committed to
+    ``features_root`` and the newest row per customer is merged into the online table, in one
+    exactly-once step per batch id."""
+    velocity = sliding_velocity_stream(messages, watermark)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            versioned.commit(spark, features_root, batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                             batch_id)
+            if versioned.is_committed(spark, online_root, batch_id):
+                return
+            incoming = ev.latest_online_row(batch, expiry_seconds)
+            prev = versioned.latest(spark, online_root)
+            merged = incoming if prev is None else prev.unionByName(incoming)
+            cols = [c for c in merged.columns if c != "customer_id"]
+            newest = (merged.groupBy("customer_id")
+                      .agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
+                                    F.struct("last_event_time", "last_transaction_id")).alias("r"))
+                      .select("customer_id", "r.*"))
+            versioned.commit(spark, online_root, newest, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (velocity.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
+
+
+def invalid_messages(messages: DataFrame) -> DataFrame:
+    """Change messages the velocity job drops as invalid: not a JSON object, deletes, missing ids
+    or unparsable event times (batch or stream input)."""
+    u = msg.typed_events(msg.unwrap(messages))
+    parsed = msg.unwrap(messages).select("kafka_partition", "kafka_offset")
+    bad = u.filter(F.col("is_delete") | F.col("transaction_id").isNull() | F.col("customer_id").isNull()
+                   | F.col("event_time").isNull()).select("kafka_partition", "kafka_offset")
+    not_objects = messages.filter(F.col("topic") == msg.TRANSACTION_TOPIC).select("kafka_partition", "kafka_offset") \
+        .join(parsed, ["kafka_partition", "kafka_offset"], "left_anti")
+    return bad.unionByName(not_objects)
+
+
 def dropped_rows(query: StreamingQuery) -> dict[str, int]:
     """Rows dropped as late (behind the watermark) over the query's recent progress reports."""
     late = 0

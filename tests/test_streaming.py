@@ -206,3 +206,22 @@ def test_evaluation_stream_counts_once(spark):
     assert (got["Production"]["scored"], got["Production"]["labelled"], got["Production"]["correct"]) == (2, 2, 1)
     assert got["Shadow"]["accuracy"] is None
     assert spark.read.parquet(out).count() == 3
+
+
+def test_velocity_feature_job_commits_rows_and_online_table(spark):
+    base = tempfile.mkdtemp(prefix="velo-test-")
+    src, feats, online, ckpt = (os.path.join(base, p) for p in ("src", "feats", "online", "ckpt"))
+    first, second = _batches()
+    _write(spark, first, src)
+    q = jobs.start_velocity_features(spark, jobs.read_message_files(spark, src), feats, online, ckpt)
+    q.awaitTermination()
+    _write(spark, second, src)
+    q = jobs.start_velocity_features(spark, jobs.read_message_files(spark, src), feats, online, ckpt)
+    q.awaitTermination()
+    rows = jobs.committed_rows(spark, feats)
+    assert rows.count() == rows.select("transaction_id").distinct().count() == 21
+    assert jobs.dropped_rows(q)["late"] == 0
+    bad = jobs.invalid_messages(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA))
+    assert bad.count() == 1
+    online_rows = {r["customer_id"]: r["last_transaction_id"] for r in jobs.latest_version(spark, online).collect()}
+    assert set(online_rows) == {"C0", "C1", "C2"}

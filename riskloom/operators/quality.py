@@ -139,13 +139,16 @@ def run_expectations(df: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
     return spark.createDataFrame(rows, "name string, success boolean, observed double, critical boolean")
 
 
-def suite_summary(results: DataFrame, layer: str) -> DataFrame:
-    """checks, failed and passed (no critical failure) of one suite run."""
-    return results.agg(
+def suite_summary(results: DataFrame, layer: str, with_share: bool = False) -> DataFrame:
+    """checks, failed and passed (no critical failure) of one suite run; optionally the success
+    share (the stored form of a suite result)."""
+    out = results.agg(
         F.count(F.lit(1)).cast("int").alias("checks"),
         F.count_if(~F.col("success")).cast("int").alias("failed"),
-        (F.count_if(~F.col("success") & F.col("critical")) == 0).alias("passed")
-    ).select(F.lit(layer).alias("layer"), "checks", "failed", "passed")
+        (F.count_if(~F.col("success") & F.col("critical")) == 0).alias("passed"),
+        F.avg(F.col("success").cast("double")).alias("success_share")
+    ).select(F.lit(layer).alias("layer"), "checks", "failed", "passed", "success_share")
+    return out if with_share else out.drop("success_share")
 
 
 def quality_gate(results: dict[str, DataFrame]) -> DataFrame:

@@ -261,7 +261,8 @@ def preannotation_tasks(manifest: DataFrame, detections: DataFrame, min_confiden
         F.avg("confidence").alias("mean_confidence"))
     j = images.join(per, "image_id", "left")
     empty = F.array().cast("array<struct<label:string,x:double,y:double,width:double,height:double>>")
-    return j.select("image_id", F.coalesce(F.size("_b"), F.lit(0)).cast("int").alias("box_count"),
+    count = F.when(F.col("_b").isNull(), F.lit(0)).otherwise(F.size("_b"))
+    return j.select("image_id", count.cast("int").alias("box_count"),
                     "mean_confidence",
                     F.coalesce(F.transform("_b", lambda e: e["box"]), empty).alias("boxes"))
 

@@ -111,15 +111,6 @@ def safe_ratio(x, base, default: float = 1.0) -> Column:
     return F.when(b > 0, col_(x) / b).otherwise(F.lit(default)).cast("double")
 
 
-def whole_days_between(start, end) -> Column:
-    """Whole days (86,400 s, floored) from ``start`` to ``end``."""
-    return F.floor((micros(end) - micros(start)) / F.lit(MICROS_PER_DAY)).cast("bigint")
-
-
-def whole_seconds_between(start, end) -> Column:
-    return F.floor((micros(end) - micros(start)) / F.lit(MICROS_PER_SECOND))
-
-
 def velocity_score(c5, c1h, c24h) -> Column:
     """Ordered thresholds on the 5 min, 1 h and 24 h counts."""
     a, b, c = col_(c5), col_(c1h), col_(c24h)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for calendar features, adaptive execution for
 # runtime re-planning (partition coalescing, skew-join splitting), Arrow for the pandas paths.
@@ -33,11 +33,6 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
     return spark
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Calendar features are defined on UTC wall time."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -57,9 +52,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for an intermediate table."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and return a plan rooted at it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

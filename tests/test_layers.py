@@ -64,3 +64,14 @@ def test_annotations_never_overwrite_reviewed_rows(spark):
     got = {r["transaction_id"]: r for r in second.collect()}
     assert got["T1"]["reviewed_label"] == 1 and got["T1"]["annotated_by"] == "a@x"
     assert got["T2"]["review_status"] == "pending"
+
+
+def test_project_primitives_drops_rows_without_time_or_entity(spark):
+    from pyspark.sql import functions as F
+    from riskloom.operators.history import project_primitives
+    df = spark.createDataFrame([("t1", "c1", dt.datetime(2025, 1, 1), 5.0), ("t2", None, dt.datetime(2025, 1, 1), 6.0),
+                                ("t3", "c3", None, 7.0)], "id string, cust string, ts timestamp, amt double")
+    out = project_primitives(df, {"transaction_id": "id", "customer_id": "cust", "event_timestamp": "ts",
+                                  "amount_cents": F.col("amt") * 100})
+    rows = out.collect()
+    assert [r["transaction_id"] for r in rows] == ["t1"] and rows[0]["amount_cents"] == 500.0

@@ -225,3 +225,15 @@ def test_velocity_feature_job_commits_rows_and_online_table(spark):
     assert bad.count() == 1
     online_rows = {r["customer_id"]: r["last_transaction_id"] for r in jobs.latest_version(spark, online).collect()}
     assert set(online_rows) == {"C0", "C1", "C2"}
+
+
+def test_feature_publisher_writes_keyed_json(spark):
+    base = tempfile.mkdtemp(prefix="pub-test-")
+    src, out, ckpt = (os.path.join(base, p) for p in ("src", "out", "ckpt"))
+    first, _ = _batches()
+    _write(spark, first, src)
+    jobs.start_feature_publisher(jobs.read_message_files(spark, src), out, ckpt).awaitTermination()
+    got = spark.read.json(out)
+    assert got.count() == 12 and set(got.columns) == {"key", "value"}
+    value = json.loads(got.first()["value"])
+    assert {"transaction_id", "shipping_country", "is_night", "ip_prefix"} <= set(value)

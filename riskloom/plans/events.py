@@ -42,50 +42,62 @@ def velocity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_velocity_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-event trailing 5-minute, 1-hour and 24-hour counts, amounts and velocity score."""
     return ev.sliding_velocity(transaction_events(spark, root)).select(*ev.VELOCITY_COLUMNS)
 
 
 def velocity_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per-event multi-country, multi-device, high-velocity and amount-anomaly flags."""
     return ev.sliding_velocity(transaction_events(spark, root)).select(*ev.FLAG_COLUMNS)
 
 
 def enrich_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stateless enrichment of each change event."""
     return ev.enrich(transaction_events(spark, root))
 
 
 def velocity_5min(spark: SparkSession, root: str) -> DataFrame:
+    """Tumbling five-minute aggregates per customer."""
     return ev.velocity_5min(ev.enrich(transaction_events(spark, root)))
 
 
 def velocity_1h(spark: SparkSession, root: str) -> DataFrame:
+    """Tumbling one-hour aggregates per customer."""
     return ev.velocity_1h(ev.enrich(transaction_events(spark, root)))
 
 
 def velocity_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Tumbling 24-hour aggregates per customer."""
     return ev.velocity_24h(ev.enrich(transaction_events(spark, root)))
 
 
 def customer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Activity sessions per customer, split by a 30-day gap."""
     return ev.customer_sessions(ev.enrich(transaction_events(spark, root)))
 
 
 def join_window_features(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts and sums inside each event's tumbling windows."""
     return ev.join_window_features(transaction_events(spark, root))
 
 
 def upsert_online_features(spark: SparkSession, root: str) -> DataFrame:
+    """The newest velocity row per customer with a one-hour expiry."""
     return ev.latest_online_row(velocity(spark, root))
 
 
 def cdc_transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of the transaction table after applying every change event."""
     return ev.cdc_current_state(load(spark, root, "topic_messages"))
 
 
 def unknown_field_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many change events carry each field outside the known mapping."""
     return ev.unknown_field_counts(load(spark, root, "topic_messages"))
 
 
 def coerce_features(spark: SparkSession, root: str) -> DataFrame:
+    """Loosely typed event fields cast to contract types, with defaults and warning counts."""
     return ev.coerce_features(load(spark, root, "topic_messages"))
 
 

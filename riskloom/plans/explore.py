@@ -31,47 +31,58 @@ QUERIES = (
 
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, share and covered dates of each label in the training table."""
     return profile.label_distribution(training(spark, root))
 
 
 def daily_label_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate per UTC day across the covered period, empty days included."""
     return profile.daily_label_rate(training(spark, root))
 
 
 def feature_means_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of every numeric feature for each label."""
     return profile.feature_means_by_label(training(spark, root))
 
 
 def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-width histograms of chosen features per label (amount cut at 5,000)."""
     return profile.feature_histograms(training(spark, root))
 
 
 def flag_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Label counts for each value of each binary risk flag."""
     return profile.flag_crosstab(training(spark, root))
 
 
 def profile_features(spark: SparkSession, root: str) -> DataFrame:
+    """Null, infinity and distribution profile of the numeric features, with exact quartiles."""
     return profile.profile_features(training(spark, root))
 
 
 def label_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of each numeric feature with the label, ranked by strength."""
     return profile.label_correlations(training(spark, root))
 
 
 def fraud_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud counts, rates and amounts per shipping country, payment method and category."""
     return profile.fraud_rate_by_segment(training(spark, root))
 
 
 def amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate amount percentiles per category and day for dashboards."""
     return profile.amount_quantiles_approx(silver(spark, root))
 
 
 def distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers and IP addresses per day."""
     return profile.distinct_customers_approx(load(spark, root, "transactions_raw"))
 
 
 def layer_summary(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   days: int = 7) -> DataFrame:
+    """Volume, label and amount health of silver over the last days, with alert flags."""
     return layers.layer_summary(silver(spark, root), as_of, days)
 
 

@@ -48,14 +48,17 @@ def training_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Scalar per-transaction features: calendar, night, address countries, mismatch, risk lists, IP prefix."""
     return history.transaction_flags(silver(spark, root)).select(*history.FLAG_COLUMNS)
 
 
 def history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction's customer history before it: count, spend, mean, tenure, gap since the previous one."""
     return history.history_features(silver(spark, root))
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 7, 30 and 90-day customer aggregates per transaction and the amount-to-average ratio."""
     return history.rolling_features(silver(spark, root))
 
 

@@ -38,10 +38,12 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """First valid message per new image, as a validated ingest event."""
     return images.new_image_events(_parsed(spark, root), load(spark, root, "image_manifest"))
 
 
 def image_ingest_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid image messages with their position and error type."""
     return images.dead_letters(_parsed(spark, root))
 
 
@@ -54,35 +56,43 @@ def image_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Sharpness, brightness and contrast of each image's greyscale pixels."""
     return images.image_quality(load(spark, root, "image_pixels"))
 
 
 def image_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Difference hash per image for finding duplicates."""
     return images.image_fingerprints(load(spark, root, "image_pixels"))
 
 
 def letterbox_geometry(spark: SparkSession, root: str) -> DataFrame:
+    """Scale and padding to fit each image into the 640 × 640 detector input."""
     return images.letterbox_geometry(load(spark, root, "image_manifest"))
 
 
 def detect_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Confident detector boxes on unprocessed images, as unit coordinates."""
     det, _ = images.detect_objects(load(spark, root, "image_pixels"), load(spark, root, "image_manifest"))
     return det
 
 
 def preannotation_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """One pre-filled labelling task per processed image."""
     return images.preannotation_tasks(load(spark, root, "image_manifest"), load(spark, root, "detections"))
 
 
 def extract_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Every human rectangle annotation as a unit-scaled box."""
     return images.extract_boxes(load(spark, root, "review_tasks"))
 
 
 def accept_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """First-prediction boxes of image tasks nobody annotated."""
     return images.accept_predictions(load(spark, root, "review_tasks"))
 
 
 def boxes(spark: SparkSession, root: str) -> DataFrame:
+    """The gold box table (written once per session)."""
     def build():
         tasks = load(spark, root, "review_tasks")
         return images.box_training_set(images.extract_boxes(tasks), images.accept_predictions(tasks),
@@ -91,31 +101,38 @@ def boxes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def box_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct verified boxes of known images with class ids and centres."""
     return boxes(spark, root)
 
 
 def split_by_image(spark: SparkSession, root: str) -> DataFrame:
+    """Train/validation split of the box dataset by image."""
     return images.split_by_image(boxes(spark, root))
 
 
 def export_box_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per-image label file text of the box dataset."""
     return images.export_box_labels(boxes(spark, root))
 
 
 def image_dataset_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Data checks over the image tables."""
     return images.image_dataset_checks(load(spark, root, "image_manifest"), load(spark, root, "detections"),
                                        images.extract_boxes(load(spark, root, "review_tasks")), boxes(spark, root))
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether box classes are within a ten-to-one balance."""
     return images.class_balance(boxes(spark, root))
 
 
 def detection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The five most detected classes with their mean confidence."""
     return images.detection_summary(load(spark, root, "detections"))
 
 
 def annotation_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Whether detection or detector retraining is due."""
     return images.annotation_backlog(load(spark, root, "image_manifest"), load(spark, root, "review_tasks"),
                                      load(spark, root, "model_runs"))
 

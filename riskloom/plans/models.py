@@ -73,19 +73,23 @@ def scored(spark: SparkSession, root: str, rows: DataFrame, kind: str = "forest"
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Exact 80/20 train/test split per label by a seeded hash of the id."""
     return split(spark, root)
 
 
 def train_fraud_model(spark: SparkSession, root: str) -> DataFrame:
+    """Test-row probabilities of the class-weighted forest trained on the train split."""
     return scored(spark, root, _rows(spark, root, "test")).select("transaction_id", "final_label",
                                                                   "fraud_probability")
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked importances of the trained forest."""
     return models.feature_importance(model(spark, root), spark=spark)
 
 
 def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Every training row scored, adjusted by live rules, with decision and risk level."""
     s = scored(spark, root, training(spark, root)).select("transaction_id", "fraud_probability")
     adj = rules.adjust_scores(s, events.velocity(spark, root))
     d = rules.decide(F.col("adjusted_score"))
@@ -115,6 +119,7 @@ def explain_shap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explain_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Cheap per-row explanation from signed global importances."""
     rows = _rows(spark, root, "test")
     s = scored(spark, root, rows).select("transaction_id", "fraud_probability")
     return models.explain_importance(rows.join(s, "transaction_id"), feature_importance(spark, root))

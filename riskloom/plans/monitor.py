@@ -55,10 +55,12 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The latest late fraud outcome of each logged prediction within its lifetime."""
     return monitoring.join_outcomes(_log(spark, root), load(spark, root, "fraud_outcomes"))
 
 
 def batch_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, classification metrics, exact AUC and latency per stage and version."""
     return monitoring.batch_evaluation(_log(spark, root))
 
 
@@ -68,58 +70,71 @@ def evaluate_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_performance(spark: SparkSession, root: str, as_of: dt.datetime = EVAL_AS_OF) -> DataFrame:
+    """Metrics per stage over the last 1, 24 and 168 hours, with alerts."""
     return monitoring.rolling_performance(_log(spark, root), as_of)
 
 
 def performance_degradation(spark: SparkSession, root: str, as_of: dt.datetime = EVAL_AS_OF) -> DataFrame:
+    """Stages whose latest 24-hour F1 or accuracy fell more than 10% below baseline."""
     return monitoring.performance_degradation(_log(spark, root), as_of)
 
 
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Newest finished run metrics per model and stage."""
     return monitoring.latest_metrics(load(spark, root, "model_runs"))
 
 
 def serving_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Throughput, errors, latency percentiles and scores per five-minute interval and stage."""
     return monitoring.serving_metrics(_log(spark, root))
 
 
 def variants(spark: SparkSession, root: str) -> DataFrame:
+    """Experiment variant of every customer in the prediction log."""
     customers = _log(spark, root).select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return monitoring.assign_variant(customers)
 
 
 def serving_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts whose condition held for its hold time on the five-minute grid."""
     log = _log(spark, root)
     return monitoring.serving_alerts(monitoring.serving_metrics(log), log, variants(spark, root))
 
 
 def assign_variant(spark: SparkSession, root: str) -> DataFrame:
+    """Control or treatment per customer by a stable hash of experiment and customer."""
     return variants(spark, root)
 
 
 def route_models(spark: SparkSession, root: str) -> DataFrame:
+    """Model stage per request by a stable hash bucket and traffic shares."""
     requests = _log(spark, root).select("request_id", "customer_id").distinct()
     return monitoring.route_models(requests, variants(spark, root))
 
 
 def experiment_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, mean score, fraud rate and traffic share per experiment variant."""
     return monitoring.experiment_stats(monitoring.experiment_rows(_log(spark, root), variants(spark, root)))
 
 
 def compare_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment against control on fraud rate, with the rule-of-thumb significance."""
     rows = monitoring.experiment_rows(_log(spark, root), variants(spark, root))
     return monitoring.compare_variants(monitoring.experiment_stats(rows, digits=None))
 
 
 def shadow_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Production against shadow score per request: agreement, gap and alert."""
     return monitoring.shadow_pairs(_log(spark, root)).select(*monitoring.SHADOW_COLUMNS)
 
 
 def shadow_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement rate, gaps and latencies of the shadow deployment."""
     return monitoring.shadow_stats(monitoring.shadow_pairs(_log(spark, root)))
 
 
 def shadow_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most recent requests on which production and shadow disagree."""
     return monitoring.shadow_disagreements(monitoring.shadow_pairs(_log(spark, root)))
 
 
@@ -127,6 +142,7 @@ PIT_FEATURES = ("total_spend_30d", "tx_count_30d", "avg_amount_30d", "days_since
 
 
 def point_in_time_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's newest customer feature row within 90 days before it."""
     entities = _log(spark, root).select("result_id", "customer_id", "request_timestamp")
     j = retrieval.point_in_time_join(
         entities, training(spark, root).withColumn("feature_transaction_id", F.col("transaction_id")),
@@ -136,16 +152,19 @@ def point_in_time_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize_online_features(spark: SparkSession, root: str) -> DataFrame:
+    """The latest feature row per customer for the online table."""
     return retrieval.materialize_online(training(spark, root))
 
 
 def lookup_features(spark: SparkSession, root: str) -> DataFrame:
+    """Batch and unexpired streaming features attached to each request."""
     batch = retrieval.materialize_online(training(spark, root))
     streaming = latest_online_row(events.velocity(spark, root))
     return retrieval.lookup_features(_log(spark, root), batch, streaming)
 
 
 def customer_risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Activity, spend, frauds, peak velocity and latest score per customer."""
     t = training(spark, root).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("total_amount"),
         F.count_if(F.col("final_label") == 1).alias("frauds"),
@@ -169,23 +188,28 @@ def publish_online_features(spark: SparkSession, root: str, online_root: str) ->
 
 
 def feature_drift(spark: SparkSession, root: str, as_of: dt.datetime = DRIFT_AS_OF) -> DataFrame:
+    """Kolmogorov–Smirnov drift test per monitored feature, baseline against current month."""
     return drift.feature_drift(training(spark, root), as_of)
 
 
 def label_drift(spark: SparkSession, root: str, as_of: dt.datetime = DRIFT_AS_OF) -> DataFrame:
+    """Chi-square test for a change in the fraud rate between the two windows."""
     return drift.label_drift(training(spark, root), as_of)
 
 
 def population_stability(spark: SparkSession, root: str, as_of: dt.datetime = DRIFT_AS_OF) -> DataFrame:
+    """Population stability index per monitored feature on baseline deciles."""
     return drift.population_stability(training(spark, root), as_of)
 
 
 def drift_report(spark: SparkSession, root: str, as_of: dt.datetime = DRIFT_AS_OF) -> DataFrame:
+    """Drifted features, severity and health score combining drift and data quality."""
     return drift.drift_report(drift.feature_drift(training(spark, root), as_of),
                               quality.quality_monitor(silver(spark, root)))
 
 
 def retrain_signals(spark: SparkSession, root: str, as_of: dt.datetime = DRIFT_AS_OF) -> DataFrame:
+    """Whether retraining is due, and why, after the cooldown."""
     report = drift_report(spark, root, as_of)
     perf = monitoring.rolling_performance(_log(spark, root), as_of)
     return drift.retrain_signals(report, perf, training(spark, root), load(spark, root, "model_runs"), as_of)

@@ -58,11 +58,13 @@ def ingest_bronze(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
 
 
 def file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per newly landed file: its row count and load status."""
     return ingest.file_audit(ingest.new_file_rows(load(spark, root, "transactions_raw"),
                                                   load(spark, root, "ingest_audit")))
 
 
 def bronze_commit_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows of a bronze load: the rows each storage commit added."""
     return ingest.commit_ledger_rows(ingest.new_file_rows(load(spark, root, "transactions_raw"),
                                                           load(spark, root, "ingest_audit")))
 
@@ -70,10 +72,12 @@ def bronze_commit_ledger(spark: SparkSession, root: str) -> DataFrame:
 # -- silver, review and gold -------------------------------------------------------------------
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned silver table: one pending-review row per transaction id."""
     return silver(spark, root)
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The storage-commit ledger built from webhook events."""
     return lineage.commit_ledger(load(spark, root, "webhook_events"))
 
 
@@ -87,10 +91,12 @@ def reviewed_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_review_batch(spark: SparkSession, root: str, n: int = 15000) -> DataFrame:
+    """The newest pending rows chosen for review, with which ids still need a labelling task."""
     return layers.export_review_batch(silver(spark, root), load(spark, root, "review_tasks"), n)
 
 
 def merge_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Silver review state after applying finished human reviews."""
     return reviewed_silver(spark, root).select("transaction_id", "review_status", "reviewed_label",
                                                "annotated_by")
 
@@ -101,21 +107,25 @@ def _silver_in_review(spark: SparkSession, root: str, n: int = 15000) -> DataFra
 
 
 def auto_review(spark: SparkSession, root: str) -> DataFrame:
+    """Silver review state after accepting source labels for rows in review."""
     return layers.auto_review(_silver_in_review(spark, root)).select(
         "transaction_id", "review_status", "reviewed_label", "annotated_by")
 
 
 def review_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows per review status after batch export and annotation merge."""
     labels = layers.extract_review_labels(load(spark, root, "review_tasks"),
                                           lineage.reverted_commits(ledger(spark, root)))
     return layers.review_progress(layers.apply_annotations(_silver_in_review(spark, root), labels))
 
 
 def gold(spark: SparkSession, root: str) -> DataFrame:
+    """The gold table (written once per session): reviewed rows with resolved labels."""
     return materialized(spark, root, "gold", lambda: layers.build_gold(reviewed_silver(spark, root)))
 
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows: reviewed silver rows with final label and event time."""
     return gold(spark, root).select("transaction_id", "customer_id", "transaction_amount",
                                     "transaction_date", "payment_method", "product_category",
                                     "source_commit", "reviewed_label", "final_label",
@@ -123,6 +133,7 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the bronze, silver, gold and training layers."""
     parts = [("bronze", ingest_bronze(spark, root)), ("silver", silver(spark, root)),
              ("gold", gold(spark, root)), ("training", training(spark, root))]
     out = None
@@ -135,10 +146,12 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
 # -- lineage ----------------------------------------------------------------------------------
 
 def commit_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Storage commits with status, revert time and changed-path counts."""
     return ledger(spark, root)
 
 
 def commit_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each commit contributed to bronze, review tasks and the image manifest."""
     return lineage.commit_impact(ledger(spark, root), load(spark, root, "transactions_raw"),
                                  load(spark, root, "review_tasks"), load(spark, root, "image_manifest"))
 
@@ -164,11 +177,13 @@ def retract_reverted_commits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commits_added(spark: SparkSession, root: str, as_of_date: dt.date = ROLLBACK_DATE) -> DataFrame:
+    """Commits in the current bronze table that an earlier version lacks."""
     raw = load(spark, root, "transactions_raw")
     return lineage.commits_added(raw, lineage.version_before(raw, as_of_date))
 
 
 def propagate_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed and kept per layer when the commits added since a date are retracted."""
     commits = commits_added(spark, root)
     layer_rows = {
         "silver": (silver(spark, root), F.col("source_commit")),
@@ -212,25 +227,30 @@ def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_commit_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Silver commits that are reverted or unknown to the ledger."""
     return lineage.audit_commit_consistency(silver(spark, root), ledger(spark, root))
 
 
 def audit_restore(spark: SparkSession, root: str, before: dt.date = RESTORE_DATE) -> DataFrame:
+    """Reverted commits still present in an older table version, with their row counts."""
     candidate = lineage.version_before(load(spark, root, "transactions_raw"), before)
     return lineage.audit_restore(candidate, ledger(spark, root))
 
 
 def data_version(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF.date()) -> DataFrame:
+    """Version tag of the training data derived from its distinct storage commits."""
     return lineage.data_version(silver(spark, root), as_of)
 
 
 # -- quality ----------------------------------------------------------------------------------
 
 def run_expectations(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze expectation suite over the landed transactions, one row per check."""
     return quality.run_expectations(load(spark, root, "transactions_raw"), quality.bronze_suite())
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze, silver and gold suites summarised, with an overall pass flag."""
     return quality.quality_gate({
         "bronze": quality.run_expectations(load(spark, root, "transactions_raw"), quality.bronze_suite()),
         "silver": quality.run_expectations(silver(spark, root), quality.silver_suite()),
@@ -239,6 +259,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Null share, duplicate rows and negative amounts of the silver table."""
     return quality.quality_monitor(silver(spark, root))
 
 

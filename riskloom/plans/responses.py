@@ -15,10 +15,12 @@ QUERIES = (
 
 
 def score_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Word count, conciseness, verdict and keyword correctness of logged answers."""
     return responses.score_responses(load(spark, root, "llm_responses"))
 
 
 def compare_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, latency and tokens per model and prompt version."""
     return responses.compare_prompts(load(spark, root, "llm_responses"))
 
 

@@ -75,3 +75,12 @@ def test_project_primitives_drops_rows_without_time_or_entity(spark):
                                   "amount_cents": F.col("amt") * 100})
     rows = out.collect()
     assert [r["transaction_id"] for r in rows] == ["t1"] and rows[0]["amount_cents"] == 500.0
+
+
+def test_review_task_payloads(spark):
+    import json
+    raw = spark.createDataFrame([_row("T1", "C1", 5.0, "f", quantity=None, payment_method=None, is_fraudulent=1)],
+                                SCHEMA)
+    payload = json.loads(layers.review_task_payloads(raw).first()["task_json"])
+    assert payload["quantity"] == 0 and payload["payment_method"] == "" and payload["label"] == "fraud"
+    assert payload["source_commit"] == "c1" and payload["transaction_date"] == "2025-09-01 12:00:00"

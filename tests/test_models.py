@@ -84,3 +84,17 @@ def test_detector_marks_images_and_returns_unit_boxes(spark):
     b = boxes[0]
     assert (b["bbox_x"], b["bbox_y"], b["bbox_width"], b["bbox_height"]) == (0.2, 0.2, 0.3, 0.3)
     assert {r["image_id"]: r["processed"] for r in marked.collect()} == {"img": True, "done": True}
+
+
+def test_explain_importance_signs_and_bands(spark):
+    rows = spark.createDataFrame([("t1", 0.9, 1, 0.0, 250.0), ("t2", 0.1, 0, 12.0, 20.0)],
+                                 "transaction_id string, fraud_probability double, is_night long, "
+                                 "transactions_before double, amount double")
+    imp = spark.createDataFrame([("amount", 0.5), ("is_night", 0.3), ("transactions_before", 0.2)],
+                                "feature string, importance double")
+    got = {r["transaction_id"]: r for r in models.explain_importance(rows, imp, k=2).collect()}
+    assert got["t1"]["risk_band"] == "high" and got["t2"]["risk_band"] == "low"
+    assert [(f["feature"], f["direction"]) for f in got["t1"]["top_factors"]] == [
+        ("amount", "increases_risk"), ("is_night", "increases_risk")]
+    assert [(f["feature"], f["direction"]) for f in got["t2"]["top_factors"]] == [
+        ("amount", "decreases_risk"), ("transactions_before", "decreases_risk")]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import bpe, language, sharding
+from riskloom.llm import bpe, language, neardup, sharding, vectors
 from riskloom.sources.tables import load
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -29,3 +29,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes, equal texts together."""
     return sharding.shard_documents(load(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all documents, on sets of four-word shingles."""
+    return neardup.near_duplicates(load(spark, root, "documents"), words=4)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all embeddings at a cosine of 0.95."""
+    return vectors.near_vectors(load(spark, root, "embeddings"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import bpe, language, neardup, sharding, vectors
+from riskloom.llm import bpe, language, neardup, sharding, substrings, vectors
 from riskloom.sources.tables import load
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -39,3 +39,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of all embeddings at a cosine of 0.95."""
     return vectors.near_vectors(load(spark, root, "embeddings"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the bytes of 100-byte strings that also start earlier."""
+    return substrings.removal_digests(load(spark, root, "documents"))

@@ -11,8 +11,9 @@ U = np.uint64
 _BASE, _INVERSE = U(0x9E3779B97F4A7C15), U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-_BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)   # a random value for each byte
-_BYTE[65:91] = _BYTE[97:123]
+BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)   # a random value for each byte
+CASELESS = BYTES.copy()
+CASELESS[65:91] = BYTES[97:123]
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -37,12 +38,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; equal ranges have equal hashes wherever they lie."""
-    up, down = powers(len(data) + 1)
+def prefix_sums(data: np.ndarray, values: np.ndarray = BYTES) -> np.ndarray:
+    """Running polynomial hash of ``data``, from which the hash of any range follows."""
     sums = np.zeros(len(data) + 1, U)
-    np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    np.cumsum(values[data] * powers(len(data) + 1)[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range; equal ranges have equal hashes wherever they lie."""
+    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +70,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     without words has none.
     """
     starts, ends, first = word_spans(data, offsets)
-    hashes = span_hashes(data, starts, ends) if len(starts) else np.zeros(0, U)
+    hashes = span_hashes(prefix_sums(data, CASELESS), starts, ends) if len(starts) else np.zeros(0, U)
     factors = np.array([pow(0xD6E8FEB86659FD93, i + 1, 1 << 64) for i in range(words)], U)
     whole = max(0, len(hashes) - words + 1)
     grams = np.zeros(whole, U)

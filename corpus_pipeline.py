@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import bpe, language
+from riskloom.llm.decontaminate import find_leaks
 from riskloom.llm.jobs import ranks_path
+from riskloom.llm.neardup import near_duplicates
+from riskloom.llm.substrings import remove_repeats
+from riskloom.llm.texts import stored
+from riskloom.sources.tables import load
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -20,6 +25,27 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return labelled.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the least doc_id of each group of near copies."""
+    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
+    return docs.filter("doc_id is null").unionByName(docs.join(kept, "doc_id", "left_semi").select(*docs.columns))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cut passages that also stand in an earlier document; drop documents with nothing else in them."""
+    cut = remove_repeats(docs, whole_characters=True).withColumn("text", F.decode("kept", "UTF-8"))
+    if "n_chars" in docs.columns:
+        kind = dict(docs.dtypes)["n_chars"]
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return cut.filter("n_removed = 0 or trim(text) != ''").select(*docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    leaks = find_leaks(docs, load(spark, root, "benchmark")).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every remaining document, decoded again to prove the round trip."""
     return bpe.round_trip_digests(docs, ranks_path())
@@ -27,5 +53,16 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 STAGES: list[tuple[str, Stage]] = [
     ("language identification", identify_language),
+    ("near-duplicate removal", drop_near_duplicates),
+    ("repeated-substring removal", cut_repeats),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("tokenization", tokenize),
 ]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a table folder, each stage's result written and read again."""
+    docs = load(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), "pipeline")
+    return docs

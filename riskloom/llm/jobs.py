@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import bpe, language, neardup, sharding, substrings, vectors
+from riskloom.llm import bpe, decontaminate, language, neardup, pages, passages, sharding, substrings, vectors
 from riskloom.sources.tables import load
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -44,3 +44,18 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the bytes of 100-byte strings that also start earlier."""
     return substrings.removal_digests(load(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(load(spark, root, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, paraphrases included."""
+    return decontaminate.find_leaks(load(spark, root, "documents"), load(spark, root, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Fuzzy passages that documents share."""
+    return passages.shared_passages(load(spark, root, "documents"))

@@ -23,6 +23,7 @@ from riskloom.llm.texts import utf8_slices
 BUCKETS = 1 << 14      # hashed vocabulary of the latent space
 RANK = 64
 COMMON = 16            # leading directions left out: they tell languages and frequent words, not contents
+FREQUENT = 0.1         # words in more of the passages than this carry no weight
 PASSAGE = 64           # words of a passage that the space is fitted on
 STEP = 4               # windows begin and end at every fourth word
 CLOSE = 0.45           # cosine from which a window is a candidate
@@ -89,17 +90,22 @@ def fit_space(docs: DataFrame) -> np.ndarray:
         if not len(words):
             return
         row, column, n = _passages(words)
+        telling = rarity[column] > 0
+        row, column, n = row[telling], column[telling], n[telling]
+        if not len(row):
+            return
         value = (1 + np.log(n)) * rarity[column]
         first = np.flatnonzero(np.diff(row, prepend=-1))
+        row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(row))))   # without empty passages
         norm = np.sqrt(np.add.reduceat(value ** 2, first)) + 1e-12
         value = (value / norm[row]).astype(np.float32)
-        seen = np.add.reduceat(value[:, None] * random[column], first, axis=0)
-        order = np.argsort(column, kind="stable")
-        begins = np.flatnonzero(np.diff(column[order], prepend=-1))
-        total[column[order][begins]] += np.add.reduceat(value[order, None] * seen[row[order]], begins, axis=0)
+        for a, b in zip(first, np.append(first[1:], len(row)), strict=True):   # columns of a passage are distinct
+            own, passage = column[a:b], value[a:b]
+            total[own] += passage[:, None] * (passage @ random[own])
 
     counted = _summed(docs, count, 2)
     rarity = np.log((1 + counted[0, 1]) / (1 + counted[:, 0])).clip(0) ** 2
+    rarity[counted[:, 0] > FREQUENT * counted[0, 1]] = 0
     random = np.random.default_rng(3).normal(size=(BUCKETS, COMMON + RANK)).astype(np.float32)
     directions = np.linalg.svd(_summed(docs, project, COMMON + RANK), full_matrices=False)[0][:, COMMON:]
     return (rarity[:, None] * directions).astype(np.float32)
@@ -147,7 +153,7 @@ class Searcher:
         sizes, self.groups = np.array([len(i.words) for i in items]), []
         length, above = STEP, 0.0
         while above < sizes.max(initial=0):   # items share a window length that is close to their own
-            longer = max(length + STEP, round(length * 1.3 / STEP) * STEP)
+            longer = max(length + STEP, round(length * 1.5 / STEP) * STEP)
             below, above = above, (length + longer) / 2
             inside = np.flatnonzero((sizes > below) & (sizes <= above))
             if len(inside):
@@ -160,17 +166,22 @@ class Searcher:
         words, first = tokens(data, offsets)
         if not len(words):
             return {}
-        steps = np.add.reduceat(self.space[_buckets(words)], np.arange(0, len(words), STEP), axis=0)
-        sums = np.concatenate([np.zeros((1, steps.shape[1])), np.cumsum(steps, axis=0, dtype=np.float64)])
+        buckets = _buckets(words)
+        steps = self.space[buckets[::STEP]]
+        for i in range(1, STEP):
+            more = buckets[i::STEP]
+            steps[:len(more)] += self.space[more]
+        sums = np.zeros((len(steps) + 1, steps.shape[1]), np.float32)
+        np.cumsum(steps, axis=0, out=sums[1:])
         found: dict[tuple[int, int], float] = {}
         for length, inside, vectors in self.groups:
-            span, stride = length // STEP, max(1, length // (8 * STEP))
+            span, stride = length // STEP, max(1, length // (4 * STEP))
             begins = np.arange(-(span // 2), len(steps) - span // 2, stride)
             ends = np.minimum(begins + span, len(steps))
             begins = begins.clip(0)
-            window = (sums[ends] - sums[begins]).astype(np.float32)
-            window /= np.linalg.norm(window, axis=1, keepdims=True) + np.float32(1e-9)
-            for w, i in zip(*np.nonzero(window @ vectors.T >= CLOSE), strict=True):
+            window = sums[ends] - sums[begins]
+            least = np.float32(CLOSE) * np.sqrt(np.einsum("ij,ij->i", window, window)) + np.float32(1e-9)
+            for w, i in zip(*np.nonzero(window @ vectors.T >= least[:, None]), strict=True):
                 middle = min((begins[w] + ends[w]) * STEP // 2, len(words) - 1)
                 text = int(np.searchsorted(first, middle, side="right")) - 1
                 item = int(inside[i])

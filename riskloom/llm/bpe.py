@@ -178,9 +178,10 @@ def stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             copies += row["start"] == 0
             if row["start"] == last:
                 continue
-            skip = row["before"][row["places"].index(takeover)]
-            parts.append(row["ids"][4 * skip:])
-            takeover, last = row["takeover"], row["start"]
+            last = row["start"]
+            if row["takeover"] > takeover:   # else one long pre-token runs past the whole chunk
+                parts.append(row["ids"][4 * row["before"][row["places"].index(takeover)]:])
+                takeover = row["takeover"]
     if current is not None:
         yield joined()
 

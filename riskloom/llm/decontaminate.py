@@ -30,7 +30,7 @@ CLOSE = 0.45           # cosine from which a window is a candidate
 SHARED = 0.7           # share of an item's words that a leak holds in order
 HALF, ANSWER = 0.5, 0.8
 MAX_ITEMS = 100_000    # benchmarks are small; a larger one must be split by the caller
-SLICE = 1 << 19
+SLICE = 1 << 17
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -80,7 +80,7 @@ def _fragment_rows(docs: DataFrame, length: int, gram: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, starts = (batch.column(c).to_numpy() for c in ("doc_id", "base"))
-            for top, end, data, offsets in utf8_slices(batch, "text"):
+            for top, end, data, offsets in utf8_slices(batch, "text", 1 << 20):
                 text, at, count, anchor, whole = fragments(data, offsets, length, gram)
                 doc, at = ids[top:end][text], at + starts[top:end][text]
                 order = np.lexsort((at, doc, whole))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskloom.session import scratch_path
 
 # Bytes of text handled at once inside a task; bounds the size of NumPy temporaries.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -187,7 +187,7 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
     w = w.withColumns({
         "total_spend_7d": F.col("_sum7").cast("double"),
         "total_spend_30d": F.col("_sum30").cast("double"),
-        "avg_amount_30d": (F.col("_sum30") / F.col("tx_count_30d")).cast("double"),
+        "avg_amount_30d": F.try_divide(F.col("_sum30").cast("double"), F.col("tx_count_30d")),
         "tx_count_7d": F.col("tx_count_7d").cast("bigint"),
         "tx_count_30d": F.col("tx_count_30d").cast("bigint"),
     }).drop("_sum7", "_sum30", "_dec", "_in_payment_method", "_out_payment_method",
@@ -202,7 +202,7 @@ def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: st
     out = j.withColumns({
         "transactions_before": n_before,
         "total_spend_before": s_before.cast("double"),
-        "avg_amount_before": F.when(n_before > 0, s_before / n_before).otherwise(F.lit(0.0)),
+        "avg_amount_before": F.when(n_before > 0, s_before.cast("double") / n_before).otherwise(F.lit(0.0)),
         "customer_tenure_days": F.floor((F.col("_us") - F.col("_first_us")) / F.lit(MICROS_PER_DAY)).cast("bigint"),
         "days_since_last_tx": gap.cast("double"),
     })

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from riskloom.operators import stats
 from riskloom.sources import messages as msg
@@ -330,15 +331,20 @@ def split_by_image(boxes: DataFrame, share: float = 0.8, seed: int = 42) -> Data
     return h.select("image_id", F.when(train, "train").otherwise("val").alias("split"), "boxes")
 
 
+@pandas_udf(T.StringType())
+def six_decimals(values: pd.Series) -> pd.Series:
+    """Six decimals rounded from the exact binary value; the JVM rounds the shortest decimal text."""
+    return values.map(lambda x: None if pd.isna(x) else f"{x:.6f}")
+
+
 def export_box_labels(boxes: DataFrame) -> DataFrame:
     """Per image: 'class cx cy w h' lines (6 decimals), sorted, newline-joined."""
-    per = boxes.groupBy("image_id").agg(F.array_sort(F.collect_list(
-        F.struct("class_id", "cx", "cy", "width", "height"))).alias("b"))
-
-    def line(e: Column) -> Column:
-        return F.format_string("%d %.6f %.6f %.6f %.6f", e["class_id"], e["cx"], e["cy"], e["width"], e["height"])
+    sides = ["cx", "cy", "width", "height"]
+    line = F.concat_ws(" ", F.col("class_id").cast("string"), *[six_decimals(c) for c in sides])
+    per = boxes.select("image_id", "class_id", *sides, line.alias("line")).groupBy("image_id").agg(
+        F.array_sort(F.collect_list(F.struct("class_id", *sides, "line"))).alias("b"))
 
-    return per.select("image_id", F.array_join(F.transform("b", line), "\n").alias("label_text"))
+    return per.select("image_id", F.array_join(F.col("b.line"), "\n").alias("label_text"))
 
 
 def write_label_files(labels: DataFrame, splits: DataFrame, path: str) -> None:

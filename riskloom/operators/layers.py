@@ -33,13 +33,16 @@ def dedupe_first_arrival(df: DataFrame, key: str = "transaction_id",
                          order: tuple[str, ...] = ("source_file", "transaction_amount")) -> DataFrame:
     """Keep one row per key: the smallest ``order`` tuple (first landed file, then smallest amount).
 
+    Rows that tie there are told apart by their remaining columns, so reruns keep the same row.
+
     A grouped ``min_by`` rather than a ranking window: the partial aggregate collapses repeats of a
     key before the shuffle, so a key repeated millions of times never lands whole in one task.
     """
     cols = [c for c in df.columns]
     packed = F.struct(*[F.col(c) for c in cols])
+    ranked = [*order, *(c for c, kind in df.dtypes if c not in order and "map<" not in kind)]
     return (df.groupBy(key)
-            .agg(F.min_by(packed, F.struct(*[F.col(c) for c in order])).alias("_row"))
+            .agg(F.min_by(packed, F.struct(*[F.col(c) for c in ranked])).alias("_row"))
             .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 
@@ -109,9 +112,9 @@ def export_review_batch(silver: DataFrame, tasks: DataFrame, n: int = 15000) ->
 
 
 def mark_in_review(silver: DataFrame, batch_ids: DataFrame) -> DataFrame:
-    """Silver with every batch id moved to ``in_review`` (the batch is small: at most ``n`` ids)."""
+    """Silver with every batch id moved to ``in_review`` ."""
     marked = batch_ids.select("transaction_id").withColumn("_in_batch", F.lit(True))
-    return (silver.join(F.broadcast(marked), "transaction_id", "left")
+    return (silver.join(marked, "transaction_id", "left")
             .withColumn("review_status", F.when(F.col("_in_batch"), F.lit("in_review"))
                         .otherwise(F.col("review_status")))
             .drop("_in_batch").select(*silver.columns))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from riskloom.operators import stats
 
@@ -139,6 +140,11 @@ def latest_metrics(runs: DataFrame) -> DataFrame:
             .select("model_name", "stage", "r.*"))
 
 
+def holds(condition: Column) -> Column:
+    """The condition with NULL as false, so that rows without a value stay in the denominator."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def serving_metrics(log: DataFrame, interval: str = "5 minutes", seconds: int = 300) -> DataFrame:
     """Per interval and stage: throughput, error share, latency percentiles, scores."""
     w = log.withColumn("window_start", F.window("request_timestamp", interval).start)
@@ -148,7 +154,7 @@ def serving_metrics(log: DataFrame, interval: str = "5 minutes", seconds: int =
         F.count(F.lit(1)).alias("requests"),
         F.avg((~ok).cast("double")).alias("error_share"),
         F.avg("fraud_probability").alias("mean_score"),
-        F.avg(F.when(ok, (F.col("fraud_prediction") == 1).cast("double"))).alias("fraud_rate"))
+        F.avg(F.when(ok, holds(F.col("fraud_prediction") == 1).cast("double"))).alias("fraud_rate"))
     q = stats.exact_percentiles(w, keys, "total_latency_ms", [0.5, 0.99],
                                 ["p50_latency_ms", "p99_latency_ms"], resolution=64)
     return g.join(q, keys, "left").select(
@@ -157,65 +163,56 @@ def serving_metrics(log: DataFrame, interval: str = "5 minutes", seconds: int =
         "error_share", "p50_latency_ms", "p99_latency_ms", "mean_score", "fraud_rate")
 
 
-def serving_alerts(metrics: DataFrame, log: DataFrame, variants: DataFrame | None = None) -> DataFrame:
-    """Sustained breaches on the 5-minute grid; an alert fires when its condition held for its hold.
+def serving_alerts(metrics: DataFrame, log: DataFrame, variants: DataFrame | None = None,
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """Sustained breaches on a five-minute grid that runs to ``as_of`` (else to the last request).
 
-    Conditions (hold): error share > 1% (5 min), p99 latency > 200 ms (10), under 0.1 requests/s
-    (15), 1 h fraud rate more than 30% away from the 24 h rate (30), treatment error share above
-    1.5 × control (15), no request for over 1 h (30).
+    Intervals without requests are part of the grid, so an outage raises alerts while it lasts. An
+    alert fires when its condition held in every interval of its hold: error share > 1% (5 min), p99
+    latency > 200 ms (10), under 0.1 requests/s (15), 1 h fraud rate more than 30% away from the 24 h
+    rate (30), Production error share of the treatment above 1.5 x control (15), no request for over
+    1 h (30).
     """
     step = 300
-    us = F.unix_micros("window_start")
-    w = metrics.withColumn("_us", us)
-
-    def trailing(seconds: int):
-        return Window.partitionBy("model_stage").orderBy("_us").rangeBetween(-(seconds - step) * 1_000_000, 0)
-
-    hour_rate = F.sum(F.col("fraud_rate") * F.col("requests")).over(trailing(3600)) / \
-        F.sum("requests").over(trailing(3600))
-    day_rate = F.sum(F.col("fraud_rate") * F.col("requests")).over(trailing(86400)) / \
-        F.sum("requests").over(trailing(86400))
-    w = w.withColumns({
-        "c_error": F.col("error_share") > 0.01,
-        "c_latency": F.col("p99_latency_ms") > 200,
-        "c_throughput": F.col("requests_per_s") < 0.1,
-        "c_shift": F.abs(hour_rate - day_rate) > 0.3 * day_rate,
-        "c_stale": F.lit(False),
-    })
-
-    def held(cond: str, minutes: int):
-        frame = trailing(minutes * 60)
-        n_expected = minutes * 60 // step
-        return (F.count_if(F.col(cond)).over(frame) >= n_expected)
-
-    w = w.select("window_start", "model_stage",
-                 held("c_error", 5).alias("high_error_rate"),
-                 held("c_latency", 10).alias("high_latency"),
-                 held("c_throughput", 15).alias("low_throughput"),
-                 held("c_shift", 30).alias("fraud_rate_shift"))
-    # Staleness: gap to the previous interval with traffic, per stage, held 30 minutes.
-    gaps = metrics.select("model_stage", "window_start", F.lag("window_start").over(
-        Window.partitionBy("model_stage").orderBy("window_start")).alias("prev"))
-    stale = gaps.select("model_stage", "window_start",
-                        (F.unix_seconds("window_start") - F.unix_seconds("prev") > 3600 + 1800).alias("stale_data"))
-    w = w.join(stale, ["model_stage", "window_start"], "left")
-    long = w.select("window_start", "model_stage", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("alert"), F.coalesce(F.col(n), F.lit(False)).alias("firing"))
-        for n in ("high_error_rate", "high_latency", "low_throughput", "fraud_rate_shift", "stale_data")
-    ])).alias("a")).select("window_start", "model_stage", "a.alert", "a.firing")
-    out = long.filter("firing").select("alert", "model_stage", "window_start")
-    if variants is not None:
-        tv = (log.join(variants, "customer_id").withColumn("window_start", F.window("request_timestamp", "5 minutes").start)
-              .groupBy("window_start").agg(
-                  F.avg(F.when(F.col("variant") == "treatment", (F.col("status") != "ok").cast("double"))).alias("t"),
-                  F.avg(F.when(F.col("variant") == "control", (F.col("status") != "ok").cast("double"))).alias("c")))
-        tv = tv.withColumn("_us", F.unix_micros("window_start")).withColumn(
-            "cond", F.coalesce(F.col("t") > 1.5 * F.col("c"), F.lit(False)))
-        frame = Window.orderBy("_us").rangeBetween(-(15 * 60 - step) * 1_000_000, 0)
-        tv = tv.withColumn("held", F.count_if("cond").over(frame) >= 3).filter("held")
-        out = out.unionByName(tv.select(F.lit("treatment_errors").alias("alert"),
-                                        F.lit("Production").alias("model_stage"), "window_start"))
-    return out
+    end = F.lit(as_of).cast("timestamp") if as_of else metrics.agg(F.max("window_start")).scalar()
+    last = F.timestamp_seconds(F.floor(F.unix_seconds(end) / step) * step)
+    grid = metrics.groupBy("model_stage").agg(F.min("window_start").alias("start")).select(
+        "model_stage", F.explode(F.sequence("start", F.greatest("start", last),
+                                            F.expr(f"interval {step} seconds"))).alias("window_start"))
+    dense = grid.join(metrics, ["model_stage", "window_start"], "left").fillna(0, ["requests", "requests_per_s"])
+
+    def trailing(minutes: int, keys: Sequence[str] = ("model_stage",)) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy("window_start").rowsBetween(-(minutes * 60 // step) + 1, 0)
+
+    def rate(minutes: int) -> Column:
+        over = trailing(minutes)
+        return F.try_divide(F.sum(F.col("fraud_rate") * F.col("requests")).over(over), F.sum("requests").over(over))
+
+    conditions = {
+        "high_error_rate": (F.col("error_share") > 0.01, 5),
+        "high_latency": (F.col("p99_latency_ms") > 200, 10),
+        "low_throughput": (F.col("requests_per_s") < 0.1, 15),
+        "fraud_rate_shift": (F.abs(rate(60) - rate(1440)) > 0.3 * rate(1440), 30),
+        "stale_data": ((F.sum("requests").over(trailing(60)) == 0) & (F.count("requests").over(trailing(60)) == 3600 // step), 30),
+    }
+    judged = dense.select("model_stage", "window_start", *[holds(c).alias(name) for name, (c, _) in conditions.items()])
+    held = judged.select("model_stage", "window_start", *[
+        (F.count_if(name).over(trailing(minutes)) >= minutes * 60 // step).alias(name)
+        for name, (_, minutes) in conditions.items()])
+    out = held.select("model_stage", "window_start", F.explode(F.filter(F.array(*[
+        F.when(F.col(name), F.lit(name)) for name in conditions]), lambda x: x.isNotNull())).alias("alert")).select(
+        "alert", "model_stage", "window_start")
+    if variants is None:
+        return out
+    failed = holds(F.col("status") != "ok").cast("double")
+    arms = (log.filter(F.col("model_stage") == "Production").join(variants, "customer_id")
+            .groupBy(F.window("request_timestamp", f"{step} seconds").start.alias("window_start")).agg(
+                F.avg(F.when(F.col("variant") == "treatment", failed)).alias("treatment"),
+                F.avg(F.when(F.col("variant") == "control", failed)).alias("control")))
+    compared = grid.filter(F.col("model_stage") == "Production").join(arms, "window_start", "left").withColumn(
+        "worse", holds(F.col("treatment") > 1.5 * F.col("control")))
+    errors = compared.withColumn("held", F.count_if("worse").over(trailing(15)) >= 15 * 60 // step).filter("held")
+    return out.unionByName(errors.select(F.lit("treatment_errors").alias("alert"), "model_stage", "window_start"))
 
 
 # -- experiments and shadow mode ------------------------------------------------------------------
@@ -269,7 +266,7 @@ def experiment_rows(log: DataFrame, variants: DataFrame) -> DataFrame:
 def experiment_stats(rows: DataFrame, digits: int | None = 4) -> DataFrame:
     per = rows.groupBy("variant").agg(
         F.count(F.lit(1)).alias("requests"), F.avg("fraud_probability").alias("mean_score"),
-        F.avg((F.col("fraud_probability") >= 0.5).cast("double")).alias("fraud_rate"))
+        F.avg(holds(F.col("fraud_probability") >= 0.5).cast("double")).alias("fraud_rate"))
     total = rows.agg(F.count(F.lit(1))).scalar()
     out = per.withColumn("traffic_share", F.col("requests") / total)
     if digits is not None:
@@ -309,8 +306,8 @@ def shadow_pairs(log: DataFrame) -> DataFrame:
     j = p.join(s, "request_id")
     agree = (F.col("production_score") >= 0.5) == (F.col("shadow_score") >= 0.5)
     gap = F.abs(F.col("production_score") - F.col("shadow_score"))
-    return j.withColumns({"agree": agree, "score_gap": gap}).withColumn(
-        "alert", ~F.col("agree") & (F.col("score_gap") > 0.2))
+    return j.withColumns({"agree": holds(agree), "score_gap": gap}).withColumn(
+        "alert", holds(~F.col("agree") & (F.col("score_gap") > 0.2)))
 
 
 SHADOW_COLUMNS = ("request_id", "production_score", "shadow_score", "agree", "score_gap", "alert",

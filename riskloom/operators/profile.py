@@ -137,30 +137,31 @@ def fraud_rate_by_segment(training: DataFrame) -> DataFrame:
                       F.when(total > 0, F.col("frauds") / total).cast("double").alias("fraud_share"))
 
 
-def amount_quantiles_approx(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50/p90/p99 amount per category and UTC day (relative rank error 1/accuracy)."""
-    g = silver.groupBy("product_category", F.to_date("transaction_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx("transaction_amount", [0.5, 0.9, 0.99], accuracy).alias("_q"))
-    return g.select("product_category", "day", "rows", F.col("_q")[0].alias("p50"),
-                    F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
-
+def amount_quantiles_approx(silver: DataFrame) -> DataFrame:
+    """p50, p90 and p99 amount per category and UTC day, at their exact ranks.
 
-def distinct_customers_approx(raw: DataFrame, sketch: bool = False, rsd: float = 0.01) -> DataFrame:
+    Rows are first counted per distinct amount, which combines before the shuffle and makes the
+    result independent of how the input is partitioned.
+    """
+    group = ["product_category", "day"]
+    counts = silver.groupBy("product_category", F.to_date("transaction_date").alias("day"), "transaction_amount").agg(
+        F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("transaction_amount").isNotNull(), F.col("n")).otherwise(0)
+    ranked = counts.withColumns({
+        "upto": F.sum(known).over(Window.partitionBy(*group).orderBy(F.col("transaction_amount").asc_nulls_first())),
+        "all": F.sum(known).over(Window.partitionBy(*group))})
+    return ranked.groupBy(*group).agg(F.sum("n").alias("rows"), *[
+        F.min(F.when(F.col("upto") * 100 >= F.col("all") * share, F.col("transaction_amount"))).alias(f"p{share}")
+        for share in (50, 90, 99)])
+
+
+def distinct_customers_approx(raw: DataFrame) -> DataFrame:
     """Distinct customers and IPs per UTC day.
 
-    By default the counts are exact, by two-level aggregation (distinct (day, value) pairs, then a
-    count per day): fully partial-aggregated and shuffle-bounded by the number of pairs, and it
-    meets the small-count exactness that HyperLogLog cannot promise. ``sketch=True`` switches to
-    HyperLogLog++ with relative error ``rsd`` for very large daily cardinalities.
+    Counts are exact, by two-level aggregation: distinct (day, value) pairs, then a count per day.
     """
     rows = raw.filter(F.col("transaction_date").isNotNull()).withColumn(
         "day", F.to_date("transaction_date"))
-    if sketch:
-        return rows.groupBy("day").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("customer_id", rsd).alias("customers"),
-            F.approx_count_distinct("ip_address", rsd).alias("ips"))
     per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
     cust = (rows.filter(F.col("customer_id").isNotNull()).select("day", "customer_id").distinct()
             .groupBy("day").agg(F.count(F.lit(1)).alias("customers")))

@@ -10,8 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import contracts, explain, lineage, models, monitoring, rules
-from riskloom.operators.history import FEATURE_COLUMNS
+from riskloom.operators import contracts, explain, lineage, models, retrieval, rules
+from riskloom.operators.history import FEATURE_COLUMNS, FLAG_COLUMNS
 from riskloom.plans import events
 from riskloom.plans.catalog import materialized
 from riskloom.plans.features import silver, training
@@ -119,41 +119,44 @@ def explain_shap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explain_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Cheap per-row explanation from signed global importances."""
-    rows = _rows(spark, root, "test")
+    """Cheap explanation of every transaction from signed global importances."""
+    rows = training(spark, root)
     s = scored(spark, root, rows).select("transaction_id", "fraud_probability")
     return models.explain_importance(rows.join(s, "transaction_id"), feature_importance(spark, root))
 
 
 def score_models(spark: SparkSession, root: str) -> DataFrame:
-    """Every transaction scored by each registered stage's model, one row per transaction and model.
+    """Every transaction scored by every registered model version that has a saved model."""
+    runs = load(spark, root, "model_runs").filter("model_name = 'fraud_detector' AND status = 'FINISHED'").select(
+        "run_id", "model_name", "model_version", F.col("stage").alias("model_stage"))
+    registry = load(spark, root, "saved_models").join(runs, "run_id")
+    rows = models.encode_for_model(training(spark, root), train_contract(spark, root))
+    return models.score_registry(rows, registry)
 
-    The Production stage is the random forest and Staging a logistic-regression challenger, both
-    trained here on the training split; versions come from the latest finished runs.
-    """
-    runs = monitoring.latest_metrics(load(spark, root, "model_runs")).filter(
-        F.col("model_name") == "fraud_detector").select("stage", "model_version")
-    rows = training(spark, root)
-    parts = []
-    for stage, kind in (("Production", "forest"), ("Staging", "logistic")):
-        s = scored(spark, root, rows, kind).select("transaction_id", "fraud_probability")
-        parts.append(s.select("transaction_id", F.lit("fraud_detector").alias("model_name"),
-                              F.lit(stage).alias("model_stage"), "fraud_probability"))
-    out = parts[0].unionByName(parts[1])
-    return out.join(F.broadcast(runs), out.model_stage == runs.stage, "left").select(
-        "transaction_id", "model_name", F.coalesce("model_version", F.lit("local")).alias("model_version"),
-        "model_stage", "fraud_probability")
+
+# Features that a request itself carries; the others describe the customer's past.
+REQUEST_FEATURES = tuple(c for c in FLAG_COLUMNS if c in FEATURE_COLUMNS)
 
 
 def inference_features(spark: SparkSession, root: str) -> DataFrame:
-    """Ordered, encoded model input per Production request: the request's stored feature row when
-    the feature table has it, else type defaults (0 for numbers, the unknown code for strings)."""
-    log = load(spark, root, "prediction_log").filter(F.col("model_stage") == "Production") \
-        .select("result_id", "transaction_id")
-    t = training(spark, root)
-    j = log.join(t, "transaction_id", "left")
-    found = t.select("transaction_id", F.lit("store").alias("feature_source"))
-    enc = models.encode_for_model(j, train_contract(spark, root))
-    return enc.join(found, "transaction_id", "left").select(
-        "result_id", "transaction_id", F.coalesce("feature_source", F.lit("defaults")).alias("feature_source"),
-        *FEATURE_COLUMNS)
+    """Ordered, encoded model input of every logged request.
+
+    A feature comes from the request's own transaction if that carries it, else from the newest
+    feature row of the customer before the request, else it is the default of its type.
+    """
+    log = load(spark, root, "prediction_log").select("result_id", "transaction_id", "customer_id", "request_timestamp")
+    table = training(spark, root)
+    own = table.select("transaction_id", *REQUEST_FEATURES)
+    return assemble_features(log, own, table, train_contract(spark, root))
+
+
+def assemble_features(requests: DataFrame, own: DataFrame, stored: DataFrame, contract: DataFrame) -> DataFrame:
+    past = retrieval.point_in_time_join(requests, stored, "customer_id", "request_timestamp", "event_timestamp",
+                                        FEATURE_COLUMNS, tie="transaction_id")
+    asked = own.select("transaction_id", F.struct(*REQUEST_FEATURES).alias("_own"))
+    joined = past.join(asked, "transaction_id", "left")
+    value = {c: F.coalesce(F.col("_own")[c], F.col(c)) if c in REQUEST_FEATURES else F.col(c) for c in FEATURE_COLUMNS}
+    source = F.concat_ws("+", F.when(F.col("_own").isNotNull(), F.lit("request")), F.when(F.col("_ft").isNotNull(), F.lit("store")))
+    chosen = joined.select("result_id", "transaction_id", F.when(source == "", "defaults").otherwise(source).alias("feature_source"),
+                           *[value[c].alias(c) for c in FEATURE_COLUMNS])
+    return models.encode_for_model(chosen, contract).select("result_id", "transaction_id", "feature_source", *FEATURE_COLUMNS)

@@ -108,7 +108,7 @@ def assign_variant(spark: SparkSession, root: str) -> DataFrame:
 
 def route_models(spark: SparkSession, root: str) -> DataFrame:
     """Model stage per request by a stable hash bucket and traffic shares."""
-    requests = _log(spark, root).select("request_id", "customer_id").distinct()
+    requests = _log(spark, root).groupBy("request_id").agg(F.max("customer_id").alias("customer_id"))
     return monitoring.route_models(requests, variants(spark, root))
 
 
@@ -350,7 +350,7 @@ variants AS (SELECT customer_id, bucket, CASE WHEN bucket / 10000.0 < 0.5 THEN '
 ASSIGN_VARIANT_SQL = f"WITH {_VARIANT_CTE} SELECT * FROM variants"
 
 ROUTE_MODELS_SQL = f"""WITH {_VARIANT_CTE},
-r AS (SELECT DISTINCT request_id, customer_id FROM prediction_log),
+r AS (SELECT request_id, max(customer_id) AS customer_id FROM prediction_log GROUP BY request_id),
 b AS (SELECT r.*, CAST(CAST(('0x' || substr(md5(coalesce(customer_id, '')), 1, 8)) AS BIGINT) % 100 AS INTEGER) AS bucket FROM r)
 SELECT b.request_id, b.bucket,
   CASE WHEN v.variant = 'treatment' THEN 'Staging' WHEN b.bucket < 90 THEN 'Production' ELSE 'Staging' END AS stage
@@ -382,9 +382,9 @@ FROM c"""
 
 _PAIRS = """pairs AS (
   SELECT p.request_id, p.fraud_probability AS production_score, s.fraud_probability AS shadow_score,
-    (p.fraud_probability >= 0.5) = (s.fraud_probability >= 0.5) AS agree,
+    coalesce((p.fraud_probability >= 0.5) = (s.fraud_probability >= 0.5), false) AS agree,
     abs(p.fraud_probability - s.fraud_probability) AS score_gap,
-    NOT ((p.fraud_probability >= 0.5) = (s.fraud_probability >= 0.5)) AND abs(p.fraud_probability - s.fraud_probability) > 0.2 AS alert,
+    coalesce(NOT ((p.fraud_probability >= 0.5) = (s.fraud_probability >= 0.5)) AND abs(p.fraud_probability - s.fraud_probability) > 0.2, false) AS alert,
     p.request_timestamp, p.total_latency_ms AS pl, s.total_latency_ms AS sl
   FROM prediction_log p JOIN prediction_log s ON p.request_id = s.request_id
   WHERE p.model_stage = 'Production' AND p.status = 'ok' AND s.model_stage = 'Shadow' AND s.status = 'ok'

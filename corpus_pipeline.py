@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,29 @@ from riskloom.llm.decontaminate import find_leaks
 from riskloom.llm.jobs import ranks_path
 from riskloom.llm.neardup import near_duplicates
 from riskloom.llm.substrings import remove_repeats
-from riskloom.llm.texts import stored
+from riskloom.llm.texts import drop_tables, stored, written
 from riskloom.sources.tables import load
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+_finished: list[str] = []   # intermediate tables of the stage that ran last
+
+
+def stage(function: Stage) -> Stage:
+    """Free the disk that the stage before used, whose result has been written by now."""
+    @functools.wraps(function)
+    def staged(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        drop_tables(spark, _finished)
+        begun = set(written)
+        result = function(spark, docs, root)
+        _finished[:] = [path for path in written if path not in begun]
+        return result
+
+    return staged
+
+
+@stage
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any letters; no language can be told for them."""
     model = language.fit(docs)
@@ -25,12 +43,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return labelled.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
+@stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least doc_id of each group of near copies."""
     kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
     return docs.filter("doc_id is null").unionByName(docs.join(kept, "doc_id", "left_semi").select(*docs.columns))
 
 
+@stage
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that also stand in an earlier document; drop documents with nothing else in them."""
     cut = remove_repeats(docs, whole_characters=True).withColumn("text", F.decode("kept", "UTF-8"))
@@ -40,12 +60,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return cut.filter("n_removed = 0 or trim(text) != ''").select(*docs.columns)
 
 
+@stage
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = find_leaks(docs, load(spark, root, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
+@stage
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every remaining document, decoded again to prove the round trip."""
     return bpe.round_trip_digests(docs, ranks_path())
@@ -63,6 +85,6 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a table folder, each stage's result written and read again."""
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "pipeline")
+    for _, run_stage in STAGES:
+        docs = stored(run_stage(spark, docs, sf_dir), "pipeline")
     return docs

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import scratch_path
 
@@ -14,14 +14,27 @@ from riskloom.session import scratch_path
 SLICE_BYTES = 1 << 18
 
 
+# Intermediate tables that this process has written, by path, oldest first.
+written: list[str] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back, cutting lineage."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete intermediate tables of this process that nothing reads any more."""
+    for path in [p for p in paths if p in written]:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        written.remove(path)
+
+
 def utf8_slices(batch: pa.RecordBatch, column: str,
                 limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows holding about ``limit`` bytes of text.

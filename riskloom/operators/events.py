@@ -249,12 +249,20 @@ def cdc_changes(messages: DataFrame) -> DataFrame:
     return t.filter(F.col("transaction_id").isNotNull())
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each id by its position in the log."""
+    return msg.latest_per_key(changes, "transaction_id", order=("kafka_timestamp", "kafka_partition", "last_offset"))
+
+
+def state_after(changes: DataFrame) -> DataFrame:
+    """The table after all ``changes``: upserts, and deletes as removals."""
+    return latest_changes(changes).filter(~F.col("is_delete")).select(
+        "transaction_id", "customer_id", "amount", "event_time", "last_offset")
+
+
 def cdc_current_state(messages: DataFrame) -> DataFrame:
-    """Current copy of the table after applying every change: upserts, and deletes as removals."""
-    last = msg.latest_per_key(cdc_changes(messages), "transaction_id",
-                              order=("kafka_timestamp", "kafka_partition", "last_offset"))
-    return last.filter(~F.col("is_delete")).select("transaction_id", "customer_id", "amount", "event_time",
-                                                   "last_offset")
+    """Current copy of the table after applying every change message."""
+    return state_after(cdc_changes(messages))
 
 
 def unknown_field_counts(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from riskloom.operators.events import latest_online_row
 from riskloom.plans import events
 from riskloom.plans.events import VELOCITY_CTE
 from riskloom.plans.features import TRAINING_CTES, silver, training
-from riskloom.sources import versioned
 from riskloom.sources.tables import load
 from riskloom.streaming.evaluation import running_accuracy
 
@@ -179,12 +178,12 @@ def customer_risk_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def record_history(result: DataFrame, history_path: str, as_of: dt.datetime) -> None:
     """Append a monitoring result (evaluation, rolling metrics, drift report) to its history table."""
-    versioned.append_history(result, history_path, as_of)
+    result.withColumn("recorded_at", F.lit(as_of).cast("timestamp")).write.mode("append").parquet(history_path)
 
 
-def publish_online_features(spark: SparkSession, root: str, online_root: str) -> int | None:
-    """Replace the online feature table with the latest row per customer (a new version)."""
-    return versioned.commit(spark, online_root, retrieval.materialize_online(training(spark, root)))
+def publish_online_features(spark: SparkSession, root: str, path: str) -> None:
+    """Write the latest feature row of every customer to ``path``, which must not exist yet."""
+    retrieval.materialize_online(training(spark, root)).write.mode("errorifexists").parquet(path)
 
 
 def feature_drift(spark: SparkSession, root: str, as_of: dt.datetime = DRIFT_AS_OF) -> DataFrame:

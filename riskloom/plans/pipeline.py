@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import layers, lineage, quality
 from riskloom.plans.catalog import materialized
 from riskloom.plans.features import SILVER_CTE, TRAINING_CTES, silver, training
-from riskloom.sources import ingest, versioned
+from riskloom.sources import ingest
 from riskloom.sources.tables import load
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
@@ -542,17 +542,17 @@ UNION ALL SELECT 'amount_mean', coalesce(avg(transaction_amount) BETWEEN 1 AND 1
 # ---------------------------------------------------------------------------------------------
 # Write-side steps.
 
-def retract_and_rewrite(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                        dry_run: bool = False) -> DataFrame:
-    """Remove every row of reverted commits from all layers and write each layer's new version.
+def retract_and_rewrite(spark: SparkSession, root: str, target: str, previous: str | None = None,
+                        as_of: dt.datetime = DEFAULT_AS_OF, dry_run: bool = False) -> DataFrame:
+    """Write all layers without the rows of reverted commits to ``target``, a folder not used before.
 
-    Layers are read from their latest version under ``out_root`` when one exists, else from the
-    source tables, so a second run finds nothing left to remove. Returns the report (a dry run
-    returns only the report); retracted commits are recorded as ``cleaned`` with their counts.
+    Layers are read from ``previous``, the target of an earlier retraction, or else from the source
+    tables. They are never changed in place: a run that was stopped is repeated with another target.
+    ``target`` is complete once it holds ``ledger_cleaned``, the retracted commits with their counts,
+    which is written last. Returns the report; a dry run, or one with nothing to remove, only that.
     """
     def current(name: str, source: DataFrame) -> DataFrame:
-        v = versioned.latest(spark, f"{out_root}/{name}")
-        return source if v is None else v
+        return spark.read.parquet(f"{previous}/{name}") if previous else source
 
     reverted = lineage.reverted_commits(ledger(spark, root))
     raw = current("bronze", load(spark, root, "transactions_raw"))
@@ -583,12 +583,12 @@ def retract_and_rewrite(spark: SparkSession, root: str, out_root: str, as_of: dt
         "image_manifest": lineage.split_by_commits(manifest, reverted)[0],
     }
     for name, rows in kept.items():
-        versioned.commit(spark, f"{out_root}/{name}", rows)
+        rows.write.mode("errorifexists").parquet(f"{target}/{name}")
     cleaned = report.groupBy("commit_id").agg(
         F.collect_list(F.struct("table_name", "rows_removed")).alias("affected_tables")).select(
         "commit_id", F.lit("cleaned").alias("status"), F.lit(as_of).cast("timestamp").alias("cleaned_at"),
         "affected_tables")
-    cleaned.write.mode("append").parquet(f"{out_root}/ledger_cleaned")
+    cleaned.write.mode("errorifexists").parquet(f"{target}/ledger_cleaned")
     return report
 
 

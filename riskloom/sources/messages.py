@@ -109,11 +109,11 @@ def valid_events(messages: DataFrame) -> DataFrame:
     return t.withColumn("amount", F.coalesce(F.col("amount_raw"), F.lit(0.0)))
 
 
-def latest_per_key(df: DataFrame, key: str,
+def latest_per_key(df: DataFrame, *keys: str,
                    order=("kafka_timestamp", "kafka_partition", "kafka_offset")) -> DataFrame:
     """The last message per key by message position (a grouped max_by: combines before the shuffle)."""
     cols = df.columns
-    return (df.groupBy(key)
+    return (df.groupBy(*keys)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_m"))
             .select(*[F.col("_m")[c].alias(c) for c in cols]))
 

@@ -1,31 +1,34 @@
 """Structured Streaming jobs over change events and image-ingest messages.
 
 Sources: a message log landed as Parquet files (``read_message_files``) or Kafka
-(``read_kafka``) — both yield the columns of ``sources.messages.MESSAGE_SCHEMA``. Every job is
-checkpointed, so a restart resumes from the last committed micro-batch; sinks are either
-append-only files or ``foreachBatch`` writers that are idempotent per batch id.
+(``read_kafka``) — both yield the columns of ``sources.messages.MESSAGE_SCHEMA``.
+
+Every micro-batch appends its rows, marked with the batch id, to plain Parquet tables. A batch that
+runs again after a stop appends the same rows again; the readers here take the newest row of each
+key, so repeats change nothing. A table belongs to one checkpoint, which numbers its batches.
+
+The velocity jobs keep all events in such a table instead of in streaming state. A changed or late
+event, however old, corrects the windows it touches, and no watermark drops any.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskloom.functions import features as fx
 from riskloom.operators import events as ev
 from riskloom.operators import images
+from riskloom.operators.events import DAY_US, HOUR_US, MINUTE_US
 from riskloom.sources import messages as msg
-from riskloom.sources import versioned
 
-DEFAULT_WATERMARK = "24 hours"
+TUMBLING = {
+    "5 minutes": (ev.velocity_5min, 5 * MINUTE_US),
+    "1 hour": (ev.velocity_1h, HOUR_US),
+    "24 hours": (ev.velocity_24h, DAY_US),
+}
 
 
 def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,164 +47,128 @@ def read_kafka(spark: SparkSession, servers: str, topics: str, starting_offsets:
                       F.col("value").cast("string").alias("msg_value"))
 
 
-def stream_events(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Valid transaction events with an event-time watermark; redelivered messages dropped."""
-    e = msg.valid_events(messages).withWatermark("event_time", watermark)
-    return e.dropDuplicatesWithinWatermark(["transaction_id", "kafka_partition", "kafka_offset"])
+# -- tables that micro-batches append to ------------------------------------------------------------
+
+def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    writer = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+
+def newest_rows(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    """The row of each key that the latest micro-batch wrote."""
+    return msg.latest_per_key(spark.read.parquet(path), *keys, order=("batch_id",)).drop("batch_id")
+
+
+# -- velocity ------------------------------------------------------------------------------------
+
+def _slot(width_us: int):
+    return F.floor(fx.micros("event_time") / F.lit(width_us)).cast("long")
+
+
+def record_events(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's valid events; return every (customer_id, event_time) that its
+    transactions have now or had in earlier versions, as those places need new results."""
+    append_batch(msg.transaction_events(batch), path, batch_id)
+    log = batch.sparkSession.read.parquet(path)
+    changed = log.filter(F.col("batch_id") == batch_id).select("transaction_id").distinct()
+    return log.join(changed, "transaction_id", "left_semi").select("customer_id", "event_time").distinct()
+
+
+def events_in(log: DataFrame, slots: DataFrame, width_us: int) -> DataFrame:
+    """Current events that lie in ``slots`` (customer_id, slot), slots being ``width_us`` wide."""
+    log = log.withColumn("slot", _slot(width_us))
+    near = log.join(slots, ["customer_id", "slot"], "left_semi").select("transaction_id").distinct()
+    current = msg.latest_per_key(log.join(near, "transaction_id", "left_semi"), "transaction_id")
+    return current.join(slots, ["customer_id", "slot"], "left_semi")
 
 
 def start_tumbling_velocity(spark: SparkSession, messages: DataFrame, duration: str, table_root: str,
-                            checkpoint: str, watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
-    """Per-customer tumbling aggregates; each micro-batch's updated windows are committed to
-    ``table_root`` (see ``latest_windows``), so a restart neither loses nor repeats an update."""
-    enriched = ev.enrich(stream_events(messages, watermark))
-    spec = {"5 minutes": ev.velocity_5min, "1 hour": ev.velocity_1h, "24 hours": ev.velocity_24h}[duration]
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        versioned.commit(spark, table_root, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-
-    return (spec(enriched).writeStream.outputMode("update").foreachBatch(commit)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
-
-def latest_windows(spark: SparkSession, table_root: str, keys=("customer_id", "window_start")) -> DataFrame | None:
-    """The newest emitted row of every window across committed micro-batches."""
-    rows = committed_rows(spark, table_root)
-    if rows is None:
-        return None
-    cols = [c for c in rows.columns if c != "batch_id"]
-    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("r"))
-            .select("r.*"))
-
-
-def start_feature_publisher(messages: DataFrame, path: str, checkpoint: str,
-                            watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
-    """Publish each enriched event as a JSON feature message keyed by customer (append-only files;
-    the same frame goes to Kafka with ``format('kafka')`` when a broker is configured)."""
-    out = ev.feature_message(ev.enrich(stream_events(messages, watermark)))
+                            checkpoint: str) -> StreamingQuery:
+    """Per-customer tumbling aggregates. Each micro-batch computes the windows it touches anew from
+    the stored events; ``latest_windows`` reads the result."""
+    aggregate, width = TUMBLING[duration]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        places = record_events(batch, f"{table_root}/events", batch_id)
+        slots = places.select("customer_id", _slot(width).alias("slot")).distinct().persist()
+        try:
+            current = events_in(spark.read.parquet(f"{table_root}/events"), slots, width)
+            touched = slots.select("customer_id", F.timestamp_micros(F.col("slot") * width).alias("window_start"))
+            # A window that lost its only event is written without values.
+            windows = touched.join(aggregate(ev.enrich(current)), ["customer_id", "window_start"], "left")
+            append_batch(windows, f"{table_root}/windows", batch_id)
+        finally:
+            slots.unpersist()
+
+    return (messages.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def latest_windows(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current aggregates of every window that has events."""
+    return newest_rows(spark, f"{table_root}/windows", "customer_id", "window_start").filter("tx_count is not null")
+
+
+def start_velocity_features(spark: SparkSession, messages: DataFrame, features_root: str, online_root: str,
+                            checkpoint: str) -> StreamingQuery:
+    """Trailing velocity features per event, and the newest event of each customer for online lookups.
+
+    A new, changed or late event also corrects the events up to 24 hours after it. Read the results
+    with ``latest_features`` and ``online_rows``.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        places = record_events(batch, f"{features_root}/events", batch_id)
+        day = _slot(DAY_US)
+        affected = places.select("customer_id", F.explode(F.array(day, day + 1)).alias("slot")).distinct().persist()
+        try:
+            needed = affected.unionByName(affected.withColumn("slot", F.col("slot") - 1)).distinct()
+            current = events_in(spark.read.parquet(f"{features_root}/events"), needed, DAY_US)
+            features = ev.sliding_velocity(current).withColumn("slot", day).join(
+                affected, ["customer_id", "slot"], "left_semi").drop("slot")
+            append_batch(features, f"{features_root}/features", batch_id)
+            customers = affected.select("customer_id").distinct()
+            known = latest_features(spark, features_root).join(customers, "customer_id", "left_semi")
+            append_batch(ev.latest_online_row(known), online_root, batch_id)
+        finally:
+            affected.unpersist()
+
+    return (messages.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def latest_features(spark: SparkSession, features_root: str) -> DataFrame:
+    """The current velocity features of every event."""
+    return newest_rows(spark, f"{features_root}/features", "transaction_id")
+
+
+def online_rows(spark: SparkSession, online_root: str) -> DataFrame:
+    """The current online row of every customer."""
+    return newest_rows(spark, online_root, "customer_id")
+
+
+def start_feature_publisher(messages: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Publish each change of an event as a JSON feature message keyed by customer (append-only files;
+    the same frame goes to Kafka with ``format('kafka')`` when a broker is configured). A message that
+    the source delivers twice is published twice."""
+    out = ev.feature_message(ev.enrich(msg.valid_events(messages)))
     return (out.writeStream.format("json").option("path", path).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())
 
 
-# -- per-event sliding velocity with keyed state ---------------------------------------------------
-
-VELOCITY_STATE = T.StructType([T.StructField("events", T.StringType())])
-VELOCITY_OUT = T.StructType([
-    T.StructField("transaction_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("event_time", T.TimestampType()), T.StructField("amount", T.DoubleType()),
-    T.StructField("tx_count_5min", T.LongType()), T.StructField("tx_count_1h", T.LongType()),
-    T.StructField("tx_count_24h", T.LongType()), T.StructField("amount_sum_24h", T.DoubleType()),
-    T.StructField("amount_avg_24h", T.DoubleType()), T.StructField("amount_max_24h", T.DoubleType()),
-    T.StructField("multi_country_flag", T.BooleanType()), T.StructField("multi_device_flag", T.BooleanType()),
-])
-_US = {"5min": 300_000_000, "1h": 3_600_000_000, "24h": 86_400_000_000}
-
-
-def _cents(nano_total: int, n: int) -> float:
-    """nano_total / n rounded half away from zero to cents."""
-    sign = -1 if nano_total < 0 else 1
-    return sign * ((2 * abs(nano_total) + n * 10_000_000) // (2 * n * 10_000_000)) / 100.0
-
-
-def _velocity_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the customer's last 24 h of events; emit trailing counts for each new event."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    cols = {"us": "int64", "transaction_id": "str", "amount": "float64", "country": "object", "device": "object"}
-    buf = pd.read_json(io.StringIO(state.get[0]), orient="split", dtype=False) if state.exists else \
-        pd.DataFrame({c: pd.Series(dtype=t) for c, t in cols.items()})
-    new = pd.concat(list(batches), ignore_index=True)
-    new = pd.DataFrame({"us": new["us"].astype("int64"), "transaction_id": new["transaction_id"].astype(str),
-                        "amount": new["amount"].astype("float64"), "country": new["country"],
-                        "device": new["device"]})
-    allv = pd.concat([buf, new], ignore_index=True).drop_duplicates("transaction_id", keep="last")
-    allv = allv.sort_values(["us", "transaction_id"]).reset_index(drop=True)
-    us = allv["us"].to_numpy()
-    # Amounts as integer nano-units: exact sums, then half-up rounding to cents.
-    nano = np.round(allv["amount"].to_numpy() * 1e9).astype(np.int64)
-    csum = np.concatenate([[0], np.cumsum(nano)])
-    hi = np.searchsorted(us, new["us"].to_numpy(), side="right")
-    out = {"transaction_id": new["transaction_id"], "customer_id": key[0],
-           "event_time": pd.to_datetime(new["us"], unit="us"), "amount": new["amount"]}
-    for name, width in _US.items():
-        lo = np.searchsorted(us, new["us"].to_numpy() - width, side="left")
-        out[f"tx_count_{name}"] = (hi - lo).astype("int64")
-        if name == "24h":
-            n = np.maximum(hi - lo, 1)
-            s = csum[hi] - csum[lo]
-            out["amount_sum_24h"] = [_cents(int(v), 1) for v in s]
-            out["amount_avg_24h"] = [_cents(int(v), int(k)) for v, k in zip(s, n)]
-            out["amount_max_24h"] = [_cents(int(nano[a:b].max()), 1) for a, b in zip(lo, hi)]
-        if name == "5min":
-            country = allv["country"].to_numpy()
-            device = allv["device"].to_numpy()
-            out["multi_country_flag"] = [len(set(country[a:b])) > 1 for a, b in zip(lo, hi)]
-            out["multi_device_flag"] = [len({d for d in device[a:b] if d is not None}) > 1 for a, b in zip(lo, hi)]
-    newest = int(us.max())
-    keep = allv[allv["us"] >= newest - _US["24h"]]
-    state.update((keep.to_json(orient="split"),))
-    state.setTimeoutTimestamp(newest // 1000 + 2 * 86_400_000)
-    yield pd.DataFrame(out)
-
-
-def sliding_velocity_stream(messages: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Per-event 5 min / 1 h / 24 h trailing counts, 24 h amounts, score and flags from keyed state."""
-    e = stream_events(messages, watermark).select(
-        "customer_id", "transaction_id", "amount", fx.micros("event_time").alias("us"), "event_time",
-        fx.last_token("shipping_address", ",", "Unknown").alias("country"), F.col("device_used").alias("device"))
-    out = e.groupBy("customer_id").applyInPandasWithState(
-        _velocity_state_fn, VELOCITY_OUT, VELOCITY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    out = out.withColumn("velocity_score", fx.velocity_score("tx_count_5min", "tx_count_1h", "tx_count_24h"))
-    return out.withColumns({
-        "high_velocity_flag": (F.col("tx_count_5min") > 3) | (F.col("tx_count_1h") > 15) | F.col("multi_country_flag"),
-        "amount_anomaly_flag": F.coalesce(F.col("amount") > 3 * F.col("amount_avg_24h"), F.lit(False)),
-    })
-
-
-# -- versioned tables written by foreachBatch ---------------------------------------------------------
-#
-# Each micro-batch commits its output as version = batch id (see ``sources.versioned``): a replayed
-# batch finds its version recorded and does nothing.
-
-def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    return versioned.latest(spark, root)
-
-
-def committed_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    return versioned.all_rows(spark, root)
-
-
-def start_cdc_upsert(spark: SparkSession, messages: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
-    """Merge each micro-batch of change events into a versioned current-state table.
-
-    Version ``n`` = (version before it ∪ batch) reduced to the last message per id; deleted ids
-    are kept as tombstones inside the version so later batches still see their position, and are
-    left out by ``current_state``.
-    """
-    state_schema = "transaction_id string, customer_id string, amount double, event_time timestamp, " \
-                   "last_offset bigint, kafka_timestamp timestamp, kafka_partition int, is_delete boolean"
+# -- current copy of the transactions ---------------------------------------------------------------
 
+def start_cdc_upsert(messages: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+    """Append the last change of each id in a micro-batch; ``current_state`` applies them."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if versioned.is_committed(spark, table_root, batch_id):
-            return
-        prev = latest_version(spark, table_root)
-        if prev is None:
-            prev = spark.createDataFrame([], state_schema)
-        merged = msg.latest_per_key(prev.unionByName(ev.cdc_changes(batch)), "transaction_id",
-                                    order=("kafka_timestamp", "kafka_partition", "last_offset"))
-        versioned.commit(spark, table_root, merged, batch_id)
+        append_batch(ev.latest_changes(ev.cdc_changes(batch)), table_root, batch_id)
 
     return (messages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def current_state(spark: SparkSession, table_root: str) -> DataFrame | None:
-    v = latest_version(spark, table_root)
-    if v is None:
-        return None
-    return v.filter(~F.col("is_delete")).select("transaction_id", "customer_id", "amount", "event_time",
-                                                "last_offset")
+def current_state(spark: SparkSession, table_root: str) -> DataFrame:
+    """The transactions after all changes, without deleted ones."""
+    return ev.state_after(spark.read.parquet(table_root))
 
 
 # -- image ingest -----------------------------------------------------------------------------------
@@ -209,19 +176,19 @@ def current_state(spark: SparkSession, table_root: str) -> DataFrame | None:
 def start_image_ingest(spark: SparkSession, messages: DataFrame, manifest_path: str, events_root: str,
                        dead_letter_root: str, checkpoint: str) -> StreamingQuery:
     """Validate image messages: valid new images go to a date-partitioned event table, invalid ones
-    to a dead-letter table; each batch's outputs are committed once, so a restart repeats nothing."""
+    to a dead-letter table (see ``dead_letters``)."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
         parsed = images.ingest_messages(batch).persist()
         try:
-            versioned.commit(spark, dead_letter_root, images.dead_letters(parsed), batch_id)
-            if not versioned.is_committed(spark, events_root, batch_id):
-                known = spark.read.parquet(manifest_path).select("image_id")
-                seen = committed_rows(spark, events_root)
-                if seen is not None:
-                    known = known.unionByName(seen.select("image_id"))
-                new = images.new_image_events(parsed, known).withColumn("ingest_date", F.to_date("captured_at"))
-                versioned.commit(spark, events_root, new, batch_id, partition_by="ingest_date")
+            append_batch(images.dead_letters(parsed), dead_letter_root, batch_id)
+            known = spark.read.parquet(manifest_path).select("image_id")
+            try:   # also holds what a stopped attempt at this batch has written
+                known = known.unionByName(spark.read.parquet(events_root).select("image_id"))
+            except AnalysisException:
+                pass   # no image ingested yet
+            new = images.new_image_events(parsed, known).withColumn("ingest_date", F.to_date("captured_at"))
+            append_batch(new, events_root, batch_id, partition_by="ingest_date")
         finally:
             parsed.unpersist()
 
@@ -229,61 +196,9 @@ def start_image_ingest(spark: SparkSession, messages: DataFrame, manifest_path:
             .trigger(availableNow=True).start())
 
 
-# -- online feature table ------------------------------------------------------------------------
-
-def start_online_upsert(spark: SparkSession, velocity: DataFrame, table_root: str, checkpoint: str,
-                        expiry_seconds: int = 3600) -> StreamingQuery:
-    """Keep the newest velocity row per customer in a versioned online table.
-
-    Each micro-batch merges its rows with the current version by the newest (event time,
-    transaction id), so an older event never replaces a newer one, whatever the arrival order.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if versioned.is_committed(spark, table_root, batch_id):
-            return
-        incoming = ev.latest_online_row(batch, expiry_seconds)
-        prev = versioned.latest(spark, table_root)
-        merged = incoming if prev is None else prev.unionByName(incoming)
-        cols = [c for c in merged.columns if c != "customer_id"]
-        newest = (merged.groupBy("customer_id")
-                  .agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
-                                F.struct("last_event_time", "last_transaction_id")).alias("r"))
-                  .select("customer_id", "r.*"))
-        versioned.commit(spark, table_root, newest, batch_id)
-
-    return (velocity.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-def start_velocity_features(spark: SparkSession, messages: DataFrame, features_root: str, online_root: str,
-                            checkpoint: str, watermark: str = DEFAULT_WATERMARK,
-                            expiry_seconds: int = 3600) -> StreamingQuery:
-    """Per-event velocity features from change events: each micro-batch's rows are committed to
-    ``features_root`` and the newest row per customer is merged into the online table, in one
-    exactly-once step per batch id."""
-    velocity = sliding_velocity_stream(messages, watermark)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            versioned.commit(spark, features_root, batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                             batch_id)
-            if versioned.is_committed(spark, online_root, batch_id):
-                return
-            incoming = ev.latest_online_row(batch, expiry_seconds)
-            prev = versioned.latest(spark, online_root)
-            merged = incoming if prev is None else prev.unionByName(incoming)
-            cols = [c for c in merged.columns if c != "customer_id"]
-            newest = (merged.groupBy("customer_id")
-                      .agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
-                                    F.struct("last_event_time", "last_transaction_id")).alias("r"))
-                      .select("customer_id", "r.*"))
-            versioned.commit(spark, online_root, newest, batch_id)
-        finally:
-            batch.unpersist()
-
-    return (velocity.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+def dead_letters(spark: SparkSession, dead_letter_root: str) -> DataFrame:
+    """Every rejected image message once."""
+    return newest_rows(spark, dead_letter_root, "kafka_partition", "kafka_offset")
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
@@ -296,12 +211,3 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     not_objects = messages.filter(F.col("topic") == msg.TRANSACTION_TOPIC).select("kafka_partition", "kafka_offset") \
         .join(parsed, ["kafka_partition", "kafka_offset"], "left_anti")
     return bad.unionByName(not_objects)
-
-
-def dropped_rows(query: StreamingQuery) -> dict[str, int]:
-    """Rows dropped as late (behind the watermark) over the query's recent progress reports."""
-    late = 0
-    for p in query.recentProgress or []:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
-            late += int(op.get("numRowsDroppedByWatermark", 0))
-    return {"late": late}

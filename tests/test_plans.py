@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from riskloom.operators import history
 from riskloom.plans import features, pipeline
 from riskloom.sources import ingest
@@ -57,17 +59,47 @@ def test_retraction_rewrites_layers_once(spark):
     from conftest import data_root
     big = data_root("sf0.1")
     out = tempfile.mkdtemp(prefix="retract-test-")
-    dry = pipeline.retract_and_rewrite(spark, big, out, dry_run=True)
+    dry = pipeline.retract_and_rewrite(spark, big, f"{out}/dry", dry_run=True)
     expected = {(r["table_name"], r["commit_id"]): r["rows_removed"] for r in dry.collect()}
     assert len(expected) > 0
-    first = pipeline.retract_and_rewrite(spark, big, out)
+    first = pipeline.retract_and_rewrite(spark, big, f"{out}/first")
     assert {(r["table_name"], r["commit_id"]): r["rows_removed"] for r in first.collect()} == expected
-    again = pipeline.retract_and_rewrite(spark, big, out)
+    again = pipeline.retract_and_rewrite(spark, big, f"{out}/second", previous=f"{out}/first")
     assert again.count() == 0
-    from riskloom.sources import versioned
-    bronze = versioned.latest(spark, f"{out}/bronze")
     removed = sum(v for (t, _), v in expected.items() if t == "bronze")
-    assert bronze.count() == load(spark, big, "transactions_raw").count() - removed
+    assert spark.read.parquet(f"{out}/first/bronze").count() == load(spark, big, "transactions_raw").count() - removed
+
+
+def test_stopped_retraction_is_repeated_in_full(spark, monkeypatch):
+    from conftest import data_root
+    from pyspark.sql import DataFrameWriter
+    big, out = data_root("sf0.1"), tempfile.mkdtemp(prefix="retract-test-")
+    write = DataFrameWriter.parquet
+
+    def stop_at_gold(self, path, *args, **options):
+        if path.endswith("/gold"):
+            raise RuntimeError("stopped")
+        write(self, path, *args, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", stop_at_gold)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.retract_and_rewrite(spark, big, f"{out}/first")
+    assert not os.path.exists(f"{out}/first/ledger_cleaned")
+    report = pipeline.retract_and_rewrite(spark, big, f"{out}/second")
+    removed = {t: sum(r["rows_removed"] for r in report.collect() if r["table_name"] == t) for t in ("silver", "training")}
+    assert removed["training"] > 0
+    assert spark.read.parquet(f"{out}/second/training").count() == features.training(spark, big).count() - removed["training"]
+
+
+def test_layers_follow_new_input_files(spark):
+    from riskloom.plans.catalog import materialized
+    root = tempfile.mkdtemp(prefix="layer-test-")
+    count = lambda: materialized(spark, root, "copy", lambda: spark.read.parquet(f"{root}/t.parquet")).count()
+    spark.range(3).write.parquet(f"{root}/t.parquet")
+    assert count() == count() == 3
+    spark.range(2).write.mode("append").parquet(f"{root}/t.parquet")
+    assert count() == 5
 
 
 def test_silver_rerun_appends_nothing(spark, root):

@@ -7,8 +7,12 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from riskloom.operators import events as ev
 from riskloom.sources import messages as msg
+from riskloom.sources.tables import load
 from riskloom.streaming import jobs
 
 TOPIC = msg.TRANSACTION_TOPIC
@@ -39,24 +43,78 @@ def _write(spark, rows, path):
     spark.createDataFrame(rows, msg.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
-def _rows(df, key):
-    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple(str(x) for x in r[: len(key)]))
+def _corrections():
+    """Changes that reach back: an update in place, one that moves an event, a redelivery, a late event."""
+    t0 = dt.datetime(2025, 12, 1, 10)
+    late = t0 - dt.timedelta(days=3)
+    return [_message(30, "T3", "C0", 99.0, t0 + dt.timedelta(minutes=6), minute_shift=90),
+            _message(31, "T4", "C1", 7.0, t0 + dt.timedelta(days=2)),
+            _message(32, "T5", "C9", 8.0, t0 + dt.timedelta(minutes=10), minute_shift=90),
+            _batches()[0][6], _message(33, "T50", "C1", 3.0, late), _message(34, "T51", "C1", 4.0, late)]
+
+
+def _by_key(df, *keys):
+    found = {tuple(r[k] for k in keys): r.asDict() for r in df.collect()}
+    assert len(found) == df.count()
+    return found
+
 
+def _assert_same(got, want):
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        for column, value in row.items():
+            assert got[key][column] == (pytest.approx(value) if isinstance(value, float) else value), (key, column)
 
-def test_tumbling_velocity_stream_equals_batch_after_restart(spark):
+
+@pytest.mark.parametrize("duration", ["5 minutes", "1 hour", "24 hours"])
+def test_tumbling_velocity_stream_equals_batch_after_corrections(spark, duration):
     base = tempfile.mkdtemp(prefix="stream-test-")
     src, ckpt, table = (os.path.join(base, p) for p in ("src", "ckpt", "table"))
-    first, second = _batches()
-    _write(spark, first, src)
-    jobs.start_tumbling_velocity(spark, jobs.read_message_files(spark, src), "5 minutes", table, ckpt).awaitTermination()
-    _write(spark, second, src)
-    jobs.start_tumbling_velocity(spark, jobs.read_message_files(spark, src), "5 minutes", table, ckpt).awaitTermination()
-    # A restart with nothing new commits nothing more.
-    jobs.start_tumbling_velocity(spark, jobs.read_message_files(spark, src), "5 minutes", table, ckpt).awaitTermination()
-    final = {(r["customer_id"], r["window_start"]): tuple(r) for r in jobs.latest_windows(spark, table).collect()}
-    batch = ev.velocity_5min(ev.enrich(msg.transaction_events(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA))))
-    want = {(r["customer_id"], r["window_start"]): tuple(r) for r in batch.collect()}
-    assert final == want
+    parts = [*_batches(), _corrections(), []]   # the last start finds nothing new
+    for part in parts:
+        if part:
+            _write(spark, part, src)
+        jobs.start_tumbling_velocity(spark, jobs.read_message_files(spark, src), duration, table, ckpt).awaitTermination()
+    events = ev.enrich(msg.transaction_events(spark.createDataFrame(sum(map(list, parts), []), msg.MESSAGE_SCHEMA)))
+    keys = ("customer_id", "window_start")
+    _assert_same(_by_key(jobs.latest_windows(spark, table), *keys), _by_key(jobs.TUMBLING[duration][0](events), *keys))
+
+
+def test_velocity_features_equal_batch_after_corrections(spark):
+    base = tempfile.mkdtemp(prefix="velo-test-")
+    src, feats, online, ckpt = (os.path.join(base, p) for p in ("src", "feats", "online", "ckpt"))
+    parts = [*_batches(), _corrections()]
+    for part in parts:
+        _write(spark, part, src)
+        jobs.start_velocity_features(spark, jobs.read_message_files(spark, src), feats, online, ckpt).awaitTermination()
+    messages = spark.createDataFrame(sum(map(list, parts), []), msg.MESSAGE_SCHEMA)
+    batch = ev.sliding_velocity(msg.transaction_events(messages))
+    _assert_same(_by_key(jobs.latest_features(spark, feats), "transaction_id"), _by_key(batch, "transaction_id"))
+    _assert_same(_by_key(jobs.online_rows(spark, online), "customer_id"),
+                 _by_key(ev.latest_online_row(batch), "customer_id"))
+    assert jobs.invalid_messages(messages).count() == 1
+
+
+def test_repeated_batch_changes_nothing(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="repeat-test-"), "table")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "id string, n int")
+    jobs.append_batch(rows, table, 0)
+    jobs.append_batch(rows.filter("id = 'a'").withColumn("n", F.lit(5)), table, 1)
+    jobs.append_batch(rows.filter("id = 'a'").withColumn("n", F.lit(5)), table, 1)
+    assert sorted(map(tuple, jobs.newest_rows(spark, table, "id").collect())) == [("a", 5), ("b", 2)]
+
+
+def test_message_topic_replayed_in_parts_equals_batch(spark, root):
+    topic = load(spark, root, "topic_messages").select(*msg.MESSAGE_SCHEMA.names)
+    base = tempfile.mkdtemp(prefix="replay-test-")
+    src, ckpt, table = (os.path.join(base, p) for p in ("src", "ckpt", "table"))
+    for part in range(3):   # dealt by a hash, so that updates and late events cross the parts
+        topic.filter(F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(3)) == part).coalesce(1).write.mode(
+            "append").parquet(src)
+    jobs.start_tumbling_velocity(spark, jobs.read_message_files(spark, src, 1), "24 hours", table, ckpt).awaitTermination()
+    keys = ("customer_id", "window_start")
+    _assert_same(_by_key(jobs.latest_windows(spark, table), *keys),
+                 _by_key(ev.velocity_24h(ev.enrich(msg.transaction_events(topic))), *keys))
 
 
 def test_cdc_upsert_stream_is_idempotent_and_equals_batch(spark):
@@ -65,12 +123,10 @@ def test_cdc_upsert_stream_is_idempotent_and_equals_batch(spark):
     first, second = _batches()
     t = dt.datetime(2025, 12, 1, 12)
     second = second + [_message(40, "T3", "C0", 99.0, t), _message(41, "T5", "C2", 1.0, t, deleted=True)]
-    _write(spark, first, src)
-    jobs.start_cdc_upsert(spark, jobs.read_message_files(spark, src), table, ckpt).awaitTermination()
-    _write(spark, second, src)
-    jobs.start_cdc_upsert(spark, jobs.read_message_files(spark, src), table, ckpt).awaitTermination()
-    # A restart with nothing new changes nothing.
-    jobs.start_cdc_upsert(spark, jobs.read_message_files(spark, src), table, ckpt).awaitTermination()
+    for part in (first, second, []):   # the last start finds nothing new
+        if part:
+            _write(spark, part, src)
+        jobs.start_cdc_upsert(jobs.read_message_files(spark, src), table, ckpt).awaitTermination()
     got = jobs.current_state(spark, table)
     want = ev.cdc_current_state(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -78,40 +134,6 @@ def test_cdc_upsert_stream_is_idempotent_and_equals_batch(spark):
     assert "T5" not in ids and ids["T3"]["amount"] == 99.0
 
 
-def test_sliding_velocity_stream_equals_batch_for_in_order_events(spark):
-    base = tempfile.mkdtemp(prefix="slide-test-")
-    src, ckpt = os.path.join(base, "src"), os.path.join(base, "ckpt")
-    first, second = _batches()
-    _write(spark, first, src)
-    _write(spark, second, src)
-    out = jobs.sliding_velocity_stream(jobs.read_message_files(spark, src, max_files_per_trigger=1))
-    q = (out.writeStream.format("memory").queryName("slide_test").option("checkpointLocation", ckpt)
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = {r["transaction_id"]: r for r in spark.sql("SELECT * FROM slide_test").collect()}
-    batch = ev.sliding_velocity(msg.transaction_events(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA)))
-    for r in batch.collect():
-        g = got[r["transaction_id"]]
-        for c in ("tx_count_5min", "tx_count_1h", "tx_count_24h", "amount_sum_24h", "amount_avg_24h", "amount_max_24h"):
-            assert g[c] == r[c], (r["transaction_id"], c, g[c], r[c])
-
-
-def test_online_upsert_keeps_newest_event_per_customer(spark):
-    base = tempfile.mkdtemp(prefix="online-test-")
-    src, table, ckpt, ckpt2 = (os.path.join(base, p) for p in ("src", "table", "ckpt", "ckpt2"))
-    first, second = _batches()
-    _write(spark, first, src)
-    _write(spark, second, src)
-    vel = jobs.sliding_velocity_stream(jobs.read_message_files(spark, src, max_files_per_trigger=1))
-    jobs.start_online_upsert(spark, vel, table, ckpt).awaitTermination()
-    got = {r["customer_id"]: r for r in jobs.latest_version(spark, table).collect()}
-    batch = ev.latest_online_row(ev.sliding_velocity(msg.transaction_events(
-        spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA))))
-    for r in batch.collect():
-        assert got[r["customer_id"]]["last_transaction_id"] == r["last_transaction_id"]
-        assert got[r["customer_id"]]["tx_count_24h"] == r["tx_count_24h"]
-
-
 def test_bucketed_sessions_equal_session_windows(spark):
     t0 = dt.datetime(2025, 1, 3)
     rows = []
@@ -173,11 +195,11 @@ def test_image_ingest_stream_routes_and_survives_restart(spark):
     _write(spark, second, src)
     jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, out, dl, ckpt).awaitTermination()
     jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, out, dl, ckpt).awaitTermination()
-    events = {r["image_id"]: r for r in jobs.committed_rows(spark, out).collect()}
+    events = {r["image_id"]: r for r in spark.read.parquet(out).collect()}
     assert set(events) == {"new-1", "new-2"}
     assert events["new-1"]["format"] == "jpg" and events["new-1"]["captured_at"] == dt.datetime(2025, 11, 1, 9)
     assert events["new-2"]["captured_at"] == dt.datetime(2025, 11, 1, 10)
-    dead = sorted(r["kafka_offset"] for r in jobs.committed_rows(spark, dl).collect())
+    dead = sorted(r["kafka_offset"] for r in jobs.dead_letters(spark, dl).collect())
     assert dead == [2, 3, 4]
     batch = images.dead_letters(images.ingest_messages(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA)))
     assert sorted(r["kafka_offset"] for r in batch.collect()) == dead
@@ -208,25 +230,6 @@ def test_evaluation_stream_counts_once(spark):
     assert spark.read.parquet(out).count() == 3
 
 
-def test_velocity_feature_job_commits_rows_and_online_table(spark):
-    base = tempfile.mkdtemp(prefix="velo-test-")
-    src, feats, online, ckpt = (os.path.join(base, p) for p in ("src", "feats", "online", "ckpt"))
-    first, second = _batches()
-    _write(spark, first, src)
-    q = jobs.start_velocity_features(spark, jobs.read_message_files(spark, src), feats, online, ckpt)
-    q.awaitTermination()
-    _write(spark, second, src)
-    q = jobs.start_velocity_features(spark, jobs.read_message_files(spark, src), feats, online, ckpt)
-    q.awaitTermination()
-    rows = jobs.committed_rows(spark, feats)
-    assert rows.count() == rows.select("transaction_id").distinct().count() == 21
-    assert jobs.dropped_rows(q)["late"] == 0
-    bad = jobs.invalid_messages(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA))
-    assert bad.count() == 1
-    online_rows = {r["customer_id"]: r["last_transaction_id"] for r in jobs.latest_version(spark, online).collect()}
-    assert set(online_rows) == {"C0", "C1", "C2"}
-
-
 def test_feature_publisher_writes_keyed_json(spark):
     base = tempfile.mkdtemp(prefix="pub-test-")
     src, out, ckpt = (os.path.join(base, p) for p in ("src", "out", "ckpt"))

@@ -132,7 +132,8 @@ class Item:
 
 def read_items(benchmark: DataFrame) -> list[Item]:
     """Benchmark items with words; the last sentence of an item counts as its answer."""
-    rows = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct().limit(MAX_ITEMS + 1).collect()
+    told = benchmark.filter("item_id is not null and text is not null").select("item_id", F.lower("text").alias("text"))
+    rows = told.distinct().limit(MAX_ITEMS + 1).collect()
     if len(rows) > MAX_ITEMS:
         raise ValueError(f"more than {MAX_ITEMS} benchmark items; split the benchmark")
     items = []
@@ -203,10 +204,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All benchmark items in ``docs`` (doc_id, text): doc_id, item_id and the share of words found.
 
     ``benchmark`` has item_id and text. Rows with NULL or empty text or a NULL item_id hold nothing
-    to find. Repeated documents are all reported; other columns are not read.
+    to find. Upper and lower case are alike. Repeated documents are all reported; other columns are not read.
     """
     items = read_items(benchmark)
-    space = fit_space(docs) if items else np.zeros((BUCKETS, RANK), np.float32)
+    texts = docs.select("doc_id", F.lower("text").alias("text"))
+    space = fit_space(texts) if items else np.zeros((BUCKETS, RANK), np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((items, space))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,4 +222,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     pa.array([items[item].item_id for _, item in found], pa.int64()),
                     pa.array(list(found.values()), pa.float64())], ["doc_id", "item_id", "share"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, share double")
+    return texts.mapInArrow(run, "doc_id long, item_id long, share double")

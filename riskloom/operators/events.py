@@ -162,7 +162,7 @@ def session_windows(enriched: DataFrame, gap: str = "30 days") -> DataFrame:
              "distinct_categories", "distinct_payment_methods")
 
 
-def customer_sessions(enriched: DataFrame, gap_days: int = 30, bucket_days: int = 30) -> DataFrame:
+def customer_sessions(enriched: DataFrame, gap_days: int = 30, bucket_days: int = 1) -> DataFrame:
     """Sessions per customer: a session continues while the next event is less than the gap after
     the previous one; it ends one gap after its last event.
 

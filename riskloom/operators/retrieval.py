@@ -6,50 +6,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DAY_US = 86_400_000_000
 
 
 def point_in_time_join(entities: DataFrame, features: DataFrame, key: str, entity_time: str,
                        feature_time: str, feature_cols: Sequence[str], ttl_days: int = 90,
-                       tie: str | None = None, entity_id: str = "result_id") -> DataFrame:
+                       tie: str | None = None) -> DataFrame:
     """For each entity row, the newest feature row of its key with
     ``entity_time - ttl <= feature_time <= entity_time`` (ties by larger ``tie``), else NULLs.
 
-    Both sides are partitioned by (key, time bucket of width ``ttl``); feature rows are also copied
-    into the next bucket, so each entity sees every feature row its TTL allows while no partition
-    holds more than two buckets of one key's history. Inside a partition, a running
-    ``last(..., ignorenulls)`` over time order (features before entities at equal times) finds the
-    candidate, which is kept only when it lies inside the TTL.
+    Returns the columns of ``entities``, ``_ft`` (the feature row's time) and the feature columns.
+    Rows of both sides meet in partitions of (key, day), so a very active key is spread over its
+    days. There a running ``last`` in time order (features before entities at equal times) finds the
+    candidate of the same day; the newest one of earlier days comes from a summary with one row per
+    key and day.
     """
-    width = ttl_days * DAY_US
-    f_cols = list(feature_cols)
-    packed = F.struct(F.col(feature_time).alias("_ft"), *[F.col(c) for c in f_cols])
-    f = features.filter(F.col(key).isNotNull() & F.col(feature_time).isNotNull()).select(
-        F.col(key).alias("_key"), F.unix_micros(F.col(feature_time)).alias("_t"),
-        F.lit(0).alias("_kind"), (F.col(tie) if tie else F.lit(None)).cast("string").alias("_tie"),
-        packed.alias("_f"), F.lit(None).cast("string").alias("_eid"))
-    f = f.withColumn("_b", F.explode(F.array(F.floor(F.col("_t") / width), F.floor(F.col("_t") / width) + 1)))
-    e = entities.select(
-        F.col(key).alias("_key"), F.unix_micros(F.col(entity_time)).alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("_tie"), F.lit(None).cast(packed_type(features, feature_time, f_cols)).alias("_f"),
-        F.col(entity_id).cast("string").alias("_eid"))
-    e = e.withColumn("_b", F.floor(F.col("_t") / width))
-    u = f.unionByName(e)
-    w = (Window.partitionBy("_key", "_b").orderBy("_t", "_kind", "_tie")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    cand = u.withColumn("_c", F.last("_f", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
-    within = F.unix_micros(F.col("_c._ft")) >= F.col("_t") - F.lit(width)
-    matched = cand.select(F.col("_eid").alias(entity_id), F.when(within, F.col("_c")).alias("_c"))
-    out = entities.join(matched, entity_id, "left")
-    return out.select(*entities.columns, *[F.col(f"_c.{c}").alias(c) for c in ["_ft", *f_cols]])
-
-
-def packed_type(features: DataFrame, feature_time: str, cols: Sequence[str]) -> T.StructType:
-    fields = [T.StructField("_ft", features.schema[feature_time].dataType)]
-    fields += [T.StructField(c, features.schema[c].dataType) for c in cols]
-    return T.StructType(fields)
+    packed = F.struct(F.col(feature_time).alias("_ft"), *feature_cols)
+    with_key = F.col(key).isNotNull() & F.col(entity_time).isNotNull()
+    rows = features.filter(F.col(key).isNotNull() & F.col(feature_time).isNotNull()).select(
+        F.col(key).alias("_key"), F.unix_micros(feature_time).alias("_t"),
+        (F.col(tie) if tie else F.lit(None)).cast("string").alias("_tie"), packed.alias("_f"))
+    asked = entities.filter(with_key).select(
+        F.col(key).alias("_key"), F.unix_micros(entity_time).alias("_t"), F.struct(*entities.columns).alias("_e"))
+    both = rows.unionByName(asked, allowMissingColumns=True).withColumn("_day", F.floor(F.col("_t") / DAY_US))
+
+    newest = F.max_by("_f", F.when(F.col("_e").isNull(), F.struct("_t", "_tie")))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy("_key", "_day").agg(newest.alias("_f")).select(
+        "_key", "_day", F.last("_f", ignorenulls=True).over(earlier).alias("_before"))
+
+    in_order = (Window.partitionBy("_key", "_day").orderBy("_t", F.col("_e").isNotNull(), "_tie")
+                .rowsBetween(Window.unboundedPreceding, 0))
+    found = (both.withColumn("_same_day", F.last("_f", ignorenulls=True).over(in_order)).filter("_e is not null")
+             .join(days, ["_key", "_day"]).withColumn("_c", F.coalesce("_same_day", "_before")))
+    within = F.unix_micros("_c._ft") >= F.col("_t") - ttl_days * DAY_US
+    matched = found.select("_e.*", F.when(within, F.col("_c")).alias("_c")).select(*entities.columns, "_c.*")
+    return matched.unionByName(entities.filter(~with_key), allowMissingColumns=True)
 
 
 def latest_per_entity(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:

@@ -2,15 +2,17 @@
 
 TF-IDF passages of the whole corpus give a latent space by a distributed randomised SVD. Windows of
 each document, as long as the benchmark items, are compared with the items in that space by
-cosine. Close ones are confirmed on the words themselves: the longest common subsequence must hold
-most of the item, or half of it and nearly all of its answer, so paraphrases count and chance does
-not.
+cosine. Places that share a few words in a row with an item are candidates too, so a copy is found
+however common its words are. Candidates are confirmed on the words themselves: the longest common
+subsequence must hold most of the item, or half of it and nearly all of its answer, so paraphrases
+count and chance does not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.shingles import CASELESS, prefix_sums, span_hashes, word_spans
-from riskloom.llm.texts import utf8_slices
+from riskloom.llm.texts import stored, utf8_slices
 
 BUCKETS = 1 << 14      # hashed vocabulary of the latent space
 RANK = 64
 COMMON = 16            # leading directions left out: they tell languages and frequent words, not contents
-FREQUENT = 0.1         # words in more of the passages than this carry no weight
 PASSAGE = 64           # words of a passage that the space is fitted on
 STEP = 4               # windows begin and end at every fourth word
 CLOSE = 0.45           # cosine from which a window is a candidate
+RUN = 3                # words in a row that make a place a candidate; shorter items are sought whole
 SHARED = 0.7           # share of an item's words that a leak holds in order
 HALF, ANSWER = 0.5, 0.8
 MAX_ITEMS = 100_000    # benchmarks are small; a larger one must be split by the caller
@@ -77,7 +79,7 @@ def _passages(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_space(docs: DataFrame) -> np.ndarray:
-    """Word weights times latent directions (BUCKETS × RANK), from all passages of ``docs``.
+    """Word weights times latent directions (BUCKETS × RANK), from all passages of the distinct texts.
 
     One pass counts passages by word, a second multiplies the passage matrix and its transpose with a
     random matrix; the directions are the singular vectors of the result after the ``COMMON`` first.
@@ -90,27 +92,32 @@ def fit_space(docs: DataFrame) -> np.ndarray:
         if not len(words):
             return
         row, column, n = _passages(words)
-        telling = rarity[column] > 0
-        row, column, n = row[telling], column[telling], n[telling]
-        if not len(row):
-            return
         value = (1 + np.log(n)) * rarity[column]
         first = np.flatnonzero(np.diff(row, prepend=-1))
-        row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(row))))   # without empty passages
         norm = np.sqrt(np.add.reduceat(value ** 2, first)) + 1e-12
         value = (value / norm[row]).astype(np.float32)
         for a, b in zip(first, np.append(first[1:], len(row)), strict=True):   # columns of a passage are distinct
             own, passage = column[a:b], value[a:b]
             total[own] += passage[:, None] * (passage @ random[own])
 
+    docs = stored(docs.select("text").distinct(), "distinct-texts")
     counted = _summed(docs, count, 2)
-    rarity = np.log((1 + counted[0, 1]) / (1 + counted[:, 0])).clip(0) ** 2
-    rarity[counted[:, 0] > FREQUENT * counted[0, 1]] = 0
+    rarity = np.log((2 + counted[0, 1]) / (1 + counted[:, 0])) ** 2   # above 0 for words in every passage
     random = np.random.default_rng(3).normal(size=(BUCKETS, COMMON + RANK)).astype(np.float32)
     directions = np.linalg.svd(_summed(docs, project, COMMON + RANK), full_matrices=False)[0][:, COMMON:]
     return (rarity[:, None] * directions).astype(np.float32)
 
 
+def runs(words: np.ndarray, gaps: tuple[int, ...]) -> np.ndarray:
+    """Hash of the words met from every place on by steps of ``gaps``."""
+    count = max(0, len(words) - sum(gaps))
+    total, place = words[:count].copy(), 0
+    for i, gap in enumerate(gaps):
+        place += gap
+        total += words[place:place + count] * np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64))
+    return total
+
+
 def common_length(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, all of ``a`` advancing at once as bits of a number."""
     places: dict[int, int] = {}
@@ -161,6 +168,35 @@ class Searcher:
                 vectors = np.stack([space[_buckets(items[i].words)].sum(axis=0) for i in inside])
                 self.groups.append((length, inside, vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)))
             length = longer
+        self.sizes, self.runs = sizes, []
+        for size in range(1, RUN + 1):
+            inside = np.flatnonzero(np.minimum(sizes, RUN) == size)
+            if len(inside):
+                hashes = [runs(items[i].words, (1,) * (size - 1)) for i in inside]
+                item = np.repeat(inside, [len(h) for h in hashes])
+                place = np.concatenate([np.arange(len(h)) for h in hashes])
+                known = np.concatenate(hashes)
+                order, seen = np.argsort(known), np.zeros(1 << 20, bool)
+                seen[known >> np.uint64(44)] = True
+                self.runs.append((size, known[order], item[order], place[order], seen))
+
+    def copied(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, middle of the item and place of the run wherever ``words`` hold a run of an item.
+
+        A word put in between two words of the run does no harm.
+        """
+        for size, known, items, places, seen in self.runs:
+            met = []
+            for gaps in product((1, 2), repeat=size - 1):
+                hashes = runs(words, gaps)
+                at = np.flatnonzero(seen[hashes >> np.uint64(44)])
+                low, high = (np.searchsorted(known, hashes[at], side) for side in ("left", "right"))
+                many = high - low
+                row = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+                at = np.repeat(at, many)
+                met.append(np.stack([items[row], at - places[row] + self.sizes[items[row]] // 2, at]))
+            met = np.concatenate(met, axis=1)
+            yield from met[:, np.unique(met[:2], axis=1, return_index=True)[1]].T.tolist()
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], float]:
         """Share of the item found in order, by text number and item number."""
@@ -175,6 +211,17 @@ class Searcher:
         sums = np.zeros((len(steps) + 1, steps.shape[1]), np.float32)
         np.cumsum(steps, axis=0, out=sums[1:])
         found: dict[tuple[int, int], float] = {}
+
+        def check(item: int, at: int, middle: int, length: int) -> None:
+            text = int(np.searchsorted(first, at, side="right")) - 1
+            if found.get((text, item), 0) < 1:
+                share = self.confirm(self.items[item], words[max(first[text], middle - length):
+                                                             max(first[text], min(first[text + 1], middle + length))])
+                if share > found.get((text, item), 0):
+                    found[text, item] = share
+
+        for item, middle, at in self.copied(words):
+            check(item, at, middle, int(self.sizes[item]))
         for length, inside, vectors in self.groups:
             span, stride = length // STEP, max(1, length // (4 * STEP))
             begins = np.arange(-(span // 2), len(steps) - span // 2, stride)
@@ -184,12 +231,7 @@ class Searcher:
             least = np.float32(CLOSE) * np.sqrt(np.einsum("ij,ij->i", window, window)) + np.float32(1e-9)
             for w, i in zip(*np.nonzero(window @ vectors.T >= least[:, None]), strict=True):
                 middle = min((begins[w] + ends[w]) * STEP // 2, len(words) - 1)
-                text = int(np.searchsorted(first, middle, side="right")) - 1
-                item = int(inside[i])
-                low = max(first[text], middle - length)
-                share = self.confirm(self.items[item], words[low:min(first[text + 1], middle + length)])
-                if share > found.get((text, item), 0):
-                    found[text, item] = share
+                check(int(inside[i]), middle, middle, length)
         return found
 
     def confirm(self, item: Item, words: np.ndarray) -> float:

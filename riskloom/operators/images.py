@@ -66,15 +66,32 @@ def ingest_messages(messages: DataFrame, topic: str = msg.IMAGE_TOPIC) -> DataFr
     return m.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def dead_letters(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(~F.col("valid")).select(
-        "kafka_partition", "kafka_offset", F.lit("ValidationError").alias("error_type"),
-        F.col("msg_value").alias("original_value"))
-
-
-def new_image_events(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """First valid message per image id, for images not yet in the manifest."""
-    v = parsed.filter("valid")
+def _with_objects(parsed: DataFrame, objects: DataFrame) -> DataFrame:
+    """Valid messages with their image id and whether the storage listing has their image."""
+    listing = objects.select("storage_path").distinct().withColumn("listed", F.lit(True))
+    valid = parsed.filter("valid").withColumn("image_id", msg.get("obj", "image_id")).withColumn(
+        "storage_path", msg.get("obj", "storage_path"))
+    return valid.join(listing, "storage_path", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
+
+
+def dead_letters(parsed: DataFrame, manifest: DataFrame, objects: DataFrame) -> DataFrame:
+    """Invalid messages as ``ValidationError``, and as ``StorageError`` those whose image is not in
+    the storage listing ``objects``. Messages of an image that is already known are repeats, not errors."""
+    def letters(rows: DataFrame, error: str) -> DataFrame:
+        return rows.select("kafka_partition", "kafka_offset", F.lit(error).alias("error_type"),
+                           F.col("msg_value").alias("original_value"))
+
+    place = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset")
+    valid = _with_objects(parsed, objects)
+    ingested = valid.filter("listed").groupBy("image_id").agg(F.min(place).alias("ingested"))
+    missing = (valid.filter(~F.col("listed")).join(manifest.select("image_id").distinct(), "image_id", "left_anti")
+               .join(ingested, "image_id", "left").filter(F.col("ingested").isNull() | (place < F.col("ingested"))))
+    return letters(parsed.filter(~F.col("valid")), "ValidationError").unionByName(letters(missing, "StorageError"))
+
+
+def new_image_events(parsed: DataFrame, manifest: DataFrame, objects: DataFrame) -> DataFrame:
+    """First valid message per image id whose image is in storage, for images not yet in the manifest."""
+    v = _with_objects(parsed, objects).filter("listed")
     meta = F.from_json(msg.get("obj", "metadata"), msg.JSON_MAP)
     v = v.select("kafka_timestamp", "kafka_partition", "kafka_offset",
                  msg.get("obj", "image_id").alias("image_id"),

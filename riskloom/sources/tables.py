@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "transactions_raw", "topic_messages", "ingest_audit", "review_tasks", "webhook_events",
-    "prediction_log", "fraud_outcomes", "image_manifest", "image_pixels", "detections",
-    "model_runs", "llm_responses",
+    "prediction_log", "fraud_outcomes", "image_manifest", "image_objects", "image_pixels",
+    "detections", "model_runs", "llm_responses",
 )
 
 # The 16 business columns of a transaction, in table order.

@@ -173,21 +173,22 @@ def current_state(spark: SparkSession, table_root: str) -> DataFrame:
 
 # -- image ingest -----------------------------------------------------------------------------------
 
-def start_image_ingest(spark: SparkSession, messages: DataFrame, manifest_path: str, events_root: str,
-                       dead_letter_root: str, checkpoint: str) -> StreamingQuery:
-    """Validate image messages: valid new images go to a date-partitioned event table, invalid ones
-    to a dead-letter table (see ``dead_letters``)."""
+def start_image_ingest(spark: SparkSession, messages: DataFrame, manifest_path: str, objects_path: str,
+                       events_root: str, dead_letter_root: str, checkpoint: str) -> StreamingQuery:
+    """Validate image messages: valid new images go to a date-partitioned event table, invalid ones and
+    those missing from the storage listing at ``objects_path`` to a dead-letter table (see ``dead_letters``)."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
         parsed = images.ingest_messages(batch).persist()
         try:
-            append_batch(images.dead_letters(parsed), dead_letter_root, batch_id)
+            objects = spark.read.parquet(objects_path)
             known = spark.read.parquet(manifest_path).select("image_id")
             try:   # also holds what a stopped attempt at this batch has written
                 known = known.unionByName(spark.read.parquet(events_root).select("image_id"))
             except AnalysisException:
                 pass   # no image ingested yet
-            new = images.new_image_events(parsed, known).withColumn("ingest_date", F.to_date("captured_at"))
+            append_batch(images.dead_letters(parsed, known, objects), dead_letter_root, batch_id)
+            new = images.new_image_events(parsed, known, objects).withColumn("ingest_date", F.to_date("captured_at"))
             append_batch(new, events_root, batch_id, partition_by="ingest_date")
         finally:
             parsed.unpersist()

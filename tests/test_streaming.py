@@ -178,8 +178,10 @@ def _image_message(offset, body):
 def test_image_ingest_stream_routes_and_survives_restart(spark):
     from riskloom.operators import images
     base = tempfile.mkdtemp(prefix="img-test-")
-    src, manifest, out, dl, ckpt = (os.path.join(base, p) for p in ("src", "manifest", "out", "dl", "ckpt"))
+    src, manifest, objects, out, dl, ckpt = (
+        os.path.join(base, p) for p in ("src", "manifest", "objects", "out", "dl", "ckpt"))
     spark.createDataFrame([("known-1",)], "image_id string").write.parquet(manifest)
+    spark.createDataFrame([("s3://b/x/img_1.JPG",), ("minio://b/a.webp",)], "storage_path string").write.parquet(objects)
     good = {"image_id": "new-1", "storage_path": "s3://b/x/img_1.JPG", "source_type": "api_upload",
             "timestamp": "2025-11-01T10:00:00Z", "metadata": {"captured_at": "2025-11-01T09:00:00Z"}}
     first = [_image_message(0, json.dumps(good)),
@@ -189,20 +191,23 @@ def test_image_ingest_stream_routes_and_survives_restart(spark):
              _image_message(4, json.dumps({**good, "storage_path": "ftp://x/y.png", "image_id": "bad-scheme"}))]
     second = [_image_message(5, json.dumps(good)),          # a repeat of an image already ingested
               _image_message(6, json.dumps({**good, "image_id": "new-2", "storage_path": "minio://b/a.webp",
-                                            "metadata": {}}))]
+                                            "metadata": {}})),
+              _image_message(7, json.dumps({**good, "image_id": "gone-1", "storage_path": "s3://b/gone.jpg"})),
+              _image_message(8, json.dumps({**good, "storage_path": "s3://b/gone.jpg"}))]   # known by then
     _write(spark, first, src)
-    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, out, dl, ckpt).awaitTermination()
+    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, objects, out, dl, ckpt).awaitTermination()
     _write(spark, second, src)
-    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, out, dl, ckpt).awaitTermination()
-    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, out, dl, ckpt).awaitTermination()
+    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, objects, out, dl, ckpt).awaitTermination()
+    jobs.start_image_ingest(spark, jobs.read_message_files(spark, src), manifest, objects, out, dl, ckpt).awaitTermination()
     events = {r["image_id"]: r for r in spark.read.parquet(out).collect()}
     assert set(events) == {"new-1", "new-2"}
     assert events["new-1"]["format"] == "jpg" and events["new-1"]["captured_at"] == dt.datetime(2025, 11, 1, 9)
     assert events["new-2"]["captured_at"] == dt.datetime(2025, 11, 1, 10)
-    dead = sorted(r["kafka_offset"] for r in jobs.dead_letters(spark, dl).collect())
-    assert dead == [2, 3, 4]
-    batch = images.dead_letters(images.ingest_messages(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA)))
-    assert sorted(r["kafka_offset"] for r in batch.collect()) == dead
+    dead = sorted((r["kafka_offset"], r["error_type"]) for r in jobs.dead_letters(spark, dl).collect())
+    assert dead == [(2, "ValidationError"), (3, "ValidationError"), (4, "ValidationError"), (7, "StorageError")]
+    batch = images.dead_letters(images.ingest_messages(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA)),
+                                spark.read.parquet(manifest), spark.read.parquet(objects))
+    assert sorted((r["kafka_offset"], r["error_type"]) for r in batch.collect()) == dead
 
 
 def test_evaluation_stream_counts_once(spark):

@@ -11,6 +11,7 @@ precision, in the first block that proposes them, so every link counts once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,21 +52,21 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, blocks: int = BLO
     """Link all pairs of ``vectors`` (vec_id, embedding) with a cosine of ``similarity`` or more.
 
     Returns vec_id, n_links (other rows linked directly), component_id (the least vec_id reachable,
-    itself included) and kept (vec_id = component_id). Unusable vectors, those of another than the
-    commonest dimension and rows without a vec_id link with nothing. Equal vectors are compared
-    once. Other columns are not read.
+    itself included) and kept (vec_id = component_id). Vectors of different lengths do not link; unusable
+    vectors and rows without a vec_id link with nothing. Equal vectors are compared once. Other columns
+    are not read.
     """
     rows = vectors.select("vec_id", "embedding")
     good = rows.filter(F.col("vec_id").isNotNull() & usable("embedding"))
-    common = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
+    sizes = sorted(row["n"] for row in good.select(F.size("embedding").alias("n")).distinct().collect())
+    if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    size = common["n"]
-    classes = stored(good.filter(F.size("embedding") == size).groupBy("embedding").agg(
+    classes = stored(good.groupBy("embedding").agg(
         F.min("vec_id").alias("rep"), F.count("vec_id").alias("copies")), "vector-classes")
-    blocks = min(blocks, size)
-    found = stored(_range_join(classes, size, similarity, blocks), "vector-links")
+    found = stored(reduce(DataFrame.unionByName, [
+        _range_join(classes.filter(F.size("embedding") == size), size, similarity, min(blocks, size)) for size in sizes]),
+        "vector-links")
     counts = found.filter("other is null").groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.filter("other is not null").select("rep", "other")).withColumnRenamed("node", "rep")
     known = classes.join(counts, "rep", "left").join(groups, "rep", "left")

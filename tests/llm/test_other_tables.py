@@ -27,6 +27,14 @@ def test_vector_links_match_brute_force(spark):
     assert vectors.near_vectors(table.filter("false")).count() == 0
 
 
+def test_vectors_of_every_length_link(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [3.0, -2.0, 1.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0]),
+            (6, [2.0, 4.1]), (7, [-1.0, 2.0]), (8, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7), 8: (0, 8)}
+
+
 def test_main_text_of_broken_and_odd_pages(spark):
     body = "<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One <b>bo</b>ld\n line that goes on.<p>Two lines of text.</article><footer>End</footer>"
     rows = [(1, "u", f"<html><head><title>T</title><script>var t='</p>'</script></head><body>{body}"), (2, "u", None), (3, None, ""),

@@ -121,12 +121,19 @@ def scan_new_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
 
 # -- pixels -------------------------------------------------------------------------------------
 
-def _grey(row) -> np.ndarray | None:
+def _bgr(row) -> np.ndarray | None:
     h, w, c = int(row.height), int(row.width), int(row.channels)
     buf = row.pixels
     if c != 3 or h <= 0 or w <= 0 or buf is None or len(buf) != h * w * 3:
         return None
-    bgr = np.frombuffer(bytes(buf), dtype=np.uint8).reshape(h, w, 3).astype(np.int64)
+    return np.frombuffer(bytes(buf), dtype=np.uint8).reshape(h, w, 3)
+
+
+def _grey(row) -> np.ndarray | None:
+    bgr = _bgr(row)
+    if bgr is None:
+        return None
+    bgr = bgr.astype(np.int64)
     # 0.299 R + 0.587 G + 0.114 B rounded half up, in exact integer arithmetic.
     g = (299 * bgr[:, :, 2] + 587 * bgr[:, :, 1] + 114 * bgr[:, :, 0] + 500) // 1000
     return g.astype(np.float64)
@@ -209,6 +216,52 @@ def letterbox_geometry(images: DataFrame, size: int = 640) -> DataFrame:
                     F.when(ok, F.floor((F.lit(size) - nh) / 2).cast("int")).alias("pad_top"))
 
 
+PADDING = 114   # grey level around a letterboxed image
+LETTERBOX_ROWS = 16   # images handed on at once; each takes over a megabyte
+
+
+def _resize_linear(image: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    """Bilinear resize between pixel centres, repeating the edge pixels."""
+    def axis(size: int, out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        at = ((np.arange(out) + 0.5) * size / max(out, 1) - 0.5).clip(0, size - 1)
+        low = at.astype(int)
+        return low, np.minimum(low + 1, size - 1), at - low
+
+    (top, bottom, y), (left, right, x) = axis(image.shape[0], out_h), axis(image.shape[1], out_w)
+    x, y = x[None, :, None], y[:, None, None]
+    rows = image[top] * (1 - y) + image[bottom] * y
+    return np.floor(rows[:, left] * (1 - x) + rows[:, right] * x + 0.5).astype(np.uint8)
+
+
+def letterbox_images(pixels: DataFrame, size: int = 640) -> DataFrame:
+    """Each image resized to fit ``size`` × ``size`` with its aspect kept, centred on grey padding.
+
+    Returns the padded pixels with the scale and offsets that lead back to the original; an image whose
+    pixels do not match its dimensions has the status ``corrupt`` and no pixels.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for part in range(0, len(pdf), LETTERBOX_ROWS):
+                out = []
+                for row in pdf.iloc[part:part + LETTERBOX_ROWS].itertuples(index=False):
+                    image = _bgr(row)
+                    if image is None:
+                        out.append((row.image_id, "corrupt", None, None, None, None))
+                        continue
+                    h, w = image.shape[:2]
+                    scale = min(size / w, size / h)
+                    new_h, new_w = int(h * scale), int(w * scale)
+                    top, left = (size - new_h) // 2, (size - new_w) // 2
+                    padded = np.full((size, size, 3), PADDING, np.uint8)
+                    padded[top:top + new_h, left:left + new_w] = _resize_linear(image, new_h, new_w)
+                    out.append((row.image_id, "ok", scale, left, top, padded.tobytes()))
+                yield pd.DataFrame(out, columns=["image_id", "status", "scale", "pad_left", "pad_top", "pixels"]).astype(
+                    {"pad_left": "Int32", "pad_top": "Int32", "scale": "float64"})
+
+    return pixels.select("image_id", "height", "width", "channels", "pixels").mapInPandas(
+        run, "image_id string, status string, scale double, pad_left int, pad_top int, pixels binary")
+
+
 DETECTION_SCHEMA = T.StructType([
     T.StructField("image_id", T.StringType()), T.StructField("class_name", T.StringType()),
     T.StructField("confidence", T.DoubleType()), T.StructField("x1", T.DoubleType()),

@@ -19,6 +19,7 @@ QUERIES = (
     "image_quality",
     "image_fingerprints",
     "letterbox_geometry",
+    "letterbox_images",
     "detect_objects",
     "preannotation_tasks",
     "extract_boxes",
@@ -72,6 +73,11 @@ def letterbox_geometry(spark: SparkSession, root: str) -> DataFrame:
     return images.letterbox_geometry(load(spark, root, "image_manifest"))
 
 
+def letterbox_images(spark: SparkSession, root: str) -> DataFrame:
+    """Each image fitted and padded to the 640 × 640 detector input."""
+    return images.letterbox_images(load(spark, root, "image_pixels"))
+
+
 def detect_objects(spark: SparkSession, root: str) -> DataFrame:
     """Confident detector boxes on unprocessed images, as unit coordinates."""
     det, _ = images.detect_objects(load(spark, root, "image_pixels"), load(spark, root, "image_manifest"))

@@ -62,6 +62,18 @@ def test_letterbox_geometry(spark):
     assert got["bad"]["scale"] is None
 
 
+def test_letterbox_images(spark):
+    wide = np.array([[[0, 10, 20], [100, 110, 120], [200, 210, 220], [40, 50, 60]]] * 2, np.uint8)
+    df = spark.createDataFrame([("wide", 2, 4, 3, bytearray(wide.tobytes())), ("bad", 2, 4, 3, bytearray(b"x"))],
+                               "image_id string, height int, width int, channels int, pixels binary")
+    got = {r["image_id"]: r for r in images.letterbox_images(df, size=8).collect()}
+    image = np.frombuffer(bytes(got["wide"]["pixels"]), np.uint8).reshape(8, 8, 3)
+    assert (got["wide"]["scale"], got["wide"]["pad_left"], got["wide"]["pad_top"]) == (2.0, 0, 2)
+    assert (image[:2] == 114).all() and (image[6:] == 114).all()
+    assert image[2:6, :, 0].tolist() == [[0, 25, 75, 125, 175, 160, 80, 40]] * 4
+    assert got["bad"]["status"] == "corrupt" and got["bad"]["pixels"] is None and got["bad"]["pad_top"] is None
+
+
 def test_export_box_labels_format(spark):
     df = spark.createDataFrame([("i", 1, 0.5, 0.25, 0.1, 0.2), ("i", 0, 0.9, 0.1, 0.3, 0.3333333333)],
                                "image_id string, class_id int, cx double, cy double, width double, height double")

@@ -17,6 +17,11 @@ TABLES = (
 )
 
 
+def data_root(scale: str = "sf0.01") -> str:
+    """Folder of the test tables of one size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

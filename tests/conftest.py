@@ -8,11 +8,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-
-
-def data_root(scale: str = "sf0.01") -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+from compare import data_root  # the path above leads there
 
 
 @pytest.fixture(scope="session")

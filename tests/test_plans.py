@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from compare import data_root
 
 from riskloom.operators import history
 from riskloom.plans import features, pipeline
@@ -56,7 +57,6 @@ def test_retraction_removes_every_reverted_row(spark, root):
 
 def test_retraction_rewrites_layers_once(spark):
     # The sf0.1 tables hold rows of reverted commits in several layers.
-    from conftest import data_root
     big = data_root("sf0.1")
     out = tempfile.mkdtemp(prefix="retract-test-")
     dry = pipeline.retract_and_rewrite(spark, big, f"{out}/dry", dry_run=True)
@@ -71,7 +71,6 @@ def test_retraction_rewrites_layers_once(spark):
 
 
 def test_stopped_retraction_is_repeated_in_full(spark, monkeypatch):
-    from conftest import data_root
     from pyspark.sql import DataFrameWriter
     big, out = data_root("sf0.1"), tempfile.mkdtemp(prefix="retract-test-")
     write = DataFrameWriter.parquet

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.texts import drop_tables, stored, written
+from riskloom.llm.texts import Scratch
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,21 +38,21 @@ def components(links: DataFrame) -> DataFrame:
     folder, so a lost executor costs one round. Returns ``node`` and ``component``.
     """
     a, b = (F.col(c) for c in links.columns[:2])
-    edges = stored(links.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.store(links.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
     seen = None
     while True:
-        before = written[-1:]   # the links that this round replaces
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = (both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .filter("u != v").distinct())
-        large = stored(large, "links")
+        large = scratch.store(large, "links")
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(
             F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
             .alias("e")).select("e.*").filter("u != v").distinct()
-        edges = stored(small, "links")
-        drop_tables(links.sparkSession, [*before, written[-2]])
+        edges = scratch.store(small, "links")
+        scratch.drop(keep=1)
         state = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(

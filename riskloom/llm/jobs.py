@@ -6,10 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import bpe, decontaminate, language, neardup, pages, passages, sharding, substrings, vectors
+from riskloom.llm import (
+    bpe, centroids, decontaminate, language, neardup, packing, pages, passages, sharding, substrings, vectors,
+)
 from riskloom.sources.tables import load
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def ranks_path() -> str:
@@ -59,3 +62,14 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Fuzzy passages that documents share."""
     return passages.shared_passages(load(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in 16 clusters, with the spread of each."""
+    return centroids.cluster_vectors(load(spark, root, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
+    return packing.piece_digests(packing.pack_documents(load(spark, root, "documents"), tokenizer))

@@ -14,25 +14,32 @@ from riskloom.session import scratch_path
 SLICE_BYTES = 1 << 18
 
 
-# Intermediate tables that this process has written, by path, oldest first.
-written: list[str] = []
+class Scratch:
+    """Intermediate tables of one job in the shared checkpoint folder, freed when the job needs them no more."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet and read it back, cutting lineage."""
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, keep: int = 0) -> None:
+        """Delete the tables written so far, but for the last ``keep``."""
+        done = self.paths[:len(self.paths) - keep]
+        for path in done:
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+        self.paths = self.paths[len(done):]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back, cutting lineage."""
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    written.append(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def drop_tables(spark: SparkSession, paths: list[str]) -> None:
-    """Delete intermediate tables of this process that nothing reads any more."""
-    for path in [p for p in paths if p in written]:
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-        written.remove(path)
+    return Scratch(df.sparkSession).store(df, name)
 
 
 def utf8_slices(batch: pa.RecordBatch, column: str,

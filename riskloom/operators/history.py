@@ -1,24 +1,19 @@
-"""Per-transaction customer features: scalar flags, history before the row, rolling frames.
-
-Window layout. A customer's rows are ordered by (transaction_date, transaction_id). Instead of one
-window partition per customer (which puts a very active customer into a single task), rows are
-partitioned by (customer, time bucket). Each row is also copied, as context only, into the next
-``ceil(max_frame / bucket)`` buckets so every range frame of an owned row lies inside its partition.
-History that reaches further back (earlier count, spend, first and previous time) comes from a
-small per-(customer, bucket) aggregate with a running total over buckets, joined back on the same
-keys. The per-task data is therefore bounded by the bucket width, not by the customer's history.
+"""Per-transaction customer features: scalar flags, history before the row, trailing time frames.
+
+A frame ``[t - d days, t]`` is made of three parts: the end of its first day, the whole days after
+that, and the day of ``t`` up to ``t``. The whole days come from the daily rollup, whose rows combine;
+the other two parts from the rows of just these two days. So one task needs a customer's day and the
+days 7, 30 and 90 days before it, however long or busy the customer's history is.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from riskloom.functions import features as fx
 from riskloom.functions.features import MICROS_PER_DAY
-from riskloom.operators.windows import sliding_max
 
 # Feature columns of the training table, in model order.
 FEATURE_COLUMNS = (
@@ -87,159 +82,154 @@ def transaction_flags(silver: DataFrame) -> DataFrame:
     })
 
 
-def _window_features(df: DataFrame, bucket_days: int, key: str, ts: str, tie: str) -> DataFrame:
-    """History and rolling features over (key, bucket) partitions with halo rows."""
-    if bucket_days % 30:
-        raise ValueError("bucket_days must be a multiple of 30 (the widest maximum frame)")
-    frames = {"7d": 7, "30d": 30, "90d": 90}
-    halo = max(1, math.ceil(max(frames.values()) / bucket_days))
-    width = bucket_days * MICROS_PER_DAY
-
-    base = (df.withColumn("_us", fx.micros(ts))
-            .withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("bigint")))
-
-    # History before each bucket: running totals over the (small) per-bucket aggregate.
-    wb = Window.partitionBy(key).orderBy("_b")
-    prior_buckets = wb.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (base.groupBy(key, "_b")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"),
-                    F.min("_us").alias("_min"), F.max("_us").alias("_max"))
-               .select(F.col(key), F.col("_b").alias("_tb"),
-                       F.coalesce(F.sum("_n").over(prior_buckets), F.lit(0)).alias("_n_prior"),
-                       F.coalesce(F.sum("_s").over(prior_buckets), F.lit(0.0)).alias("_s_prior"),
-                       F.min("_min").over(wb.rowsBetween(Window.unboundedPreceding, 0)).alias("_first_us"),
-                       F.max("_max").over(prior_buckets).alias("_prev_bucket_us")))
-
-    # Owner row in its bucket plus context copies in the following buckets.
-    frame_cols = {key, tie, "_us", "_b", "amount", "payment_method", "shipping_country"}
-    rep = base.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(halo))))
-    rep = rep.select(
-        *[F.col(c) if c in frame_cols else F.when(F.col("_k") == 0, F.col(c)).alias(c)
-          for c in base.columns],
-        (F.col("_b") + F.col("_k")).alias("_tb"),
-        (F.col("_k") == 0).alias("_own"))
-    # One shuffle on (entity, bucket); every window below partitions by these keys or a superset
-    # of them, so they all reuse this partitioning and only re-sort within partitions.
-    rep = rep.repartition(key, "_tb")
-    # Each row once more as role 1: the copies that stand for "the previous block" in the 30-day
-    # maximum below. Every other window partitions by role and so only sees role 0.
-    rep = rep.withColumn("_role", F.explode(F.array(F.lit(0), F.lit(1))))
-    # The copies carry only what the maximum reads, to keep the sorted rows narrow.
-    needed = {key, "_tb", "_us", "_role", "_own", "amount"}
-    rep = rep.select(*[F.col(c) if c in needed else F.when(F.col("_role") == 0, F.col(c)).alias(c)
-                       for c in rep.columns])
-
-    part = Window.partitionBy(key, "_tb", "_role")
-    by_row = part.orderBy("_us", tie)
-    prior_rows = by_row.rowsBetween(Window.unboundedPreceding, -1)
-    upto = part.orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
-
-    def before(days: int):
-        # Everything strictly older than t - days: an incremental (running) frame.
-        return part.orderBy("_us").rangeBetween(Window.unboundedPreceding, -days * MICROS_PER_DAY - 1)
-
-    # Distinct values in [t - d, t] from running counts: the rows of the frame minus those whose
-    # value already occurred earlier inside the frame. Row r repeats its value within d days when
-    # its previous same-value row is at most d days older (flag_in); a row whose next same-value row
-    # follows within d days (flag_out) stops being such a predecessor once it leaves the frame.
-    def same_value_flags(df, col, days):
-        pv = Window.partitionBy(key, "_tb", "_role", col).orderBy("_us", tie)
-        width = days * MICROS_PER_DAY
-        prev_us, next_us = F.lag("_us").over(pv), F.lead("_us").over(pv)
-        has = F.col(col).isNotNull()
-        return df.withColumns({
-            f"_in_{col}": (has & prev_us.isNotNull() & (F.col("_us") - prev_us <= width)).cast("int"),
-            f"_out_{col}": (has & next_us.isNotNull() & (next_us - F.col("_us") <= width)).cast("int"),
-        })
-
-    rep = same_value_flags(rep, "payment_method", 30)
-    rep = same_value_flags(rep, "shipping_country", 90)
-
-    def distinct_in(col, days):
-        present = F.count(col).over(upto) - F.coalesce(F.count(col).over(before(days)), F.lit(0))
-        repeats = (F.sum(f"_in_{col}").over(upto)
-                   - F.coalesce(F.sum(f"_out_{col}").over(before(days)), F.lit(0)))
-        return (present - repeats).cast("bigint")
-
-    # Money is summed as exact decimals so differences of running totals are exact.
-    dec = F.col("amount").cast("decimal(38,9)")
-    rep = rep.withColumn("_dec", dec)
-
-    def count_in(days):
-        return (F.count(F.lit(1)).over(upto) - F.coalesce(F.count(F.lit(1)).over(before(days)), F.lit(0)))
-
-    def sum_in(days):
-        return F.sum("_dec").over(upto) - F.coalesce(F.sum("_dec").over(before(days)), F.lit(0))
-
-    own_int = F.col("_own").cast("int")
-    w = rep.select(
-        "*",
-        F.coalesce(F.sum(own_int).over(prior_rows), F.lit(0)).alias("_n_local"),
-        F.coalesce(F.sum(F.when(F.col("_own"), F.col("amount"))).over(prior_rows),
-                   F.lit(0.0)).alias("_s_local"),
-        F.lag("_us").over(by_row).alias("_prev_local_us"),
-        sum_in(7).alias("_sum7"), count_in(7).alias("tx_count_7d"),
-        sum_in(30).alias("_sum30"), count_in(30).alias("tx_count_30d"),
-        sliding_max(key, "amount", 30 * MICROS_PER_DAY).alias("max_amount_30d"),
-        distinct_in("payment_method", 30).alias("num_payment_methods_30d"),
-        distinct_in("shipping_country", 90).alias("num_countries_90d"),
-    ).filter(F.col("_own") & (F.col("_role") == 0))
-    w = w.withColumns({
-        "total_spend_7d": F.col("_sum7").cast("double"),
-        "total_spend_30d": F.col("_sum30").cast("double"),
-        "avg_amount_30d": F.try_divide(F.col("_sum30").cast("double"), F.col("tx_count_30d")),
-        "tx_count_7d": F.col("tx_count_7d").cast("bigint"),
-        "tx_count_30d": F.col("tx_count_30d").cast("bigint"),
-    }).drop("_sum7", "_sum30", "_dec", "_in_payment_method", "_out_payment_method",
-            "_in_shipping_country", "_out_shipping_country")
-
-    j = w.join(buckets, [key, "_tb"], "inner")
-    n_before = (F.col("_n_prior") + F.col("_n_local")).cast("bigint")
-    s_before = F.col("_s_prior") + F.col("_s_local")
-    prev_us = F.coalesce(F.col("_prev_local_us"), F.col("_prev_bucket_us"))
-    gap = F.when(prev_us.isNull(), F.lit(FIRST_GAP_DAYS)).otherwise(
-        F.floor((F.col("_us") - prev_us) / F.lit(1_000_000)) / F.lit(86400.0))
-    out = j.withColumns({
-        "transactions_before": n_before,
-        "total_spend_before": s_before.cast("double"),
-        "avg_amount_before": F.when(n_before > 0, s_before.cast("double") / n_before).otherwise(F.lit(0.0)),
+ROLLUP_COLUMNS = ("customer_id", "day", "transactions", "total_amount", "max_amount", "payment_methods",
+                  "shipping_countries")
+
+
+def daily_rollup(silver: DataFrame) -> DataFrame:
+    """Totals of each customer and UTC day, which combine over any run of days.
+
+    Besides the ``ROLLUP_COLUMNS`` it holds the exact total and the first and last time (microseconds).
+    """
+    rows = silver.select("customer_id", F.to_date("transaction_date").alias("day"), fx.micros("transaction_date").alias("_us"),
+                         F.col("transaction_amount").alias("amount"), "payment_method",
+                         fx.country_from_address("shipping_address").alias("shipping_country"))
+    return rows.groupBy("customer_id", "day").agg(
+        F.count("*").alias("transactions"), F.sum(F.col("amount").cast("decimal(38,9)")).alias("exact_total"),
+        F.max("amount").alias("max_amount"), F.sort_array(F.collect_set("payment_method")).alias("payment_methods"),
+        F.sort_array(F.collect_set("shipping_country")).alias("shipping_countries"),
+        F.min("_us").alias("first_us"), F.max("_us").alias("last_us"),
+    ).withColumn("total_amount", F.col("exact_total").cast("double"))
+
+
+def _before_days(daily: DataFrame) -> DataFrame:
+    """Per customer-day: everything before it, and the whole days inside the frames that end on it."""
+    numbered = daily.withColumn("_day", F.unix_date("day"))
+    days = Window.partitionBy("customer_id").orderBy("_day")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+
+    def inside(width: int) -> WindowSpec:
+        return days.rangeBetween(1 - width, -1)
+
+    def values(column: str, width: int) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(column).over(inside(width))))
+
+    zero = F.lit(0).cast("decimal(38,9)")
+    return numbered.select(
+        "customer_id", "_day",
+        F.coalesce(F.sum("transactions").over(earlier), F.lit(0)).alias("_n"),
+        F.coalesce(F.sum("exact_total").over(earlier), zero).alias("_sum"),
+        F.min("first_us").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("_first_us"),
+        F.max("last_us").over(earlier).alias("_last_us"),
+        *[F.coalesce(F.sum("transactions").over(inside(d)), F.lit(0)).alias(f"_n{d}") for d in (7, 30)],
+        *[F.coalesce(F.sum("exact_total").over(inside(d)), zero).alias(f"_sum{d}") for d in (7, 30)],
+        F.max("max_amount").over(inside(30)).alias("_max30"),
+        values("payment_methods", 30).alias("_known_payment_method"),
+        values("shipping_countries", 90).alias("_known_shipping_country"))
+
+
+def _mark_values(rows: DataFrame, column: str, width: int) -> DataFrame:
+    """Mark the rows that tell when a value of ``column`` not met on the whole days lies in the frame.
+
+    Such a value is in the frame until its last row on the frame's first day, and again from its first
+    row on the frame's last day on; if the two overlap, always.
+    """
+    value = Window.partitionBy("customer_id", "_day", column)
+    in_role = Window.partitionBy("customer_id", "_day", column, "_role").orderBy("_time")
+    begin = F.min(F.when(F.col("_role") == 0, F.col("_time"))).over(value)
+    end = F.max(F.when(F.col("_role") == width, F.col("_time"))).over(value)
+    new = F.col(column).isNotNull() & ~F.array_contains(f"_known_{column}", F.col(column))
+    first = new & (F.col("_role") == 0) & F.lag("_time").over(in_role).isNull()
+    last = new & (F.col("_role") == width) & F.lead("_time").over(in_role).isNull()
+    gap = begin.isNull() | end.isNull() | (begin > end)
+    return rows.withColumns({f"_always_{column}": fx.flag(first & ~gap), f"_from_{column}": fx.flag(first & gap),
+                             f"_until_{column}": fx.flag(last & gap)})
+
+
+def customer_features(silver: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    """All 38 features plus ids, label and event time (columns not yet in model order).
+
+    ``daily`` is the stored ``daily_rollup`` of the same rows; without it, it is computed.
+    """
+    rows = transaction_flags(silver).withColumn("_us", fx.micros("transaction_date"))
+    rows = rows.withColumn("_own_day", F.floor(F.col("_us") / MICROS_PER_DAY).cast("int"))
+    rows = rows.withColumn("_time", F.col("_us") - F.col("_own_day") * F.lit(MICROS_PER_DAY))
+    # Role 0 is the row itself; the others are copies for the day on which a frame that begins here ends.
+    copies = rows.withColumn("_role", F.explode(F.array(*map(F.lit, (0, 7, 30, 90)))))
+    role = F.col("_role")
+    needed = {"amount": role < 90, "payment_method": (role == 0) | (role == 30), "shipping_country": (role == 0) | (role == 90)}
+    copies = copies.select("customer_id", "_time", "_role", (F.col("_own_day") + role).alias("_day"), *[
+        F.when(needed.get(c, role == 0), F.col(c)).alias(c) for c in rows.columns if c not in ("customer_id", "_time", "_own_day")])
+    before = _before_days(daily if daily is not None else daily_rollup(silver))
+    joined = copies.join(before, ["customer_id", "_day"])   # without copies for days that have no rows
+    joined = _mark_values(_mark_values(joined, "payment_method", 30), "shipping_country", 90)
+    joined = joined.withColumn("_exact", F.col("amount").cast("decimal(38,9)"))
+
+    part = Window.partitionBy("customer_id", "_day")
+    earlier = part.orderBy("_time", "transaction_id").rowsBetween(Window.unboundedPreceding, -1)
+    until = part.orderBy("_time").rangeBetween(Window.unboundedPreceding, 0)
+    since = part.orderBy(F.desc("_time")).rangeBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast("decimal(38,9)")
+
+    def of(wanted: int, column: str) -> Column:
+        return F.when(role == wanted, F.col(column))
+
+    def count_in(days: int) -> Column:
+        return F.count(of(0, "_time")).over(until) + F.col(f"_n{days}") + F.count(of(days, "_time")).over(since)
+
+    def sum_in(days: int) -> Column:
+        return (F.coalesce(F.sum(of(0, "_exact")).over(until), zero) + F.col(f"_sum{days}")
+                + F.coalesce(F.sum(of(days, "_exact")).over(since), zero)).cast("double")
+
+    def distinct_in(column: str) -> Column:
+        return (F.size(f"_known_{column}") + F.sum(f"_always_{column}").over(part) + F.sum(f"_from_{column}").over(until)
+                + F.sum(f"_until_{column}").over(since)).cast("bigint")
+
+    out = joined.select(
+        *[c for c in rows.columns if not c.startswith("_")], "_role", "_us", "_first_us",
+        (F.col("_n") + F.count(of(0, "_time")).over(earlier)).alias("transactions_before"),
+        (F.col("_sum") + F.coalesce(F.sum(of(0, "_exact")).over(earlier), zero)).cast("double").alias("total_spend_before"),
+        F.coalesce(F.max(of(0, "_us")).over(earlier), F.col("_last_us")).alias("_previous_us"),
+        sum_in(7).alias("total_spend_7d"), sum_in(30).alias("total_spend_30d"),
+        count_in(7).alias("tx_count_7d"), count_in(30).alias("tx_count_30d"),
+        F.greatest(F.max(of(0, "amount")).over(until), "_max30", F.max(of(30, "amount")).over(since)).alias("max_amount_30d"),
+        distinct_in("payment_method").alias("num_payment_methods_30d"),
+        distinct_in("shipping_country").alias("num_countries_90d"),
+    ).filter(role == 0)
+    return _ratios(out)
+
+
+def _ratios(rows: DataFrame) -> DataFrame:
+    """Features that follow from the counts, sums and times of a row's history and frames."""
+    since_previous = F.floor((F.col("_us") - F.col("_previous_us")) / F.lit(1_000_000)) / F.lit(86400.0)
+    out = rows.withColumns({
+        "avg_amount_before": F.when(F.col("transactions_before") > 0, F.col("total_spend_before") / F.col("transactions_before"))
+        .otherwise(F.lit(0.0)),
         "customer_tenure_days": F.floor((F.col("_us") - F.col("_first_us")) / F.lit(MICROS_PER_DAY)).cast("bigint"),
-        "days_since_last_tx": gap.cast("double"),
-    })
-    out = out.withColumns({
+        "days_since_last_tx": F.coalesce(since_previous, F.lit(FIRST_GAP_DAYS)).cast("double"),
         "is_new_customer": fx.flag(F.col("transactions_before") == 0),
-        "high_velocity": fx.flag(F.col("days_since_last_tx") < 0.25),
-        "amount_vs_avg": fx.safe_ratio("amount", "avg_amount_30d"),
-        "total_spend_7d": F.col("total_spend_7d").cast("double"),
-        "total_spend_30d": F.col("total_spend_30d").cast("double"),
+        "avg_amount_30d": F.try_divide("total_spend_30d", "tx_count_30d"),
     })
-    out = out.withColumn("is_high_amount_vs_hist",
-                         fx.flag((F.col("avg_amount_30d") > 0) & (F.col("amount_vs_avg") > 3)))
-    return out.drop("_us", "_b", "_tb", "_k", "_own", "_role", "_n_local", "_s_local", "_prev_local_us",
-                    "_n_prior", "_s_prior", "_first_us", "_prev_bucket_us")
-
-
-def customer_features(silver: DataFrame, bucket_days: int = 90) -> DataFrame:
-    """All 38 features plus ids, label and event time (columns not yet in model order)."""
-    flags = transaction_flags(silver)
-    return _window_features(flags, bucket_days, "customer_id", "transaction_date", "transaction_id")
+    out = out.withColumns({"high_velocity": fx.flag(F.col("days_since_last_tx") < 0.25),
+                           "amount_vs_avg": fx.safe_ratio("amount", "avg_amount_30d")})
+    return out.withColumn("is_high_amount_vs_hist", fx.flag((F.col("avg_amount_30d") > 0) & (F.col("amount_vs_avg") > 3))).drop(
+        "_us", "_role", "_first_us", "_previous_us")
 
 
-def training_features(silver: DataFrame, bucket_days: int = 90) -> DataFrame:
+def training_features(silver: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """The point-in-time training table: ids, the 38 features in model order, label, event time."""
-    f = customer_features(silver, bucket_days)
-    return f.select(
+    return customer_features(silver, daily).select(
         "transaction_id", "customer_id", *FEATURE_COLUMNS,
         F.coalesce(F.col("is_fraudulent"), F.lit(0)).cast("bigint").alias("final_label"),
         F.col("transaction_date").alias("event_timestamp"))
 
 
-def history_features(silver: DataFrame, bucket_days: int = 90) -> DataFrame:
-    return customer_features(silver, bucket_days).select(*HISTORY_COLUMNS)
+def history_features(silver: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    return customer_features(silver, daily).select(*HISTORY_COLUMNS)
 
 
-def rolling_features(silver: DataFrame, bucket_days: int = 90) -> DataFrame:
-    return customer_features(silver, bucket_days).select(*ROLLING_COLUMNS)
+def rolling_features(silver: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    return customer_features(silver, daily).select(*ROLLING_COLUMNS)
 
 
 def anomalous_transactions(training: DataFrame) -> DataFrame:

@@ -154,3 +154,33 @@ def data_version(silver: DataFrame, as_of: dt.date) -> DataFrame:
     h = F.substring(F.sha2(text, 256), 1, 8)
     return agg.select(F.concat(F.lit("dv_"), h, F.lit("_" + as_of.strftime("%Y%m%d"))).alias("data_version"),
                       F.size("c").cast("bigint").alias("commits"))
+
+
+COMPARED_COLUMNS = ("customer_id", "transaction_amount", "transaction_date", "is_fraudulent")
+
+
+def reconcile(source: DataFrame, lake: DataFrame, key: str = "transaction_id", amount: str = "transaction_amount",
+              columns: tuple[str, ...] = COMPARED_COLUMNS, tolerance: float = 0.005) -> DataFrame:
+    """Rows of two tables that don't agree: missing in the lake, extra there, or changed.
+
+    Both tables hold a key once. NULL equals only NULL; amounts may differ by ``tolerance``. Hashes of
+    equal rows would not do, as amounts are compared by distance.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        values = [F.col(c).cast("double").alias(c) if c == amount else F.col(c) for c in columns]
+        return df.select(key, F.struct(*values).alias(name))
+
+    both = side(source, "source").join(side(lake, "lake"), key, "full")
+
+    def differs(column: str) -> Column:
+        a, b = F.col("source")[column], F.col("lake")[column]
+        if column == amount:
+            return F.coalesce(F.abs(a - b) > tolerance, a.isNull() != b.isNull())
+        return ~a.eqNullSafe(b)
+
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in columns]))
+    status = (F.when(F.col("lake").isNull(), "missing").when(F.col("source").isNull(), "extra")
+              .when(F.size(changed) > 0, "changed"))
+    return both.withColumn("status", status).filter("status is not null").select(
+        key, "status", F.when(F.col("status") == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        F.col("source")[amount].alias("source_amount"), F.col("lake")[amount].alias("lake_amount"))

@@ -133,6 +133,41 @@ def join_outcomes(log: DataFrame, outcomes: DataFrame, horizon_days: int = 7) ->
         F.col("o.outcome_at").alias("outcome_at"), F.col("o.outcome_label").isNotNull().alias("labelled"))
 
 
+def threshold_report(predictions: DataFrame, steps: int = 100) -> DataFrame:
+    """Errors and money at stake for every cut-off k / ``steps`` of each model stage.
+
+    ``predictions`` has model_stage, fraud_probability, label (1 is fraud) and amount. The rows are
+    counted once, by the highest cut-off that still flags them; running sums give the rest.
+    """
+    score = F.col("fraud_probability")
+    near = F.floor(score * steps)   # off by one where the product is rounded
+    top = F.when(near / steps > score, near - 1).when((near + 1) / steps <= score, near + 1).otherwise(near)
+    fraud = F.coalesce(F.col("label") == 1, F.lit(False))
+    money = F.col("amount").cast("decimal(38,9)")
+    counted = predictions.groupBy("model_stage", F.greatest(F.lit(-1), F.least(F.lit(steps), top)).cast("int").alias("step")).agg(
+        F.count_if(fraud).alias("frauds"), F.count_if(~fraud).alias("others"),
+        F.sum(F.when(fraud, money)).alias("fraud_amount"), F.sum(F.when(~fraud, money)).alias("other_amount"))
+    grid = counted.select("model_stage").distinct().select("model_stage", F.explode(F.sequence(F.lit(-1), F.lit(steps))).alias("step"))
+    stage = Window.partitionBy("model_stage").orderBy("step")   # one row for each step
+    below = stage.rowsBetween(Window.unboundedPreceding, -1)
+    above = stage.rowsBetween(0, Window.unboundedFollowing)
+
+    def total(column: str, frame: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    sums = grid.join(counted, ["model_stage", "step"], "left").select(
+        "model_stage", "step", total("frauds", above).alias("tp"), total("others", above).alias("fp"), total("frauds", below).alias("fn"),
+        total("others", below).alias("tn"), total("fraud_amount", below).cast("double").alias("missed_amount"),
+        total("other_amount", above).cast("double").alias("blocked_amount")).filter("step >= 0")
+
+    def share(whole: Column) -> Column:
+        return F.coalesce(F.try_divide(F.col("tp"), whole), F.lit(0.0))
+
+    return sums.select("model_stage", (F.col("step") / steps).alias("threshold"), "tp", "fp", "fn", "tn",
+                       share(F.col("tp") + F.col("fp")).alias("precision"), share(F.col("tp") + F.col("fn")).alias("recall"),
+                       "missed_amount", "blocked_amount")
+
+
 def latest_metrics(runs: DataFrame) -> DataFrame:
     r = runs.filter((F.col("status") == "FINISHED") & F.col("stage").isNotNull())
     v = F.struct("run_id", "model_version", "ended_at", "accuracy", "f1", "roc_auc", "map50")

@@ -43,6 +43,13 @@ def materialized(spark: SparkSession, root: str, name: str,
     return spark.read.parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write an intermediate table of one job under the shared checkpoint folder and read it back."""
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def forget(spark: SparkSession) -> None:
     """Drop this session's registry entries (the files stay with the checkpoint folder)."""
     app = spark.sparkContext.applicationId

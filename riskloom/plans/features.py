@@ -20,6 +20,7 @@ QUERIES = (
     "transaction_flags",
     "history_features",
     "rolling_features",
+    "customer_daily_rollup",
     "anomalous_transactions",
 )
 
@@ -36,15 +37,20 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
     return materialized(spark, root, "silver", lambda: build_silver_table(spark, root))
 
 
+def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals of every customer, written once and shared by the history and frame features."""
+    return materialized(spark, root, "daily", lambda: history.daily_rollup(silver(spark, root)))
+
+
 def training(spark: SparkSession, root: str) -> DataFrame:
     """The training table, written once per session and tables folder and shared by reports."""
     return materialized(spark, root, "training",
-                        lambda: history.training_features(silver(spark, root)))
+                        lambda: history.training_features(silver(spark, root), daily_rollup(spark, root)))
 
 
 def training_features(spark: SparkSession, root: str) -> DataFrame:
     """The 38-feature point-in-time training table, in model order (computed, not shared)."""
-    return history.training_features(silver(spark, root))
+    return history.training_features(silver(spark, root), daily_rollup(spark, root))
 
 
 def transaction_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -54,12 +60,17 @@ def transaction_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def history_features(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction's customer history before it: count, spend, mean, tenure, gap since the previous one."""
-    return history.history_features(silver(spark, root))
+    return history.history_features(silver(spark, root), daily_rollup(spark, root))
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 7, 30 and 90-day customer aggregates per transaction and the amount-to-average ratio."""
-    return history.rolling_features(silver(spark, root))
+    return history.rolling_features(silver(spark, root), daily_rollup(spark, root))
+
+
+def customer_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and day: transactions, spend, largest amount, payment methods and shipping countries."""
+    return daily_rollup(spark, root).select(*history.ROLLUP_COLUMNS)
 
 
 def anomalous_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -186,6 +197,12 @@ SELECT transaction_id, amount, quantity, country, device_type, payment_method, c
   is_very_new_account, risky_payment, risky_category, ip_prefix
 FROM flags2"""
 
+CUSTOMER_DAILY_ROLLUP_SQL = f"""WITH {SILVER_CTE},{FLAGS_CTE}
+SELECT customer_id, CAST(transaction_date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS transactions,
+  sum(amount) AS total_amount, max(amount) AS max_amount,
+  list_sort(list(DISTINCT payment_method)) AS payment_methods, list_sort(list(DISTINCT shipping_country)) AS shipping_countries
+FROM flags2 GROUP BY ALL"""
+
 HISTORY_FEATURES_SQL = f"""WITH {TRAINING_CTES}
 SELECT transaction_id, customer_id, transactions_before, total_spend_before, avg_amount_before,
   customer_tenure_days, days_since_last_tx, is_new_customer, high_velocity

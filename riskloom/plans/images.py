@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import images
-from riskloom.plans.catalog import materialized
+from riskloom.operators import detector, images
+from riskloom.plans.catalog import materialized, stored
 from riskloom.sources import messages as msg
 from riskloom.sources.tables import load
 
@@ -23,6 +23,7 @@ QUERIES = (
     "detect_objects",
     "preannotation_tasks",
     "extract_boxes",
+    "evaluate_detector",
     "accept_predictions",
     "box_training_set",
     "split_by_image",
@@ -94,6 +95,12 @@ def extract_boxes(spark: SparkSession, root: str) -> DataFrame:
     return images.extract_boxes(load(spark, root, "review_tasks"))
 
 
+def evaluate_detector(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and average precision of the detector per class, against human boxes."""
+    return detector.evaluate_detector(load(spark, root, "detections"), load(spark, root, "review_tasks"),
+                                      extract_boxes(spark, root), stored)
+
+
 def accept_predictions(spark: SparkSession, root: str) -> DataFrame:
     """First-prediction boxes of image tasks nobody annotated."""
     return images.accept_predictions(load(spark, root, "review_tasks"))

@@ -25,6 +25,7 @@ QUERIES = (
     "feature_importance",
     "batch_scoring",
     "explain_shap",
+    "explain_high_risk",
     "explain_importance",
     "score_models",
     "inference_features",
@@ -88,12 +89,16 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return models.feature_importance(model(spark, root), spark=spark)
 
 
+def adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Every training row scored and adjusted by the live rules."""
+    s = scored(spark, root, training(spark, root)).select("transaction_id", "fraud_probability")
+    return rules.adjust_scores(s, events.velocity(spark, root))
+
+
 def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Every training row scored, adjusted by live rules, with decision and risk level."""
-    s = scored(spark, root, training(spark, root)).select("transaction_id", "fraud_probability")
-    adj = rules.adjust_scores(s, events.velocity(spark, root))
     d = rules.decide(F.col("adjusted_score"))
-    return adj.select("transaction_id", "fraud_probability", "adjusted_score",
+    return adjusted(spark, root).select("transaction_id", "fraud_probability", "adjusted_score",
                       d["decision"].alias("decision"), d["risk_level"].alias("risk_level"))
 
 
@@ -108,14 +113,26 @@ def forest_trees(spark: SparkSession, root: str) -> list:
     return trees
 
 
-def shap_values(spark: SparkSession, root: str, all_features: bool = False) -> DataFrame:
-    enc = models.encode_for_model(_rows(spark, root, "test"), train_contract(spark, root))
-    return explain.explain(enc, forest_trees(spark, root), FEATURE_COLUMNS, all_features=all_features)
+def explained(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Exact contributions of all features to the score of each training-table row in ``rows``."""
+    encoded = models.encode_for_model(rows, train_contract(spark, root))
+    return explain.explain(encoded, forest_trees(spark, root), FEATURE_COLUMNS)
 
 
 def explain_shap(spark: SparkSession, root: str) -> DataFrame:
     """Top five exact Shapley contributions per test transaction, with the shared base value."""
-    return shap_values(spark, root).select("transaction_id", "feature", "contribution", "base_value", "rank")
+    return explain.top_factors(explained(spark, root, _rows(spark, root, "test")))
+
+
+def explain_high_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Why each transaction that the live rules decide as fraud was scored so: top factors and fired rules."""
+    flagged = materialized(spark, root, "flagged", lambda: adjusted(spark, root).filter(
+        rules.decide(F.col("adjusted_score"))["decision"] == 1).select("transaction_id", "fraud_probability", "adjusted_score", "rules"))
+    rows = training(spark, root).join(flagged.select("transaction_id"), "transaction_id", "left_semi")
+    rest = F.aggregate(F.slice("factors", 6, len(FEATURE_COLUMNS)), F.lit(0.0), lambda total, f: total + f["contribution"])
+    return flagged.join(explained(spark, root, rows), "transaction_id").select(
+        "transaction_id", "fraud_probability", "adjusted_score", "base_value", F.slice("factors", 1, 5).alias("factors"),
+        rest.alias("other_contribution"), "rules")
 
 
 def explain_importance(spark: SparkSession, root: str) -> DataFrame:

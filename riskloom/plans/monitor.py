@@ -12,7 +12,7 @@ from riskloom.operators import drift, monitoring, quality, retrieval
 from riskloom.operators.events import latest_online_row
 from riskloom.plans import events
 from riskloom.plans.events import VELOCITY_CTE
-from riskloom.plans.features import TRAINING_CTES, silver, training
+from riskloom.plans.features import SILVER_CTE, TRAINING_CTES, silver, training
 from riskloom.sources.tables import load
 from riskloom.streaming.evaluation import running_accuracy
 
@@ -27,6 +27,7 @@ QUERIES = (
     "evaluate_stream",
     "rolling_performance",
     "performance_degradation",
+    "threshold_report",
     "latest_metrics",
     "serving_metrics",
     "serving_alerts",
@@ -78,6 +79,21 @@ def performance_degradation(spark: SparkSession, root: str, as_of: dt.datetime =
     return monitoring.performance_degradation(_log(spark, root), as_of)
 
 
+def labelled_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Scored requests with their best-known label and the transaction's amount (0 if it isn't known)."""
+    log = _log(spark, root).filter("status = 'ok' and fraud_probability is not null")
+    outcomes = monitoring.join_outcomes(log, load(spark, root, "fraud_outcomes")).select("result_id", "outcome_label")
+    amounts = silver(spark, root).select("transaction_id", "transaction_amount")
+    rows = log.join(outcomes, "result_id").join(amounts, "transaction_id", "left")
+    return rows.select("model_stage", "fraud_probability", F.coalesce("outcome_label", "actual_label").alias("label"),
+                       F.coalesce("transaction_amount", F.lit(0.0)).alias("amount")).filter("label is not null")
+
+
+def threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    """Errors, missed fraud and blocked business for every possible fraud cut-off of each model stage."""
+    return monitoring.threshold_report(labelled_predictions(spark, root))
+
+
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Newest finished run metrics per model and stage."""
     return monitoring.latest_metrics(load(spark, root, "model_runs"))
@@ -320,6 +336,32 @@ SELECT p.result_id, p.transaction_id, p.model_stage, c.outcome_label, c.reported
   c.outcome_label IS NOT NULL AS labelled
 FROM prediction_log p LEFT JOIN c ON c.result_id = p.result_id AND c.rn = 1"""
 
+THRESHOLD_REPORT_SQL = f"""
+WITH {SILVER_CTE},
+c AS (
+  SELECT p.result_id, o.outcome_label,
+    row_number() OVER (PARTITION BY p.result_id ORDER BY o.reported_at DESC, o.outcome_label DESC) AS rn
+  FROM prediction_log p JOIN fraud_outcomes o ON o.transaction_id = p.transaction_id
+   AND o.reported_at >= p.request_timestamp AND o.reported_at <= p.request_timestamp + INTERVAL 7 DAY
+),
+p AS (
+  SELECT p.model_stage, p.fraud_probability AS score, coalesce(c.outcome_label, p.actual_label) = 1 AS fraud,
+    coalesce(s.transaction_amount, 0) AS amount
+  FROM prediction_log p LEFT JOIN c ON c.result_id = p.result_id AND c.rn = 1
+    LEFT JOIN silver s ON s.transaction_id = p.transaction_id
+  WHERE p.status = 'ok' AND p.fraud_probability IS NOT NULL AND coalesce(c.outcome_label, p.actual_label) IS NOT NULL
+),
+t AS (
+  SELECT model_stage, k / 100.0::DOUBLE AS threshold,
+    count(*) FILTER (score >= k / 100.0::DOUBLE AND fraud) AS tp, count(*) FILTER (score >= k / 100.0::DOUBLE AND NOT fraud) AS fp,
+    count(*) FILTER (score < k / 100.0::DOUBLE AND fraud) AS fn, count(*) FILTER (score < k / 100.0::DOUBLE AND NOT fraud) AS tn,
+    coalesce(sum(amount) FILTER (score < k / 100.0::DOUBLE AND fraud), 0) AS missed_amount,
+    coalesce(sum(amount) FILTER (score >= k / 100.0::DOUBLE AND NOT fraud), 0) AS blocked_amount
+  FROM p, range(101) r(k) GROUP BY ALL
+)
+SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall FROM t"""
+
 LATEST_METRICS_SQL = """
 SELECT model_name, stage, run_id, model_version, ended_at, accuracy, f1, roc_auc, map50 FROM (
   SELECT *, row_number() OVER (PARTITION BY model_name, stage ORDER BY ended_at DESC NULLS LAST, run_id DESC) AS rn

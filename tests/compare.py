@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = (
     "transactions_raw", "topic_messages", "ingest_audit", "review_tasks", "webhook_events",
     "prediction_log", "fraud_outcomes", "image_manifest", "image_objects", "image_pixels", "detections",
-    "model_runs", "llm_responses",
+    "model_runs", "llm_responses", "operational_transactions",
 )
 
 

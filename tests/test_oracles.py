@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same
 
-MODULES = ("features", "explore", "pipeline", "events", "monitor", "scoring", "images", "responses")
+MODULES = ("features", "explore", "pipeline", "events", "monitor", "scoring", "images", "responses", "investigate")
 
 
 def _cases():

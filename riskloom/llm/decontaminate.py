@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.shingles import CASELESS, prefix_sums, span_hashes, word_spans
-from riskloom.llm.texts import stored, utf8_slices
+from riskloom.llm.texts import Scratch, utf8_slices
 
 BUCKETS = 1 << 14      # hashed vocabulary of the latent space
 RANK = 64
@@ -33,6 +33,7 @@ SHARED = 0.7           # share of an item's words that a leak holds in order
 HALF, ANSWER = 0.5, 0.8
 MAX_ITEMS = 100_000    # benchmarks are small; a larger one must be split by the caller
 SLICE = 1 << 17
+TASK_BYTES = 1 << 28    # text that a task reads when the space is fitted
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +52,10 @@ def _buckets(words: np.ndarray) -> np.ndarray:
 
 
 def _summed(docs: DataFrame, per_slice, width: int) -> np.ndarray:
-    """Sum a BUCKETS × width matrix over all documents: in each task, then by row across tasks."""
+    """Sum a BUCKETS × width matrix over all documents: in each task, then by row across tasks.
+
+    A task's matrix takes a few megabytes, so tasks should read far more text than that.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((BUCKETS, width))
         for batch in batches:
@@ -100,11 +104,15 @@ def fit_space(docs: DataFrame) -> np.ndarray:
             own, passage = column[a:b], value[a:b]
             total[own] += passage[:, None] * (passage @ random[own])
 
-    docs = stored(docs.select("text").distinct(), "distinct-texts")
+    scratch = Scratch(docs.sparkSession)
+    docs = scratch.store(docs.select("text").distinct(), "distinct-texts")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES))
     counted = _summed(docs, count, 2)
     rarity = np.log((2 + counted[0, 1]) / (1 + counted[:, 0])) ** 2   # above 0 for words in every passage
     random = np.random.default_rng(3).normal(size=(BUCKETS, COMMON + RANK)).astype(np.float32)
     directions = np.linalg.svd(_summed(docs, project, COMMON + RANK), full_matrices=False)[0][:, COMMON:]
+    scratch.drop()
     return (rarity[:, None] * directions).astype(np.float32)
 
 

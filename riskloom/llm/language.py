@@ -89,12 +89,13 @@ def fit(labelled: DataFrame, max_documents: int = TRAIN_DOCUMENTS) -> LanguageMo
 
     With more rows than ``max_documents``, a sample of about that size is drawn by a hash of the
     text, so that equal inputs give equal models. Whole texts are counted in the tasks; the driver
-    gets one count for each language and bucket.
+    gets one count for each language and bucket. Without any labelled row the model knows no language
+    and answers ``und``.
     """
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     documents = labelled.filter(F.col("lang").isNotNull()).select("lang").count()
     if documents == 0:
-        raise ValueError("no document with a language to learn from")
+        return LanguageModel([UNKNOWN], np.zeros(1), np.zeros((len(ORDERS) * BUCKETS, 1), np.float32))
     if documents > max_documents:
         share = int(max_documents / documents * 1_000_000)
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)

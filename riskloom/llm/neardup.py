@@ -2,10 +2,11 @@
 
 Documents are nodes and a link is a Jaccard similarity of at least ``similarity`` between their sets
 of word shingles. Equal sets are merged first, so copies cost one comparison however many there are.
-Band hashes of the sketches tie the remaining sets into candidate groups. Inside a group every pair
-is judged: by the sketch, and if that leaves the link possible, on the full sets. A group larger
-than a block is judged block against block in separate tasks, and a task returns a spanning forest,
-never all pairs.
+Sets that share a band hash of their sketches may be alike. First each set is judged against the
+least one that it shares a band with, which connects most near copies at linear cost. Only where a
+band still holds sets that are not connected, those are judged against all others there: by the
+sketch, and if that leaves the link possible, on the full sets. Large groups are judged in blocks,
+and a task returns a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import components, forest
 from riskloom.llm.shingles import bands, shingle_sets, sketch
-from riskloom.llm.texts import stored, utf8_slices
+from riskloom.llm.texts import Scratch, utf8_slices
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -63,9 +64,10 @@ def judge(members: pd.DataFrame, words: int, similarity: float) -> pd.DataFrame:
         some = texts[part:part + 64]
         sets += shingle_sets(np.frombuffer(b"".join(some), np.uint8), np.cumsum([0, *map(len, some)]), words)
     ids, sizes = members["doc_id"].to_numpy(), np.array([len(s) for s in sets])
+    _, root = np.unique(members["label"], return_inverse=True)   # what is connected already isn't judged again
     marks = np.array([sketch(s, COORDINATES) if len(s) else np.zeros(COORDINATES, np.uint64) for s in sets])
     block = members["block"].to_numpy()
-    root, enough = np.arange(len(ids)), _least_agreement(similarity)
+    enough = _least_agreement(similarity)
     first = np.flatnonzero(block == block.min())
     second = np.flatnonzero(block == block.max())
     left, right = [], []
@@ -86,31 +88,65 @@ def judge(members: pd.DataFrame, words: int, similarity: float) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(("a", "b"), forest(np.array(left, np.int64), np.array(right, np.int64)))))
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
+def _tasks_with_least(banded: DataFrame) -> DataFrame:
+    """Each set together with the least one that it shares a band with, up to a block of sets in a task."""
+    pairs = banded.groupBy("rep").agg(F.min("hub").alias("hub")).filter("rep != hub")
+    sized = pairs.join(pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "hub")
+    members = sized.select(F.col("rep").alias("doc_id"), F.col("hub").alias("task"),
+                           F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("low"), F.lit(1).alias("block"))
+    hubs = members.select(F.col("task").alias("doc_id"), "task", "low", F.lit(0).alias("block")).distinct()
+    return members.unionByName(hubs).withColumn("high", F.col("low")).withColumn("label", F.col("doc_id"))
+
+
+def _tasks_within_bands(banded: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sets of bands that hold sets not connected yet, block against block.
+
+    The members of a group's largest connected part are judged against the others, not each other.
+    """
+    known = banded.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("label", F.coalesce("component", "rep"))
+    unsettled = known.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a < b").select("band")
+    known = known.join(unsettled, "band", "left_semi")
+    groups = components(known.select("rep", "hub")).select(F.col("node").alias("rep"), F.col("component").alias("task"))
+    members = groups.join(known.select("rep", "label").distinct(), "rep")
+    largest = members.groupBy("task", "label").agg(F.count("*").alias("n")).groupBy("task").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.ceil(F.max("n") / BLOCK).alias("mains"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("others"))
+    placed = members.join(largest, "task").withColumn("in_main", F.col("label") == F.col("main"))
+    block = F.when(F.col("in_main"), F.col("others") + F.pmod(F.xxhash64("rep"), F.col("mains"))).otherwise(
+        F.pmod(F.xxhash64("rep"), F.col("others")))
+    last = F.when(F.col("in_main"), F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
+    return placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
+        F.col("rep").alias("doc_id"), "task", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "label")
+
+
+def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,
+                    scratch: Scratch | None = None) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by near-equal texts.
 
     Returns doc_id, n_shingles, component_id (the least doc_id reachable over links) and kept
     (doc_id = component_id). A text without words links with nothing. Rows that repeat a doc_id are
     one document. A NULL doc_id is kept and links with nothing. Other columns are not read.
+    The result reads the tables of ``scratch``, which the caller may drop after writing it.
     """
+    scratch = scratch or Scratch(docs.sparkSession)
     same = ["n_shingles", "sum_hash", "xor_hash"]
-    sketches = stored(document_sketches(docs, words), "sketches")
-    classes = stored(sketches.filter("n_shingles > 0").groupBy(*same).agg(
+    sketches = scratch.store(document_sketches(docs, words), "sketches")
+    classes = scratch.store(sketches.filter("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("rep"), F.first("bands").alias("bands")).filter("rep is not null"), "classes")
     banded = classes.select("rep", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("rep").alias("hub"), F.max("rep").alias("top")).filter("hub < top").drop("top")
-    groups = components(banded.join(hubs, "band").select("rep", "hub"))
-    sized = groups.join(groups.groupBy("component").agg(
-        F.ceil(F.count("node") / BLOCK).cast("int").alias("blocks")), "component")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = sized.select(F.col("node").alias("doc_id"), "component", "blocks", block.alias("block"))
-    tasks = (docs.select("doc_id", "text").join(placed, "doc_id")
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    links = tasks.groupBy("component", "low", "high").applyInPandas(
-        lambda members: judge(members, words, similarity), "a long, b long")
-    of_class = classes.select(*same, "rep").join(
-        components(links).withColumnRenamed("node", "rep"), "rep", "left")
+    banded = scratch.store(banded.join(hubs, "band"), "bands")
+    texts = scratch.store(docs.select("doc_id", "text").join(
+        banded.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
+
+    def judged(tasks: DataFrame) -> DataFrame:
+        return scratch.store(texts.join(tasks, "doc_id").groupBy("task", "low", "high").applyInPandas(
+            lambda members: judge(members, words, similarity), "a long, b long"), "links")
+
+    links = judged(_tasks_with_least(banded))
+    links = links.unionByName(judged(_tasks_within_bands(banded, components(links))))
+    of_class = classes.select(*same, "rep").join(components(links).withColumnRenamed("node", "rep"), "rep", "left")
     linked = sketches.select("doc_id", *same).join(of_class, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id"))
     return linked.select("doc_id", "n_shingles", component.alias("component_id"),

@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from riskloom.llm.shingles import mix, prefix_sums, span_hashes
 from riskloom.llm.suffixes import DEPTH, same_start, sort_suffixes, words
-from riskloom.llm.texts import stored, utf8_slices
+from riskloom.llm.texts import Scratch, utf8_slices
 
 LENGTH = 100
 GRAM = 32
@@ -204,17 +204,19 @@ def repeated_windows(batches: list[pa.RecordBatch], length: int) -> pa.RecordBat
                             pa.array((last - first + 1).astype(np.int32))], ["doc_id", "at", "windows"])
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, scratch: Scratch | None = None) -> DataFrame:
     """Runs of repeated windows as (doc_id, at, windows); ``at`` counts from ``base`` of the text."""
-    judged = stored(_judged(_fragment_rows(docs, length, gram)), "fragments")
-    pieces = stored(_cut_out(docs, judged.filter("not repeated"), length), "fragment-texts")
+    scratch = scratch or Scratch(docs.sparkSession)
+    judged = scratch.store(_judged(_fragment_rows(docs, length, gram)), "fragments")
+    pieces = scratch.store(_cut_out(docs, judged.filter("not repeated"), length), "fragment-texts")
     large = F.col("members") > LARGE_BUCKET
     return (judged.filter("repeated").select("doc_id", "at", "windows")
             .unionByName(_sort_buckets(pieces.filter(~large), length))
             .unionByName(_single_windows(pieces.filter(large), length)))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False,
+                   scratch: Scratch | None = None) -> DataFrame:
     """Remove repeated substrings from every row of ``docs`` (doc_id, text).
 
     Returns the columns of ``docs`` without those named here, then n_bytes, n_removed, n_spans
@@ -222,12 +224,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool
     shrinks to the characters that lie in it entirely, so that ``kept`` stays valid UTF-8. A NULL
     text is empty; texts shorter than ``length`` lose nothing. A NULL doc_id comes before all others;
     texts that share a doc_id are told apart and ordered by a hash; rows alike in both are one
-    document and get equal results.
+    document and get equal results. The result reads a table of ``scratch``, which the caller may drop
+    after writing it.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     named = docs.drop(*added, "base", "marks", "source_doc_id").withColumn("source_doc_id", F.col("doc_id")).withColumn(
         "doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    spans = repeated_spans(named.select("doc_id", "text"), length)
+    scratch = scratch or Scratch(docs.sparkSession)
+    spans = scratch.store(repeated_spans(named.select("doc_id", "text"), length, scratch=scratch), "spans")
+    scratch.drop(keep=1)
     joined = _with_lists(named, spans, "left").drop("base", "doc_id").withColumnRenamed("source_doc_id", "doc_id")
     result = T.StructType([*[f for f in joined.schema if f.name != "marks"], *T.StructType.fromDDL(
         "n_bytes long, n_removed long, n_spans long, kept binary")])

@@ -12,37 +12,44 @@ from riskloom.llm.decontaminate import find_leaks
 from riskloom.llm.jobs import ranks_path
 from riskloom.llm.neardup import near_duplicates
 from riskloom.llm.substrings import remove_repeats
-from riskloom.llm.texts import stored
+from riskloom.llm.texts import Scratch, stored
 from riskloom.sources.tables import load
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letters; no language can be told for them."""
-    model = language.fit(docs)
-    labelled = language.predict(docs, model)
-    return labelled.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Label documents without a language, and drop those without letters, for which none can be told."""
+    labelled = language.predict(docs, language.fit(docs)).filter("score > 0")
+    told = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
+    return labelled.withColumn("lang", F.coalesce("lang", told)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least doc_id of each group of near copies."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
+    scratch = Scratch(spark)
+    kept = stored(near_duplicates(docs, scratch=scratch).filter("kept").select("doc_id").distinct(), "kept")
+    scratch.drop()
     return docs.filter("doc_id is null").unionByName(docs.join(kept, "doc_id", "left_semi").select(*docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that also stand in an earlier document; drop documents with nothing else in them."""
-    cut = remove_repeats(docs, whole_characters=True).withColumn("text", F.decode("kept", "UTF-8"))
-    if "n_chars" in docs.columns:
-        kind = dict(docs.dtypes)["n_chars"]
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return cut.filter("n_removed = 0 or trim(text) != ''").select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    row = F.struct(F.lit(True).alias("present"), *others)   # keeps their names apart from those of the operator
+    cut = remove_repeats(docs.select("doc_id", "text", row.alias("row")), whole_characters=True)
+    changed = F.col("n_removed") > 0
+    columns = {"doc_id": F.col("doc_id"), "text": F.when(changed, F.decode("kept", "UTF-8")).otherwise(F.col("text")),
+               **{c: F.col("row")[c] for c in others}}
+    if "n_chars" in others:
+        columns["n_chars"] = F.when(changed, F.char_length(columns["text"]).cast(dict(docs.dtypes)["n_chars"])).otherwise(columns["n_chars"])
+    kept = cut.filter(~changed | (F.trim(columns["text"]) != ""))
+    return kept.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, load(spark, root, "benchmark")).select("doc_id").distinct()
+    leaks = stored(find_leaks(docs, load(spark, root, "benchmark")).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

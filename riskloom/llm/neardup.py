@@ -4,9 +4,9 @@ Documents are nodes and a link is a Jaccard similarity of at least ``similarity`
 of word shingles. Equal sets are merged first, so copies cost one comparison however many there are.
 Sets that share a band hash of their sketches may be alike. First each set is judged against the
 least one that it shares a band with, which connects most near copies at linear cost. Only where a
-band still holds sets that are not connected, those are judged against all others there: by the
-sketch, and if that leaves the link possible, on the full sets. Large groups are judged in blocks,
-and a task returns a spanning forest, never all pairs.
+band still holds sets that are not connected, those are judged against all others there. Judging
+compares full sets. Large groups are judged in blocks, and a task returns a spanning forest, never all
+pairs.
 """
 
 from __future__ import annotations
@@ -27,12 +27,7 @@ WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 128     # with bands of 4 rows a pair at similarity 0.8 is missed once in 20 million
 BAND_ROWS = 4
-BLOCK = 256           # documents judged against each other at once
-
-
-def _least_agreement(similarity: float) -> int:
-    """Coordinates that must agree, six standard deviations below the mean at ``similarity``."""
-    return int(COORDINATES * similarity - 6 * (COORDINATES * similarity * (1 - similarity)) ** 0.5)
+BLOCK = 512           # documents of a block; two blocks are judged against each other in a task
 
 
 def document_sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -57,34 +52,39 @@ def document_sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def judge(members: pd.DataFrame, words: int, similarity: float) -> pd.DataFrame:
-    """Links within one block, or between two blocks, as a spanning forest."""
+    """Links within one block, or between two blocks, as a spanning forest.
+
+    A set's shingles are marked among all shingles of the task; counting marks gives the size of its
+    intersection with every other set at once.
+    """
     texts = [(t or "").encode() for t in members["text"]]
     sets: list[np.ndarray] = []
     for part in range(0, len(texts), 64):
         some = texts[part:part + 64]
         sets += shingle_sets(np.frombuffer(b"".join(some), np.uint8), np.cumsum([0, *map(len, some)]), words)
-    ids, sizes = members["doc_id"].to_numpy(), np.array([len(s) for s in sets])
-    _, root = np.unique(members["label"], return_inverse=True)   # what is connected already isn't judged again
-    marks = np.array([sketch(s, COORDINATES) if len(s) else np.zeros(COORDINATES, np.uint64) for s in sets])
-    block = members["block"].to_numpy()
-    enough = _least_agreement(similarity)
-    first = np.flatnonzero(block == block.min())
-    second = np.flatnonzero(block == block.max())
+    filled = np.array([i for i, s in enumerate(sets) if len(s)], int)   # sets without shingles link with nothing
+    if not len(filled):
+        return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
+    ids, block, sizes = members["doc_id"].to_numpy()[filled], members["block"].to_numpy()[filled], np.array([len(sets[i]) for i in filled])
+    _, root = np.unique(members["label"].to_numpy()[filled], return_inverse=True)   # what is connected isn't judged again
+    _, shingles = np.unique(np.concatenate([sets[i] for i in filled]), return_inverse=True)
+    begins = np.cumsum(sizes) - sizes
+    marked = np.zeros(shingles.max() + 1, np.int32)
+    percent = round(100 * similarity)
+    first, second = (np.flatnonzero(block == b) for b in (block.min(), block.max()))
+    within = np.concatenate([shingles[begins[j]:begins[j] + sizes[j]] for j in second])
+    starts = np.cumsum(sizes[second]) - sizes[second]
     left, right = [], []
     for i in first:
-        others = second[second > i] if block.min() == block.max() else second
-        likely = others[(marks[others] == marks[i]).sum(axis=1) >= enough]
-        for j in likely:
-            if root[i] == root[j]:
-                continue
-            low, high = sorted((sizes[i], sizes[j]))
-            if low == 0 or low < similarity * high:
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= round(100 * similarity) * (low + high - common):
-                left.append(ids[i])
-                right.append(ids[j])
-                root[root == root[j]] = root[i]
+        own = shingles[begins[i]:begins[i] + sizes[i]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[within], starts)
+        marked[own] = 0
+        near = second[(100 * common >= percent * (sizes[i] + sizes[second] - common)) & (root[second] != root[i])]
+        for j in near[np.unique(root[near], return_index=True)[1]]:   # one link to each part that isn't connected yet
+            left.append(ids[i])
+            right.append(ids[j])
+            root[root == root[j]] = root[i]
     return pd.DataFrame(dict(zip(("a", "b"), forest(np.array(left, np.int64), np.array(right, np.int64)))))
 
 

@@ -11,6 +11,7 @@ Within one task, a block's documents then fill its sequences without a gap.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,13 +30,18 @@ LENGTH = 2048       # tokens of a sequence
 PIECE = 64          # a document isn't cut into pieces shorter than this, except at the end of a sequence
 OWN_QUEUE = 0.01    # share of all tokens from which a source has a queue of its own; the others share one
 BLOCK = 256         # sequences filled in one task; the last task may fill nearly twice as many
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 20   # words whose ids a task remembers, about 200 MB
+SLICE = 1 << 21         # bytes of text encoded at once
+
+# Places between a letter or digit and punctuation, where the tokenizer always splits. Apostrophes can
+# begin a token like 's, so they stay where they are.
+WORD_ENDS = r"([A-Za-z0-9])([!-&(-/:-@\[-`{-~])", r"([!-&(-/:-@\[-`{-~])([A-Za-z0-9])"
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that never joins text across white space.
+    """Token ids of texts by a tokenizer that drops white space and never joins letters to punctuation.
 
-    Each distinct run of characters between white space is encoded once and looked up after that.
+    Each distinct word is encoded once and looked up after that.
     """
 
     def __init__(self, path: str):
@@ -43,21 +49,25 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True      # control strings within a text are ordinary text
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts back to back, ``end`` after each, and the offsets of the texts."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        apart = pc.fill_null(texts.cast(pa.large_string()), "")
+        for place in WORD_ENDS:
+            apart = pc.replace_substring_regex(apart, place, r"\1 \2")
+        split = pc.ascii_split_whitespace(apart)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
         new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = distinct
         for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = encoding.ids
-        coded = [*(self.known[w] for w in distinct), [end]]
-        sizes = np.array([len(c) for c in coded])
-        flat, first = np.concatenate([np.asarray(c, np.uint32) for c in coded]), np.cumsum(sizes) - sizes
+            self.known[word] = array("I", encoding.ids).tobytes()
+        coded = [*map(self.known.__getitem__, distinct), array("I", [end]).tobytes()]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        flat, first = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(sizes) - sizes
         text_ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
         order = np.insert(words.indices.to_numpy(), text_ends, len(coded) - 1)   # the end mark follows each text
         many = sizes[order]
@@ -72,7 +82,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
         encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
         before: dict[str, int] = {}
         for batch in batches:
-            for row, stop, _, _ in utf8_slices(batch, "text"):
+            for row, stop, _, _ in utf8_slices(batch, "text", SLICE):
                 some = batch.slice(row, stop - row)
                 ids, offsets = encoder.encode(some.column("text"), end)
                 sizes, position = np.diff(offsets), []

@@ -160,6 +160,7 @@ def test_packing_keeps_every_token_and_the_mixture(spark, words, tokenizer, monk
     rng = random.Random(4)
     docs = [(i, " ".join(words(rng.choice([3, 40, 200, 900]))), "abbccc"[i % 6]) for i in range(300)]
     docs += [(300, None, "a"), (301, "", None), (302, "Ünï <|endoftext|> é  x\x85y\t́z", "tiny"), (303, "   \n ", "tiny")]
+    docs += [(304, "It's \"fine\", isn't.'s it? x'll,'re a.b's--c 3.5% don''t [#tag]'d e.g.'ve", "tiny")]
     df = spark.createDataFrame([(*d, "0", 1) for d in docs], "doc_id long, text string, source string, start string, length int")
     found = packing.pack_documents(df, tokenizer, length=256).collect()
     sequences = check_packing(found, [d[:2] for d in docs], tokenizer, 256)

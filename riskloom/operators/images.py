@@ -74,24 +74,34 @@ def _with_objects(parsed: DataFrame, objects: DataFrame) -> DataFrame:
     return valid.join(listing, "storage_path", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
 
 
-def dead_letters(parsed: DataFrame, manifest: DataFrame, objects: DataFrame) -> DataFrame:
-    """Invalid messages as ``ValidationError``, and as ``StorageError`` those whose image is not in
-    the storage listing ``objects``. Messages of an image that is already known are repeats, not errors."""
-    def letters(rows: DataFrame, error: str) -> DataFrame:
-        return rows.select("kafka_partition", "kafka_offset", F.lit(error).alias("error_type"),
-                           F.col("msg_value").alias("original_value"))
+def _letters(rows: DataFrame, error: str) -> DataFrame:
+    return rows.select("kafka_partition", "kafka_offset", F.lit(error).alias("error_type"), F.col("msg_value").alias("original_value"))
 
+
+def dead_letters(parsed: DataFrame) -> DataFrame:
+    """Messages that are invalid, as ``ValidationError``."""
+    return _letters(parsed.filter(~F.col("valid")), "ValidationError")
+
+
+def storage_errors(parsed: DataFrame, manifest: DataFrame, objects: DataFrame) -> DataFrame:
+    """Valid messages whose image is not in the storage listing ``objects``, as ``StorageError``.
+
+    Messages of an image that is already known are repeats, not errors.
+    """
     place = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset")
     valid = _with_objects(parsed, objects)
     ingested = valid.filter("listed").groupBy("image_id").agg(F.min(place).alias("ingested"))
     missing = (valid.filter(~F.col("listed")).join(manifest.select("image_id").distinct(), "image_id", "left_anti")
                .join(ingested, "image_id", "left").filter(F.col("ingested").isNull() | (place < F.col("ingested"))))
-    return letters(parsed.filter(~F.col("valid")), "ValidationError").unionByName(letters(missing, "StorageError"))
+    return _letters(missing, "StorageError")
+
 
+def new_image_events(parsed: DataFrame, manifest: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+    """First valid message per image id, for images not yet in the manifest.
 
-def new_image_events(parsed: DataFrame, manifest: DataFrame, objects: DataFrame) -> DataFrame:
-    """First valid message per image id whose image is in storage, for images not yet in the manifest."""
-    v = _with_objects(parsed, objects).filter("listed")
+    With the storage listing ``objects``, messages whose image is gone don't count.
+    """
+    v = parsed.filter("valid") if objects is None else _with_objects(parsed, objects).filter("listed")
     meta = F.from_json(msg.get("obj", "metadata"), msg.JSON_MAP)
     v = v.select("kafka_timestamp", "kafka_partition", "kafka_offset",
                  msg.get("obj", "image_id").alias("image_id"),
@@ -169,18 +179,22 @@ FINGERPRINT_SCHEMA = T.StructType([T.StructField("image_id", T.StringType()),
                                    T.StructField("dhash", T.StringType())])
 
 
-def _area_resize(g: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Area-average resize (each output cell averages the source cells it covers)."""
-    h, w = g.shape
-    ys = np.linspace(0, h, out_h + 1)
-    xs = np.linspace(0, w, out_w + 1)
-    res = np.empty((out_h, out_w))
-    for i in range(out_h):
-        y0, y1 = int(np.floor(ys[i])), max(int(np.ceil(ys[i + 1])), int(np.floor(ys[i])) + 1)
-        for j in range(out_w):
-            x0, x1 = int(np.floor(xs[j])), max(int(np.ceil(xs[j + 1])), int(np.floor(xs[j])) + 1)
-            res[i, j] = g[y0:y1, x0:x1].mean()
-    return res
+def _area_resize(image: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    """Area-average resize: each output cell is the mean of the source cells it covers, even in part.
+
+    ``image`` holds whole numbers, with or without channels, so the running sums are exact.
+    """
+    def edges(size: int, out: int) -> tuple[np.ndarray, np.ndarray]:
+        at = np.linspace(0, size, out + 1)
+        low = np.floor(at[:-1]).astype(int)
+        return low, np.maximum(np.ceil(at[1:]).astype(int), low + 1)
+
+    (top, bottom), (left, right) = edges(image.shape[0], out_h), edges(image.shape[1], out_w)
+    sums = np.zeros((image.shape[0] + 1, image.shape[1] + 1, *image.shape[2:]), np.int64)
+    sums[1:, 1:] = image.astype(np.int64).cumsum(axis=0).cumsum(axis=1)
+    rows = sums[bottom] - sums[top]
+    area = np.multiply.outer(bottom - top, right - left).reshape(out_h, out_w, *[1] * (image.ndim - 2))
+    return (rows[:, right] - rows[:, left]) / area
 
 
 def _fingerprint_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,25 +234,14 @@ PADDING = 114   # grey level around a letterboxed image
 LETTERBOX_ROWS = 16   # images handed on at once; each takes over a megabyte
 
 
-def _resize_linear(image: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Bilinear resize between pixel centres, repeating the edge pixels."""
-    def axis(size: int, out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        at = ((np.arange(out) + 0.5) * size / max(out, 1) - 0.5).clip(0, size - 1)
-        low = at.astype(int)
-        return low, np.minimum(low + 1, size - 1), at - low
-
-    (top, bottom, y), (left, right, x) = axis(image.shape[0], out_h), axis(image.shape[1], out_w)
-    x, y = x[None, :, None], y[:, None, None]
-    rows = image[top] * (1 - y) + image[bottom] * y
-    return np.floor(rows[:, left] * (1 - x) + rows[:, right] * x + 0.5).astype(np.uint8)
-
-
 def letterbox_images(pixels: DataFrame, size: int = 640) -> DataFrame:
     """Each image resized to fit ``size`` × ``size`` with its aspect kept, centred on grey padding.
 
-    Returns the padded pixels with the scale and offsets that lead back to the original; an image whose
-    pixels do not match its dimensions has the status ``corrupt`` and no pixels.
+    Returns the padded pixels with the size and place of the image among them; an image whose pixels do
+    not match its dimensions has the status ``corrupt`` and NULLs.
     """
+    places = ["new_width", "new_height", "pad_left", "pad_top"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for part in range(0, len(pdf), LETTERBOX_ROWS):
@@ -246,20 +249,19 @@ def letterbox_images(pixels: DataFrame, size: int = 640) -> DataFrame:
                 for row in pdf.iloc[part:part + LETTERBOX_ROWS].itertuples(index=False):
                     image = _bgr(row)
                     if image is None:
-                        out.append((row.image_id, "corrupt", None, None, None, None))
+                        out.append((row.image_id, "corrupt", *[None] * 5))
                         continue
                     h, w = image.shape[:2]
                     scale = min(size / w, size / h)
                     new_h, new_w = int(h * scale), int(w * scale)
                     top, left = (size - new_h) // 2, (size - new_w) // 2
                     padded = np.full((size, size, 3), PADDING, np.uint8)
-                    padded[top:top + new_h, left:left + new_w] = _resize_linear(image, new_h, new_w)
-                    out.append((row.image_id, "ok", scale, left, top, padded.tobytes()))
-                yield pd.DataFrame(out, columns=["image_id", "status", "scale", "pad_left", "pad_top", "pixels"]).astype(
-                    {"pad_left": "Int32", "pad_top": "Int32", "scale": "float64"})
+                    padded[top:top + new_h, left:left + new_w] = np.floor(_area_resize(image, new_h, new_w) + 0.5)
+                    out.append((row.image_id, "ok", new_w, new_h, left, top, padded.tobytes()))
+                yield pd.DataFrame(out, columns=["image_id", "status", *places, "pixels"]).astype(dict.fromkeys(places, "Int32"))
 
     return pixels.select("image_id", "height", "width", "channels", "pixels").mapInPandas(
-        run, "image_id string, status string, scale double, pad_left int, pad_top int, pixels binary")
+        run, "image_id string, status string, new_width int, new_height int, pad_left int, pad_top int, pixels binary")
 
 
 DETECTION_SCHEMA = T.StructType([

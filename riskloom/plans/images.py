@@ -40,15 +40,13 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    """First valid message per new image that is in storage, as a validated ingest event."""
-    return images.new_image_events(_parsed(spark, root), load(spark, root, "image_manifest"),
-                                   load(spark, root, "image_objects"))
+    """First valid message per new image, as a validated ingest event."""
+    return images.new_image_events(_parsed(spark, root), load(spark, root, "image_manifest"))
 
 
 def image_ingest_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    """Image messages that are invalid or whose image is gone, with their position and error type."""
-    return images.dead_letters(_parsed(spark, root), load(spark, root, "image_manifest"),
-                               load(spark, root, "image_objects"))
+    """Invalid image messages with their position and error type."""
+    return images.dead_letters(_parsed(spark, root))
 
 
 def image_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -74,9 +72,14 @@ def letterbox_geometry(spark: SparkSession, root: str) -> DataFrame:
     return images.letterbox_geometry(load(spark, root, "image_manifest"))
 
 
+def letterboxed(spark: SparkSession, root: str) -> DataFrame:
+    """The padded 640 × 640 pixels of every image, written once for the detector."""
+    return materialized(spark, root, "letterboxed", lambda: images.letterbox_images(load(spark, root, "image_pixels")))
+
+
 def letterbox_images(spark: SparkSession, root: str) -> DataFrame:
-    """Each image fitted and padded to the 640 × 640 detector input."""
-    return images.letterbox_images(load(spark, root, "image_pixels"))
+    """How each image was fitted into the 640 × 640 detector input, with a digest of the pixels."""
+    return letterboxed(spark, root).withColumn("pixels_sha256", F.sha2("pixels", 256)).drop("pixels")
 
 
 def detect_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -170,24 +173,14 @@ iv AS (
          OR starts_with(json_extract_string(o, '$.storage_path'), 'lakefs://')
          OR starts_with(json_extract_string(o, '$.storage_path'), 'minio://')), false) AS valid
   FROM im
-),
-io AS (
-  SELECT *, json_extract_string(o, '$.image_id') AS image_id,
-    json_extract_string(o, '$.storage_path') IN (SELECT storage_path FROM image_objects WHERE storage_path IS NOT NULL) AS listed
-  FROM iv WHERE valid
 )"""
 
 IMAGE_INGEST_DEAD_LETTERS_SQL = f"""WITH {_IMG_CTE}
-SELECT kafka_partition, kafka_offset, 'ValidationError' AS error_type, msg_value AS original_value FROM iv WHERE NOT valid
-UNION ALL
-SELECT kafka_partition, kafka_offset, 'StorageError', msg_value FROM io
-WHERE NOT listed AND image_id NOT IN (SELECT image_id FROM image_manifest WHERE image_id IS NOT NULL)
-  AND NOT EXISTS (SELECT 1 FROM io AS e WHERE e.listed AND e.image_id = io.image_id
-    AND (e.kafka_timestamp, e.kafka_partition, e.kafka_offset) < (io.kafka_timestamp, io.kafka_partition, io.kafka_offset))"""
+SELECT kafka_partition, kafka_offset, 'ValidationError' AS error_type, msg_value AS original_value FROM iv WHERE NOT valid"""
 
 IMAGE_INGEST_STREAM_SQL = f"""WITH {_IMG_CTE},
-f AS (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY kafka_timestamp, kafka_partition, kafka_offset) AS rn
-      FROM io WHERE listed)
+iw AS (SELECT *, json_extract_string(o, '$.image_id') AS image_id FROM iv WHERE valid),
+f AS (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY kafka_timestamp, kafka_partition, kafka_offset) AS rn FROM iw)
 SELECT image_id, json_extract_string(o, '$.storage_path') AS storage_path,
   regexp_extract(json_extract_string(o, '$.storage_path'), '[^/]*$') AS filename,
   CASE WHEN contains(regexp_extract(json_extract_string(o, '$.storage_path'), '[^/]*$'), '.')

@@ -187,7 +187,8 @@ def start_image_ingest(spark: SparkSession, messages: DataFrame, manifest_path:
                 known = known.unionByName(spark.read.parquet(events_root).select("image_id"))
             except AnalysisException:
                 pass   # no image ingested yet
-            append_batch(images.dead_letters(parsed, known, objects), dead_letter_root, batch_id)
+            dead = images.dead_letters(parsed).unionByName(images.storage_errors(parsed, known, objects))
+            append_batch(dead, dead_letter_root, batch_id)
             new = images.new_image_events(parsed, known, objects).withColumn("ingest_date", F.to_date("captured_at"))
             append_batch(new, events_root, batch_id, partition_by="ingest_date")
         finally:

@@ -68,9 +68,9 @@ def test_letterbox_images(spark):
                                "image_id string, height int, width int, channels int, pixels binary")
     got = {r["image_id"]: r for r in images.letterbox_images(df, size=8).collect()}
     image = np.frombuffer(bytes(got["wide"]["pixels"]), np.uint8).reshape(8, 8, 3)
-    assert (got["wide"]["scale"], got["wide"]["pad_left"], got["wide"]["pad_top"]) == (2.0, 0, 2)
+    assert tuple(got["wide"])[2:6] == (8, 4, 0, 2)
     assert (image[:2] == 114).all() and (image[6:] == 114).all()
-    assert image[2:6, :, 0].tolist() == [[0, 25, 75, 125, 175, 160, 80, 40]] * 4
+    assert image[2:6, :, 0].tolist() == [[0, 0, 100, 100, 200, 200, 40, 40]] * 4
     assert got["bad"]["status"] == "corrupt" and got["bad"]["pixels"] is None and got["bad"]["pad_top"] is None
 
 

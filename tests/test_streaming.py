@@ -205,8 +205,9 @@ def test_image_ingest_stream_routes_and_survives_restart(spark):
     assert events["new-2"]["captured_at"] == dt.datetime(2025, 11, 1, 10)
     dead = sorted((r["kafka_offset"], r["error_type"]) for r in jobs.dead_letters(spark, dl).collect())
     assert dead == [(2, "ValidationError"), (3, "ValidationError"), (4, "ValidationError"), (7, "StorageError")]
-    batch = images.dead_letters(images.ingest_messages(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA)),
-                                spark.read.parquet(manifest), spark.read.parquet(objects))
+    parsed = images.ingest_messages(spark.createDataFrame(first + second, msg.MESSAGE_SCHEMA))
+    batch = images.dead_letters(parsed).unionByName(
+        images.storage_errors(parsed, spark.read.parquet(manifest), spark.read.parquet(objects)))
     assert sorted((r["kafka_offset"], r["error_type"]) for r in batch.collect()) == dead
 
 

@@ -265,6 +265,25 @@ def cdc_current_state(messages: DataFrame) -> DataFrame:
     return state_after(cdc_changes(messages))
 
 
+def transaction_versions(changes: DataFrame) -> DataFrame:
+    """Every state that each transaction had, with the time it was valid, from ``cdc_changes`` rows.
+
+    A change that repeats the state before it starts no version, and a delete ends the current one.
+    """
+    state = F.struct("customer_id", "amount", "event_time")
+    in_order = Window.partitionBy("transaction_id").orderBy("kafka_timestamp", "kafka_partition", "last_offset")
+    before = F.lag(F.struct("is_delete", state.alias("state"))).over(in_order)
+    marked = changes.withColumn("_before", before).withColumn("_starts", ~F.col("is_delete") & (
+        F.col("_before").isNull() | F.col("_before.is_delete") | ~F.col("_before.state").eqNullSafe(state)))
+    bounds = marked.filter("_starts or is_delete").select(
+        "transaction_id", "customer_id", "amount", "event_time", "_starts", F.col("kafka_timestamp").alias("valid_from"),
+        F.count_if("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("version"),
+        F.lead(F.struct("kafka_timestamp", "is_delete")).over(in_order).alias("_end"))
+    return bounds.filter("_starts").select(
+        "transaction_id", "version", "customer_id", "amount", "event_time", "valid_from",
+        F.col("_end.kafka_timestamp").alias("valid_to"), F.coalesce("_end.is_delete", F.lit(False)).alias("deleted"))
+
+
 def unknown_field_counts(messages: DataFrame) -> DataFrame:
     """How many change messages carry each top-level field outside the known mapping."""
     u = msg.unwrap(messages)

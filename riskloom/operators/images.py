@@ -129,6 +129,24 @@ def scan_new_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     return new.select("image_id", "storage_path", file_name(p).alias("filename"), file_format(p).alias("format"))
 
 
+def storage_audit(parsed: DataFrame, manifest: DataFrame, objects: DataFrame) -> DataFrame:
+    """Images that are known but not stored, stored but not known, or stored with another size.
+
+    An image is known from the ``manifest`` or from a valid message in ``parsed``.
+    """
+    registered = manifest.groupBy("storage_path").agg(F.min("file_size").alias("_least"), F.max("file_size").alias("_most"))
+    announced = parsed.filter("valid").select(msg.get("obj", "storage_path").alias("storage_path")).distinct().withColumn("announced", F.lit(True))
+    listed = objects.select("storage_path", "size_bytes").distinct()
+    every = registered.join(announced, "storage_path", "full").join(listed.withColumn("_listed", F.lit(True)), "storage_path", "full")
+    in_manifest, told = F.col("_least").isNotNull(), F.coalesce("announced", F.lit(False))
+    size, known = F.col("size_bytes"), in_manifest | told
+    problem = (F.when(F.col("_listed").isNull(), "missing_object")
+               .when(~known & F.col("storage_path").rlike(IMAGE_SUFFIX), "unregistered")
+               .when(in_manifest & ((F.col("_least") != size) | (F.col("_most") != size)), "size_mismatch"))
+    return every.select("storage_path", problem.alias("problem"), in_manifest.alias("in_manifest"), told.alias("announced"),
+                        "size_bytes").filter("problem is not null and storage_path is not null")
+
+
 # -- pixels -------------------------------------------------------------------------------------
 
 def _bgr(row) -> np.ndarray | None:
@@ -403,6 +421,12 @@ def split_by_image(boxes: DataFrame, share: float = 0.8, seed: int = 42) -> Data
     return h.select("image_id", F.when(train, "train").otherwise("val").alias("split"), "boxes")
 
 
+def split_report(splits: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Images, boxes and classes on each side of a ``split_by_image`` split."""
+    return boxes.join(splits.select("image_id", "split"), "image_id").groupBy("split").agg(
+        F.countDistinct("image_id").alias("images"), F.count(F.lit(1)).alias("boxes"), F.countDistinct("class_id").alias("classes"))
+
+
 @pandas_udf(T.StringType())
 def six_decimals(values: pd.Series) -> pd.Series:
     """Six decimals rounded from the exact binary value; the JVM rounds the shortest decimal text."""

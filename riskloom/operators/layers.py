@@ -200,6 +200,22 @@ def resolve_labels(df: DataFrame) -> DataFrame:
             .withColumn("event_timestamp", F.col("transaction_date")))
 
 
+def resolve_training_labels(training: DataFrame, outcomes: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """The best-known label of each training row: latest late outcome, else human review, else source label, else 0.
+
+    ``reviewed`` is silver with its reviews applied. ``label_changed`` tells whether the label differs
+    from the one that the row was trained with.
+    """
+    outcome = outcomes.groupBy("transaction_id").agg(F.max_by("outcome_label", F.struct("reported_at", "outcome_label")).alias("_outcome"))
+    known = training.select("transaction_id", "final_label").join(
+        reviewed.select("transaction_id", "reviewed_label", "is_fraudulent"), "transaction_id", "left").join(outcome, "transaction_id", "left")
+    sources = {"outcome": "_outcome", "review": "reviewed_label", "source": "is_fraudulent"}
+    label = F.coalesce(*sources.values(), F.lit(0)).cast("bigint")
+    source = F.coalesce(*[F.when(F.col(c).isNotNull(), name) for name, c in sources.items()], F.lit("default"))
+    return known.select("transaction_id", label.alias("label"), source.alias("label_source"),
+                        (label != F.col("final_label")).alias("label_changed"))
+
+
 def build_gold(silver: DataFrame, existing_gold: DataFrame | None = None,
                lookback_days: int | None = None, as_of: dt.datetime | None = None,
                ingestion_date: str = "ingestion_date") -> DataFrame:

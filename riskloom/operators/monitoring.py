@@ -133,6 +133,12 @@ def join_outcomes(log: DataFrame, outcomes: DataFrame, horizon_days: int = 7) ->
         F.col("o.outcome_at").alias("outcome_at"), F.col("o.outcome_label").isNotNull().alias("labelled"))
 
 
+def outcome_rate(joined: DataFrame) -> DataFrame:
+    """Share of each stage's predictions that have an outcome, from ``join_outcomes`` rows."""
+    return joined.groupBy("model_stage").agg(F.count(F.lit(1)).alias("predictions"), F.count_if("labelled").alias("labelled"),
+                                             F.avg(F.col("labelled").cast("int")).alias("outcome_rate"))
+
+
 def threshold_report(predictions: DataFrame, steps: int = 100) -> DataFrame:
     """Errors and money at stake for every cut-off k / ``steps`` of each model stage.
 

@@ -26,6 +26,7 @@ QUERIES = (
     "join_window_features",
     "upsert_online_features",
     "cdc_transactions_upsert",
+    "transaction_versions",
     "unknown_field_counts",
     "coerce_features",
 )
@@ -91,6 +92,11 @@ def cdc_transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
     return ev.cdc_current_state(load(spark, root, "topic_messages"))
 
 
+def transaction_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each transaction had and the time it was valid, for audits and disputes."""
+    return ev.transaction_versions(ev.cdc_changes(load(spark, root, "topic_messages")))
+
+
 def unknown_field_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many change events carry each field outside the known mapping."""
     return ev.unknown_field_counts(load(spark, root, "topic_messages"))
@@ -281,20 +287,38 @@ SELECT customer_id, transaction_id AS last_transaction_id, amount AS last_amount
   event_time + INTERVAL 3600 SECOND AS expires_at
 FROM r WHERE rn = 1"""
 
-CDC_TRANSACTIONS_UPSERT_SQL = f"""WITH {UNWRAP_CTE},
+_CHANGES_CTE = f"""{UNWRAP_CTE},
 t AS (
   SELECT kafka_timestamp, kafka_partition, kafka_offset, is_delete,
     {_f('transaction_id', "CASE WHEN is_delete AND env THEN before_rec ELSE rec END")} AS transaction_id,
     {_f('customer_id')} AS customer_id, {_dbl(_f('transaction_amount'))} AS amount,
     timezone('UTC', {_time(_f('transaction_date'))}) AS event_time
   FROM unw2
-),
+)"""
+
+CDC_TRANSACTIONS_UPSERT_SQL = f"""WITH {_CHANGES_CTE},
 r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id
         ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC) AS rn
       FROM t WHERE transaction_id IS NOT NULL)
 SELECT transaction_id, customer_id, amount, event_time, kafka_offset AS last_offset
 FROM r WHERE rn = 1 AND NOT is_delete"""
 
+TRANSACTION_VERSIONS_SQL = f"""WITH {_CHANGES_CTE},
+o AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_timestamp, kafka_partition, kafka_offset) AS place
+      FROM t WHERE transaction_id IS NOT NULL),
+s AS (
+  SELECT a.* FROM o a LEFT JOIN o b ON b.transaction_id = a.transaction_id AND b.place = a.place - 1
+  WHERE NOT a.is_delete AND (b.place IS NULL OR b.is_delete OR a.customer_id IS DISTINCT FROM b.customer_id
+    OR a.amount IS DISTINCT FROM b.amount OR a.event_time IS DISTINCT FROM b.event_time)
+),
+ends AS (SELECT transaction_id, place, kafka_timestamp, false AS deleted FROM s
+         UNION ALL SELECT transaction_id, place, kafka_timestamp, true FROM o WHERE is_delete)
+SELECT s.transaction_id, CAST(row_number() OVER (PARTITION BY s.transaction_id ORDER BY s.place) AS INTEGER) AS version,
+  s.customer_id, s.amount, s.event_time, s.kafka_timestamp AS valid_from, e.kafka_timestamp AS valid_to,
+  coalesce(e.deleted, false) AS deleted
+FROM s LEFT JOIN ends e ON e.transaction_id = s.transaction_id
+  AND e.place = (SELECT min(n.place) FROM ends n WHERE n.transaction_id = s.transaction_id AND n.place > s.place)"""
+
 _KNOWN = ", ".join(f"'{k}'" for k in (*msg.TRANSACTION_FIELDS, *[f.upper() for f in msg.TRANSACTION_FIELDS],
                                       *msg.METADATA_KEYS))
 

@@ -16,6 +16,7 @@ QUERIES = (
     "image_ingest_stream",
     "image_ingest_dead_letters",
     "image_scan",
+    "image_storage_audit",
     "image_quality",
     "image_fingerprints",
     "letterbox_geometry",
@@ -57,6 +58,11 @@ def image_scan(spark: SparkSession, root: str) -> DataFrame:
     return images.scan_new_files(listing, load(spark, root, "image_manifest"))
 
 
+def image_storage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, unregistered and wrongly sized images: what is known against what storage holds."""
+    return images.storage_audit(_parsed(spark, root), load(spark, root, "image_manifest"), load(spark, root, "image_objects"))
+
+
 def image_quality(spark: SparkSession, root: str) -> DataFrame:
     """Sharpness, brightness and contrast of each image's greyscale pixels."""
     return images.image_quality(load(spark, root, "image_pixels"))
@@ -191,6 +197,20 @@ SELECT image_id, json_extract_string(o, '$.storage_path') AS storage_path,
   kafka_offset
 FROM f WHERE rn = 1 AND image_id NOT IN (SELECT image_id FROM image_manifest WHERE image_id IS NOT NULL)"""
 
+IMAGE_STORAGE_AUDIT_SQL = f"""WITH {_IMG_CTE},
+told AS (SELECT DISTINCT json_extract_string(o, '$.storage_path') AS storage_path FROM iv WHERE valid),
+p AS (SELECT storage_path FROM told UNION SELECT storage_path FROM image_manifest UNION SELECT storage_path FROM image_objects),
+j AS (
+  SELECT p.storage_path, p.storage_path IN (SELECT storage_path FROM image_manifest) AS in_manifest,
+    p.storage_path IN (SELECT storage_path FROM told) AS announced, o.size_bytes,
+    EXISTS (SELECT 1 FROM image_manifest m WHERE m.storage_path = p.storage_path AND m.file_size <> o.size_bytes) AS differs
+  FROM p LEFT JOIN image_objects o USING (storage_path)
+)
+SELECT storage_path, 'missing_object' AS problem, in_manifest, announced, size_bytes FROM j WHERE size_bytes IS NULL
+UNION ALL SELECT storage_path, 'unregistered', in_manifest, announced, size_bytes FROM j
+  WHERE size_bytes IS NOT NULL AND NOT in_manifest AND NOT announced AND regexp_matches(lower(storage_path), '\\.(jpg|jpeg|png|webp)$')
+UNION ALL SELECT storage_path, 'size_mismatch', in_manifest, announced, size_bytes FROM j WHERE differs"""
+
 LETTERBOX_GEOMETRY_SQL = """
 WITH d AS (SELECT image_id, first(width) AS w, first(height) AS h FROM image_manifest GROUP BY image_id),
 s AS (SELECT *, w > 0 AND h > 0 AS ok, least(640.0 / w, 640.0 / h) AS sc FROM d)

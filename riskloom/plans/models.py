@@ -10,10 +10,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import contracts, explain, lineage, models, retrieval, rules
+from riskloom.operators import contracts, explain, lineage, models, monitoring, retrieval, rules, stats
 from riskloom.operators.history import FEATURE_COLUMNS, FLAG_COLUMNS
-from riskloom.plans import events
-from riskloom.plans.catalog import materialized
+from riskloom.plans import events, scoring
+from riskloom.plans.catalog import materialized, stored
 from riskloom.plans.features import silver, training
 from riskloom.session import scratch_path
 from riskloom.sources.tables import load
@@ -23,12 +23,15 @@ QUERIES = (
     "stratified_split",
     "train_fraud_model",
     "feature_importance",
+    "backtest_model",
     "batch_scoring",
     "explain_shap",
     "explain_high_risk",
     "explain_importance",
     "score_models",
+    "rank_model_versions",
     "inference_features",
+    "serving_skew",
 )
 
 _LOCK = threading.RLock()
@@ -91,15 +94,37 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def adjusted(spark: SparkSession, root: str) -> DataFrame:
     """Every training row scored and adjusted by the live rules."""
-    s = scored(spark, root, training(spark, root)).select("transaction_id", "fraud_probability")
+    return adjust(spark, root, training(spark, root))
+
+
+def adjust(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    s = scored(spark, root, rows).select("transaction_id", "fraud_probability")
     return rules.adjust_scores(s, events.velocity(spark, root))
 
 
+def decided(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Score, adjusted score, decision and risk level of each training-table row in ``rows``."""
+    d = rules.decide(F.col("adjusted_score"))
+    return adjust(spark, root, rows).select("transaction_id", "fraud_probability", "adjusted_score",
+                                            d["decision"].alias("decision"), d["risk_level"].alias("risk_level"))
+
+
 def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Every training row scored, adjusted by live rules, with decision and risk level."""
-    d = rules.decide(F.col("adjusted_score"))
-    return adjusted(spark, root).select("transaction_id", "fraud_probability", "adjusted_score",
-                      d["decision"].alias("decision"), d["risk_level"].alias("risk_level"))
+    return decided(spark, root, training(spark, root))
+
+
+def backtest_model(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of each month's transactions by a forest that was trained on the months before only."""
+    return materialized(spark, root, "backtest", lambda: models.backtest(training(spark, root), stored))
+
+
+def backtest_report(scored: DataFrame) -> DataFrame:
+    """Rows, frauds, precision, recall and exact ROC AUC of each month that ``backtest_model`` scored."""
+    judged = scored.withColumn("fraud_prediction", (F.col("fraud_probability") >= 0.5).cast("int"))
+    auc = stats.auc_by_group(scored, ["month"], "fraud_probability", "final_label").select("month", F.col("auc").alias("roc_auc"))
+    return monitoring.confusion_metrics(judged, ["month"], "final_label").join(auc, "month").select(
+        "month", "rows", F.col("positives").alias("frauds"), "precision", "recall", "roc_auc")
 
 
 def forest_trees(spark: SparkSession, root: str) -> list:
@@ -151,6 +176,12 @@ def score_models(spark: SparkSession, root: str) -> DataFrame:
     return models.score_registry(rows, registry)
 
 
+def rank_model_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved fraud model measured on the same recent transactions, best first."""
+    versions = load(spark, root, "model_runs").filter("model_name = 'fraud_detector' and status = 'FINISHED'")
+    return models.rank_versions(versions, load(spark, root, "saved_models"), training(spark, root))
+
+
 # Features that a request itself carries; the others describe the customer's past.
 REQUEST_FEATURES = tuple(c for c in FLAG_COLUMNS if c in FEATURE_COLUMNS)
 
@@ -161,10 +192,19 @@ def inference_features(spark: SparkSession, root: str) -> DataFrame:
     A feature comes from the request's own transaction if that carries it, else from the newest
     feature row of the customer before the request, else it is the default of its type.
     """
+    return served_features(spark, root, train_contract(spark, root))
+
+
+def serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per model feature, how often requests were served another value than the training table holds."""
+    contract = materialized(spark, root, "feature_contract", lambda: scoring.fit_feature_contract(spark, root))
+    return models.feature_gaps(served_features(spark, root, contract), models.encode_for_model(training(spark, root), contract))
+
+
+def served_features(spark: SparkSession, root: str, contract: DataFrame) -> DataFrame:
     log = load(spark, root, "prediction_log").select("result_id", "transaction_id", "customer_id", "request_timestamp")
     table = training(spark, root)
-    own = table.select("transaction_id", *REQUEST_FEATURES)
-    return assemble_features(log, own, table, train_contract(spark, root))
+    return assemble_features(log, table.select("transaction_id", *REQUEST_FEATURES), table, contract)
 
 
 def assemble_features(requests: DataFrame, own: DataFrame, stored: DataFrame, contract: DataFrame) -> DataFrame:

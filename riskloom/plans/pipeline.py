@@ -29,6 +29,7 @@ QUERIES = (
     "build_silver",
     "export_review_batch",
     "merge_annotations",
+    "resolve_training_labels",
     "auto_review",
     "build_gold",
     "review_progress",
@@ -101,6 +102,11 @@ def merge_annotations(spark: SparkSession, root: str) -> DataFrame:
                                                "annotated_by")
 
 
+def resolve_training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The best-known label of every training row and where it comes from, for retraining."""
+    return layers.resolve_training_labels(training(spark, root), load(spark, root, "fraud_outcomes"), reviewed_silver(spark, root))
+
+
 def _silver_in_review(spark: SparkSession, root: str, n: int = 15000) -> DataFrame:
     s = silver(spark, root)
     return layers.mark_in_review(s, layers.review_batch(s, n).select("transaction_id"))
@@ -393,6 +399,20 @@ SELECT transaction_id,
   CASE WHEN label IS NOT NULL THEN substr(annotator, 1, 100) END AS annotated_by
 FROM reviewed"""
 
+RESOLVE_TRAINING_LABELS_SQL = f"""WITH {TRAINING_CTES}, {LEDGER_CTE}, {REVIEW_LABELS_CTE},
+o AS (SELECT transaction_id, outcome_label FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY reported_at DESC, outcome_label DESC) AS rn FROM fraud_outcomes)
+      WHERE rn = 1),
+k AS (
+  SELECT t.transaction_id, t.final_label, o.outcome_label, r.label AS reviewed_label, r.is_fraudulent
+  FROM training t JOIN reviewed r USING (transaction_id) LEFT JOIN o USING (transaction_id)
+)
+SELECT transaction_id, CAST(coalesce(outcome_label, reviewed_label, is_fraudulent, 0) AS BIGINT) AS label,
+  CASE WHEN outcome_label IS NOT NULL THEN 'outcome' WHEN reviewed_label IS NOT NULL THEN 'review'
+       WHEN is_fraudulent IS NOT NULL THEN 'source' ELSE 'default' END AS label_source,
+  coalesce(outcome_label, reviewed_label, is_fraudulent, 0) <> final_label AS label_changed
+FROM k"""
+
 GOLD_CTE = """
 gold AS (
   SELECT transaction_id, customer_id, transaction_amount, transaction_date, payment_method,
@@ -543,8 +563,10 @@ UNION ALL SELECT 'amount_mean', coalesce(avg(transaction_amount) BETWEEN 1 AND 1
 # Write-side steps.
 
 def retract_and_rewrite(spark: SparkSession, root: str, target: str, previous: str | None = None,
-                        as_of: dt.datetime = DEFAULT_AS_OF, dry_run: bool = False) -> DataFrame:
-    """Write all layers without the rows of reverted commits to ``target``, a folder not used before.
+                        as_of: dt.datetime = DEFAULT_AS_OF, dry_run: bool = False, commits: DataFrame | None = None) -> DataFrame:
+    """Write all layers without the rows of ``commits`` (by default the reverted ones) to ``target``, a folder not used before.
+
+    To roll all layers back to an earlier version of bronze, pass the ``commits_added`` since then.
 
     Layers are read from ``previous``, the target of an earlier retraction, or else from the source
     tables. They are never changed in place: a run that was stopped is repeated with another target.
@@ -554,7 +576,7 @@ def retract_and_rewrite(spark: SparkSession, root: str, target: str, previous: s
     def current(name: str, source: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{previous}/{name}") if previous else source
 
-    reverted = lineage.reverted_commits(ledger(spark, root))
+    reverted = commits if commits is not None else lineage.reverted_commits(ledger(spark, root))
     raw = current("bronze", load(spark, root, "transactions_raw"))
     s = current("silver", silver(spark, root))
     g = current("gold", gold(spark, root))

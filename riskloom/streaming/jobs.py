@@ -171,6 +171,21 @@ def current_state(spark: SparkSession, table_root: str) -> DataFrame:
     return ev.state_after(spark.read.parquet(table_root))
 
 
+def start_transaction_versions(messages: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+    """Append every change of a micro-batch; ``stored_versions`` puts them in order, however late they came."""
+    def record(batch: DataFrame, batch_id: int) -> None:
+        append_batch(ev.cdc_changes(batch), table_root, batch_id)
+
+    return (messages.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def stored_versions(spark: SparkSession, table_root: str) -> DataFrame:
+    """Every version of every transaction; a change that was stored twice counts once."""
+    changes = spark.read.parquet(table_root).dropDuplicates(["kafka_partition", "last_offset"])
+    return ev.transaction_versions(changes)
+
+
 # -- image ingest -----------------------------------------------------------------------------------
 
 def start_image_ingest(spark: SparkSession, messages: DataFrame, manifest_path: str, objects_path: str,

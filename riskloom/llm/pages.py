@@ -1,8 +1,10 @@
 """Main text of web pages by a linear-chain conditional random field over the leaf blocks of the DOM.
 
 A leaf block is the text between two block-level tags. Its features are the tags and the class and
-id words of its ancestors, and its text (length, links, punctuation). The field is trained on pages
-laid out from labelled sections and decoded with Viterbi, so a block's neighbours count too.
+id words of its ancestors, its text (length, links, punctuation), and where it lies: beside, below or
+outside the page's heading and the element with the most running text. The field is trained on pages
+laid out from labelled sections, with many of their names hidden so that it learns the layout, and
+decoded with Viterbi, so a block's neighbours count too.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ WORD = re.compile(r"[a-z]+")
 @dataclass
 class Block:
     path: tuple[str, ...]      # ancestors, outermost first, each "tag word word"
+    place: tuple[int, ...] = ()   # the same elements by their number on the page
     parts: list[str] = field(default_factory=list)
     linked: int = 0            # characters inside links
 
@@ -50,14 +53,14 @@ class Block:
 
 def leaf_blocks(html: str) -> list[Block]:
     """Split a page into its non-empty leaf blocks; unclosed and stray tags are tolerated."""
-    blocks, stack, links, at = [], [], 0, 0
+    blocks, stack, links, at, opened = [], [], 0, 0, 0
     block = Block(())
 
     def flush() -> None:
         nonlocal block
         if block.parts and not "".join(block.parts).isspace():
             blocks.append(block)
-        block = Block(tuple(name for _, name in stack))
+        block = Block(tuple(name for _, name, _ in stack), tuple(number for *_, number in stack))
 
     def add(text: str) -> None:
         if text:
@@ -74,7 +77,7 @@ def leaf_blocks(html: str) -> list[Block]:
             links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
             continue
         if closing:
-            if any(tag == open_tag for open_tag, _ in stack):
+            if any(tag == open_tag for open_tag, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag not in VOID:
@@ -82,7 +85,8 @@ def leaf_blocks(html: str) -> list[Block]:
             while stack and stack[-1][0] in ended:
                 stack.pop()
             words = " ".join(w for m in NAMES.finditer(token["attrs"]) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower()))
-            stack.append((tag, f"{tag} {words}".strip()))
+            opened += 1
+            stack.append((tag, f"{tag} {words}".strip(), opened))
         links = 0
         flush()
     add(html[at:])
@@ -99,6 +103,41 @@ def path_features(path: tuple[str, ...]) -> list[str]:
         f"own:{names[-1][0] if names else ''}", "marks:" + ">".join(marks)]
 
 
+def container(block: Block) -> tuple[int, ...]:
+    """The element that holds a block's own one; a heading's ``header`` doesn't count."""
+    depth = max(0, len(block.path) - 1)
+    while depth and block.path[depth - 1].split(" ")[0] in ("header", "hgroup"):
+        depth -= 1
+    return block.place[:depth]
+
+
+def layout_features(blocks: list[Block], texts: list[str]) -> list[list[str]]:
+    """Where each block lies from the heading and from the element with the most unlinked text.
+
+    The heading is the first one with text beside it, so that the name of the site doesn't count.
+    """
+    sizes: dict[tuple[int, ...], int] = {}
+    headings: list[tuple[str, tuple[int, ...], str]] = []
+    for block, text in zip(blocks, texts, strict=True):
+        tag, around = block.path[-1].split(" ")[0] if block.path else "", container(block)
+        if tag in ("h1", "h2"):
+            headings.append((tag, around, block.path[len(around) - 1].split(" ")[0] if around else ""))
+        elif len(text) > 20 and block.linked < len(text) / 2:
+            sizes[around] = sizes.get(around, 0) + len(text)
+    _, heading, holder = min(headings, key=lambda h: (h[1] not in sizes, h[0]), default=("", None, ""))
+    fullest = max(sizes, key=sizes.__getitem__, default=None)
+
+    def side(block: Block, other: tuple[int, ...] | None) -> str:
+        if other is None:
+            return "none"
+        if block.place[:len(other)] != other:
+            return "outside"
+        return "beside" if len(block.place) <= len(other) + 1 else "below"
+
+    sides = [(side(b, heading), side(b, fullest)) for b in blocks]
+    return [[f"heading:{h}", f"fullest:{f}", f"both:{h}:{f}", f"holder:{holder}:{h}"] for h, f in sides]
+
+
 def text_features(block: Block, text: str) -> list[str]:
     long = "long" if len(text) > 120 else "medium" if len(text) > 30 else "short"
     share = block.linked / max(1, len(text))
@@ -114,12 +153,12 @@ class PageModel:
     turns: np.ndarray
     known: dict[tuple[str, ...], float] = field(default_factory=dict)
 
-    def emission(self, block: Block, text: str) -> float:
+    def emission(self, block: Block, text: str, layout: list[str]) -> float:
         if block.path not in self.known:
             if len(self.known) > 50_000:
                 self.known.clear()
             self.known[block.path] = sum(self.weights.get(f, 0.0) for f in path_features(block.path))
-        return self.known[block.path] + sum(self.weights.get(f, 0.0) for f in text_features(block, text))
+        return self.known[block.path] + sum(self.weights.get(f, 0.0) for f in text_features(block, text) + layout)
 
     def main_text(self, html: str) -> str:
         """Viterbi over the blocks; the texts labelled main, joined by spaces."""
@@ -128,10 +167,10 @@ class PageModel:
         (aa, ab), (ba, bb) = self.turns.tolist()
         other = main = 0.0
         back = []
-        for block, text in zip(blocks, texts, strict=True):
+        for block, text, layout in zip(blocks, texts, layout_features(blocks, texts), strict=True):
             to_other, to_main = (other + aa, main + ba), (other + ab, main + bb)
             back.append((to_other[1] > to_other[0], to_main[1] > to_main[0]))
-            other, main = max(to_other), max(to_main) + self.emission(block, text)
+            other, main = max(to_other), max(to_main) + self.emission(block, text, layout)
         label, kept = main > other, []
         for text, came in zip(reversed(texts), reversed(back), strict=True):
             if label and text:
@@ -170,33 +209,44 @@ def labelled_page(rng: random.Random) -> str:
         item = "li" if re.match("<(nav|ul|ol)", wrap) else rng.choice(("p", "div", "span", "p"))
         link = rng.random() < (0.9 if item == "li" else 0.2)
         texts = (words(1, 4) if link else words(2, 40) for _ in range(many))
-        return wrap + "".join(f"<{item}><a href=x>{t}</a></{item}>" if link else f"<{item}>{t}</{item}>" for t in texts) + close(wrap)
+        title = f"<h3>{words(1, 3)}</h3>" if rng.random() < 0.2 else ""
+        return wrap + title + "".join(f"<{item}><a href=x>{t}</a></{item}>" if link else f"<{item}>{t}</{item}>" for t in texts) + close(wrap)
+
+    site_title = rng.random() < 0.15   # the name of the site is a heading too
 
     def main() -> str:
-        wrap, parts = rng.choice(MAIN_WRAPS), [f"<h1>{MAIN}{words(1, 12)}</h1>"]
+        wrap = "" if rng.random() < 0.15 else rng.choice(MAIN_WRAPS)
+        top = "h2" if site_title else "h1"
+        parts = [f"<{top}>{MAIN}{words(1, 12)}</{top}>"] if rng.random() < 0.9 else [f"<p>{MAIN}{words(20, 60)}</p>"]
         if rng.random() < 0.2:
             parts = [f"<header>{parts[0]}</header>"]
         for _ in range(rng.randint(0, 9)):
-            tag = rng.choice(("p", "p", "p", "p", "h2", "li", "blockquote", "td", "pre", "div"))
-            parts.append(f"<{tag}>{MAIN}{words(1, 60)}</{tag}>")
+            opened = rng.choice(("<p>", "<p>", "<p>", "<p>", "<h2>", "<li>", "<ul><li>", "<blockquote>", "<blockquote><p>", "<td>",
+                                 "<table><tr><td>", "<pre>", "<div>"))
+            parts.append(f"{opened}{MAIN}{words(1, 60)}{close(opened)}")
             if rng.random() < 0.08:
                 parts.append(other())
         return wrap + "".join(parts) + close(wrap)
 
     before, after = ([other() for _ in range(rng.randint(0, 4))] for _ in range(2))
+    if site_title:
+        opened = rng.choice(("<header>", '<div id="header">', '<div class="top">'))
+        before.insert(0, f"{opened}<h1>{words(1, 4)}</h1>{close(opened)}")
     outer = rng.choice(("", "", '<div class="wrapper">', '<div id="page">'))
-    return "<html><body>" + outer + "".join(before) + main() + "".join(after) + close(outer) + "</body></html>"
+    page = "<html><body>" + outer + "".join(before) + main() + "".join(after) + close(outer) + "</body></html>"
+    hidden = rng.choice((0.0, 0.3, 1.0))   # share of class and id names that this page lacks
+    return re.sub(r' (?:class|id)="[^"]*"', lambda name: "" if rng.random() < hidden else name[0], page)
 
 
 def fit(pages: list[str], steps: int = 300, rate: float = 0.1, penalty: float = 1e-3) -> PageModel:
     """Fit the field on marked pages by gradient ascent on the conditional likelihood."""
     chains, index = [], {}
     for page in pages:
-        chain = []
-        for block in leaf_blocks(page):
-            text = block.text
-            names = path_features(block.path) + text_features(block, text.replace(MAIN, ""))
-            chain.append(([index.setdefault(n, len(index)) for n in names], MAIN in text))
+        chain, blocks = [], leaf_blocks(page)
+        plain = [b.text.replace(MAIN, "") for b in blocks]
+        for block, text, layout in zip(blocks, plain, layout_features(blocks, plain), strict=True):
+            names = path_features(block.path) + text_features(block, text) + layout
+            chain.append(([index.setdefault(n, len(index)) for n in names], MAIN in block.text))
         chains.append(chain)
     longest = max(map(len, chains))
     x = np.zeros((longest, len(chains), len(index)), np.float32)

@@ -44,6 +44,55 @@ def test_main_text_of_broken_and_odd_pages(spark):
         [(1, "A & B One bold line that goes on. Two lines of text.")] * 2 + [(2, ""), (3, ""), (4, "")])
 
 
+# Made-up pages that are laid out unlike the training pages, each with its main text.
+OTHER_PAGES = [
+    ('<html><body><h1>Bread at home</h1><p>Mix flour and water in a bowl.</p><p>Wait for an hour, then bake '
+     'it.</p></body></html>',
+     'Bread at home Mix flour and water in a bowl. Wait for an hour, then bake it.'),
+    ("<body><div class='entry'><h2>On rivers</h2><p>Rivers carry sand to the sea every day.</p><p>Deltas grow "
+     "slowly.</p></div><div id='disqus_thread'><p>Great read, thank you for this!</p><p>I disagree with the second "
+     'part.</p></div></body>',
+     'On rivers Rivers carry sand to the sea every day. Deltas grow slowly.'),
+    ("<body><div class='gdpr-bar'><p>We store small files on your device. <a href=x>Fine</a></p></div><article><h1>Night "
+     'trains</h1><p>Sleeper trains are coming back to many cities.</p></article></body>',
+     'Night trains Sleeper trains are coming back to many cities.'),
+    ('<body><main><h1>Garden in May</h1><p>Plant beans once the nights are warm.</p><p>Water them in the '
+     "morning.</p></main><section class='responses'><h3>3 replies</h3><p>My beans never come up, what can I do?</p><p>Try "
+     'fresh seed next year.</p></section></body>',
+     'Garden in May Plant beans once the nights are warm. Water them in the morning.'),
+    ("<body><ul><li><a href=/>Start</a><li><a href=/b>Blog</a></ul><div class='zq17'><h1>Prices</h1><p>All prices are in euros"
+     ' and include tax.</p><table><tr><td>Small box</td><td>4 euros</td></tr><tr><td>Large box</td><td>9 '
+     'euros</td></tr></table></div><footer>Imprint</footer></body>',
+     'Prices All prices are in euros and include tax. Small box 4 euros Large box 9 euros'),
+    ("<body><div id='x1'><div class='kk'><a href=/>Home</a> <a href=/news>News</a></div><div class='mm'><h1>Bridge "
+     'opens</h1><p>The new bridge opened on Monday after two years of work.</p><ul><li>It is 300 metres long.</li><li>It has a'
+     " cycle lane.</li></ul></div><div class='rr'><a href=/1>Old bridge closes</a><a href=/2>Ferry "
+     'timetable</a></div></div></body>',
+     'Bridge opens The new bridge opened on Monday after two years of work. It is 300 metres long. It has a cycle lane.'),
+    ('<body><nav><a href=/>Home</a></nav><form><p>Search our site</p></form><footer>All rights reserved.</footer></body>',
+     ''),
+    ("<body><header><h1>The Daily Owl</h1><a href=/>Home</a></header><div class='story-text'><h2>Storm on the "
+     'coast</h2><p>Waves of six metres hit the harbour last night.</p><p>Nobody was hurt, the mayor '
+     'said.</p></div><footer><p>The Daily Owl, 12 Main Street.</p></footer></body>',
+     'Storm on the coast Waves of six metres hit the harbour last night. Nobody was hurt, the mayor said.'),
+    ('<body><h1>Notes on tea</h1><p>Green tea needs cooler water.</p><blockquote><p>Never let it boil, my aunt used to '
+     "say.</p></blockquote><p>Black tea does not mind.</p><ol class='commentlist'><li><p>My kettle has a dial for "
+     'this!</p></li><li><p>Same here.</p></li></ol></body>',
+     'Notes on tea Green tea needs cooler water. Never let it boil, my aunt used to say. Black tea does not mind.'),
+    ('<html><body><p>Just one paragraph of text, without any heading at all.</p></body></html>',
+     'Just one paragraph of text, without any heading at all.'),
+]
+
+
+def test_main_text_of_hand_written_pages():
+    model = pages.train()
+    assert [model.main_text(html) for html, _ in OTHER_PAGES] == [text for _, text in OTHER_PAGES]
+
+
+def test_no_pages(spark):
+    assert pages.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_field_learns_labelled_pages():
     import random
     model, rng = pages.train(), random.Random(77)

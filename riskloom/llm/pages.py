@@ -195,8 +195,11 @@ OTHER_WRAPS = (
 )
 
 
-def labelled_page(rng: random.Random) -> str:
-    """Lay out one training page; its main texts begin with the mark."""
+def labelled_page(rng: random.Random, hidden: float | None = None) -> str:
+    """Lay out one training page; its main texts begin with the mark.
+
+    ``hidden`` is the share of class and id names that it lacks, by default none, some or all.
+    """
     def words(low: int, high: int) -> str:
         text = " ".join("".join(rng.choices("aeiourstln", k=rng.randint(2, 9))) for _ in range(rng.randint(low, high)))
         return text.capitalize() + rng.choice(("", ".", ".", "."))
@@ -234,11 +237,11 @@ def labelled_page(rng: random.Random) -> str:
         before.insert(0, f"{opened}<h1>{words(1, 4)}</h1>{close(opened)}")
     outer = rng.choice(("", "", '<div class="wrapper">', '<div id="page">'))
     page = "<html><body>" + outer + "".join(before) + main() + "".join(after) + close(outer) + "</body></html>"
-    hidden = rng.choice((0.0, 0.3, 1.0))   # share of class and id names that this page lacks
+    hidden = rng.choice((0.0, 0.3, 1.0)) if hidden is None else hidden
     return re.sub(r' (?:class|id)="[^"]*"', lambda name: "" if rng.random() < hidden else name[0], page)
 
 
-def fit(pages: list[str], steps: int = 300, rate: float = 0.1, penalty: float = 1e-3) -> PageModel:
+def fit(pages: list[str], steps: int = 900, rate: float = 0.1, penalty: float = 1e-4) -> PageModel:
     """Fit the field on marked pages by gradient ascent on the conditional likelihood."""
     chains, index = [], {}
     for page in pages:
@@ -249,16 +252,19 @@ def fit(pages: list[str], steps: int = 300, rate: float = 0.1, penalty: float =
             chain.append(([index.setdefault(n, len(index)) for n in names], MAIN in block.text))
         chains.append(chain)
     longest = max(map(len, chains))
-    x = np.zeros((longest, len(chains), len(index)), np.float32)
     y, there = np.zeros((2, longest, len(chains)), int)
-    for i, chain in enumerate(chains):
-        for t, (features, label) in enumerate(chain):
-            x[t, i, features], y[t, i], there[t, i] = 1, label, 1
+    x = np.zeros((sum(map(len, chains)), len(index)), np.float32)   # one row for each block
+    places = [(t, i) for i, chain in enumerate(chains) for t in range(len(chain))]
+    for row, (t, i) in enumerate(places):
+        features, y[t, i] = chains[i][t]
+        x[row, features], there[t, i] = 1, 1
+    places = tuple(np.array(places).T)
     pairs = there[1:, :, None, None] * np.eye(2)[y[:-1]][..., None] * np.eye(2)[y[1:]][..., None, :]
     weights, turns = np.zeros(len(index)), np.zeros((2, 2))
     moments = [np.zeros_like(weights), np.zeros_like(turns)]
     for _ in range(steps):
-        score = np.stack([np.zeros(y.shape), x @ weights], axis=-1) * there[..., None]
+        score = np.zeros((*y.shape, 2))
+        score[(*places, 1)] = x @ weights.astype(np.float32)
         ahead, behind = score.copy(), np.zeros_like(score)
         for t in range(1, longest):
             step = np.logaddexp.reduce(ahead[t - 1][..., None] + turns, axis=1) + score[t]
@@ -269,7 +275,7 @@ def fit(pages: list[str], steps: int = 300, rate: float = 0.1, penalty: float =
         total = np.logaddexp.reduce(ahead[-1], axis=1)
         main = np.exp(ahead[..., 1] + behind[..., 1] - total) * there
         both = np.exp(ahead[:-1, :, :, None] + turns + (score[1:] + behind[1:])[:, :, None, :] - total[None, :, None, None])
-        slopes = [np.einsum("tnf,tn->f", x, y - main) / len(chains) - penalty * weights,
+        slopes = [(y - main)[places].astype(np.float32) @ x / len(chains) - penalty * weights,
                   (pairs - both * there[1:, :, None, None]).sum(axis=(0, 1)) / len(chains) - penalty * turns]
         for value, slope, moment in zip((weights, turns), slopes, moments, strict=True):
             moment += slope ** 2

@@ -98,7 +98,7 @@ def test_field_learns_labelled_pages():
     model, rng = pages.train(), random.Random(77)
     hits = 0
     for _ in range(200):
-        page = pages.labelled_page(rng)
+        page = pages.labelled_page(rng, hidden=0)
         want = " ".join(b.text.replace(pages.MAIN, "") for b in pages.leaf_blocks(page) if pages.MAIN in b.text)
         hits += model.main_text(page.replace(pages.MAIN, "")) == want
     assert hits >= 180

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import images as image_ops
 from riskloom.operators import layers, lineage, monitoring, quality
-from riskloom.plans import features, images, models, monitor, pipeline, updates
+from riskloom.operators import models as model_ops
+from riskloom.plans import events, features, images, models, monitor, pipeline, updates
 from riskloom.sources import ingest
+from riskloom.sources.messages import MESSAGE_SCHEMA
 from riskloom.sources.parts import finished_rows, run_in_parts
 from riskloom.sources.tables import load
+from riskloom.streaming import jobs
 
 
 def folder() -> str:
@@ -136,3 +140,49 @@ def test_backtest_learns_from_the_past_only(spark, root):
     assert sizes[0] == rows.filter("event_timestamp < '2025-08-01'").count()
     assert scored.count() == rows.filter("event_timestamp >= '2025-08-01'").count()
     assert monitoring.stats.auc_by_group(scored.withColumn("g", F.lit(1)), ["g"], "fraud_probability", "final_label").first()["auc"] > 0.7
+
+
+def test_versions_are_ranked_on_rows_they_have_not_seen(spark):
+    # Made up: the first model scores frauds high, the second low; the third has odd weights, the fourth no file.
+    rows = spark.createDataFrame([(f"t{i}", float(i), None, i % 2, dt.datetime(2025, 12, 1 + i)) for i in range(8)],
+                                 "transaction_id string, amount double, quantity long, final_label long, event_timestamp timestamp")
+    rows = rows.withColumn("amount", F.col("amount") + 100 * F.col("final_label"))
+    versions = spark.createDataFrame([(r, r, "Staging", dt.datetime(2025, 12, 2, 12)) for r in "abcd"],
+                                     "run_id string, model_version string, stage string, ended_at timestamp")
+    saved = spark.createDataFrame([
+        ("a", 0.0, [("amount", 50.0, 10.0, 0.1)]), ("b", 0.0, [("amount", 50.0, 10.0, -0.1)]),
+        ("c", 1.0, [("amount", 1.0, 0.0, 5.0), ("amount", None, 1.0, 5.0), ("country", 0.0, 1.0, 5.0), ("gone", 2.0, 4.0, 1.0), ("quantity", 1.0, 2.0, 1.0)])],
+        "run_id string, intercept double, weights array<struct<feature string, mean double, std double, weight double>>")
+    got = {r["run_id"]: r for r in model_ops.rank_versions(versions, saved, rows).collect()}
+    assert [(got[r]["rank"], got[r]["roc_auc"], got[r]["status"]) for r in "abcd"] == [
+        (1, 1.0, "ok"), (3, 0.0, "ok"), (2, 0.5, "ok"), (None, None, "no_model")]
+    assert all((r["test_rows"], r["frauds"]) == (6, 3) for r in got.values())
+    assert got["c"]["mean_score"] == pytest.approx(0.5)   # 1 - 2 / 4 - 1 / 2 = 0
+    none = {r["run_id"]: r for r in model_ops.rank_versions(versions, saved, rows.limit(0)).collect()}
+    assert [(none[r]["rank"], none[r]["roc_auc"], none[r]["mean_score"]) for r in "abcd"] == [
+        (1, 0.0, None), (2, 0.0, None), (3, 0.0, None), (None, None, None)]
+
+
+def test_feature_gaps_of_served_values(spark):
+    kind = "transaction_id string, amount double, country double"
+    trained = spark.createDataFrame([("a", 10.0, 1.0), ("b", 0.0, 2.0), ("c", 5.0, 3.0)], kind)
+    served = spark.createDataFrame([("a", 10.000001, 1.0), ("a", 12.0, 1.0), ("b", 0.0, 5.0), ("x", 1.0, 1.0)], kind)
+    gaps = {r["feature"]: tuple(r)[1:] for r in model_ops.feature_gaps(served, trained, ("amount", "country"), ("country",)).collect()}
+    assert gaps["amount"][:2] == (3, 1) and gaps["amount"][3] == pytest.approx(2.000001 / 3) and gaps["country"] == (3, 1, pytest.approx(1 / 3), None)
+    none = model_ops.feature_gaps(served.limit(0), trained, ("amount",), ()).first()
+    assert tuple(none) == ("amount", 0, 0, None, None)
+
+
+def test_versions_from_a_stream_that_delivers_late_and_twice(spark, root):
+    source, target = folder(), folder()
+    messages = load(spark, root, "topic_messages").select(*(f.name for f in MESSAGE_SCHEMA))
+    part = F.pmod(F.hash("kafka_partition", "kafka_offset"), F.lit(3))
+    for i in (2, 0, 1):   # in no order of time
+        messages.filter(part == i).unionByName(messages.filter(part == 0).limit(50)).coalesce(1).write.mode("append").parquet(source)
+        jobs.start_transaction_versions(jobs.read_message_files(spark, source), f"{target}/log", f"{target}/checkpoint").awaitTermination()
+    versions = events.transaction_versions(spark, root)
+    want = Counter(map(tuple, versions.collect()))
+    assert want and Counter(map(tuple, jobs.stored_versions(spark, f"{target}/log").collect())) == want
+    current, state = (Counter(map(tuple, df.select("transaction_id", "customer_id", "amount", "event_time").collect()))
+                      for df in (versions.filter("valid_to is null"), events.cdc_transactions_upsert(spark, root)))
+    assert current == state

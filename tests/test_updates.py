@@ -186,3 +186,13 @@ def test_versions_from_a_stream_that_delivers_late_and_twice(spark, root):
     current, state = (Counter(map(tuple, df.select("transaction_id", "customer_id", "amount", "event_time").collect()))
                       for df in (versions.filter("valid_to is null"), events.cdc_transactions_upsert(spark, root)))
     assert current == state
+
+
+def test_rollback_rewrites_all_layers(spark, root):
+    target, commits = folder(), pipeline.commits_added(spark, root)
+    pipeline.retract_and_rewrite(spark, root, f"{target}/first", commits=commits)
+    report = {r["table_name"]: r["rows_kept"] for r in pipeline.propagate_rollback(spark, root).collect()}
+    kept = {name: spark.read.parquet(f"{target}/first/{name}").count() for name in report}
+    assert kept == report and min(kept.values()) > 0
+    again = pipeline.retract_and_rewrite(spark, root, f"{target}/second", previous=f"{target}/first", commits=commits)
+    assert again.count() == 0

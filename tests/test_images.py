@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 import numpy as np
 
 from riskloom.operators import images
+from riskloom.plans import images as plans
 
 
 def _bgr(h, w, seed):
@@ -74,6 +78,19 @@ def test_letterbox_images(spark):
     assert got["bad"]["status"] == "corrupt" and got["bad"]["pixels"] is None and got["bad"]["pad_top"] is None
 
 
+def test_letterbox_report_leaves_pixels_on_disk(spark, tmp_path):
+    image = _bgr(6, 9, 5)
+    spark.createDataFrame([("a", 6, 9, 3, bytearray(image.tobytes())), ("bad", 2, 4, 3, bytearray(b"x"))],
+                          "image_id string, height int, width int, channels int, pixels binary").write.parquet(f"{tmp_path}/image_pixels.parquet")
+    report = plans.letterbox_images(spark, str(tmp_path))
+    assert report.columns == ["image_id", "status", "new_width", "new_height", "pad_left", "pad_top", "pixels_sha256"]
+    scans = re.findall("ReadSchema: (.*)", report._jdf.queryExecution().toString())
+    assert scans and not any("pixels:" in scan for scan in scans)
+    padded = {r["image_id"]: r["pixels"] for r in plans.letterboxed(spark, str(tmp_path)).collect()}
+    digests = {r["image_id"]: r["pixels_sha256"] for r in report.collect()}
+    assert digests == {"a": hashlib.sha256(padded["a"]).hexdigest(), "bad": None}
+
+
 def test_export_box_labels_format(spark):
     df = spark.createDataFrame([("i", 1, 0.5, 0.25, 0.1, 0.2), ("i", 0, 0.9, 0.1, 0.3, 0.3333333333)],
                                "image_id string, class_id int, cx double, cy double, width double, height double")

@@ -106,3 +106,12 @@ def test_silver_rerun_appends_nothing(spark, root):
     n = pipeline.write_silver(spark, root, path)
     assert n == features.silver(spark, root).count()
     assert pipeline.write_silver(spark, root, path) == 0
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark, root, monkeypatch):
+    rows = features.silver(spark, root).filter("transaction_date < '2025-10-01'")
+    whole = history.training_features(rows).collect()
+    monkeypatch.setattr(history, "TASK_ROWS", len(whole) // 5)
+    dealt = history.training_features(rows)
+    assert dealt.rdd.getNumPartitions() >= 5
+    assert sorted(dealt.collect(), key=lambda r: r["transaction_id"]) == sorted(whole, key=lambda r: r["transaction_id"])

@@ -27,6 +27,22 @@ def test_vector_links_match_brute_force(spark):
     assert vectors.near_vectors(table.filter("false")).count() == 0
 
 
+def test_vectors_of_all_groups_meet_once(spark, monkeypatch):
+    """Several groups find what a search through all pairs does, and a vector is copied once per group."""
+    monkeypatch.setattr(vectors, "GROUP_ROWS", 70)
+    rng = np.random.default_rng(3)
+    points = (rng.normal(size=(40, 16))[rng.integers(0, 40, 300)] + 0.15 * rng.normal(size=(300, 16))).astype(np.float32).astype(float)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<float>")
+    found = sorted(vectors.near_vectors(table).collect())
+    assert [r.n_links for r in found] == (near.sum(axis=1) - 1).tolist() and near.sum() > 600
+    reach = np.linalg.matrix_power(near.astype(float), 8) > 0
+    assert [r.component_id for r in found] == reach.argmax(axis=1).tolist()
+    monkeypatch.undo()
+    assert vectors._groups(600_000) == 10
+
+
 def test_vectors_of_every_length_link(spark):
     rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [3.0, -2.0, 1.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0]),
             (6, [2.0, 4.1]), (7, [-1.0, 2.0]), (8, [1.0])]

@@ -84,3 +84,15 @@ def test_kth_smallest_scalar(spark):
         assert got == sorted(v for (v,) in rows)[k - 1]
     none = spark.range(1).select(stats.kth_smallest(df, "v", F.lit(0), resolution=8).alias("t")).first()["t"]
     assert none is None
+
+
+def test_rows_of_one_class_do_not_meet_in_one_task(spark):
+    rows = spark.range(1000).selectExpr("string(id) as transaction_id", "if(id < 900, 0L, 1L) as final_label").repartition(4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = models.stratified_split(rows)
+        assert split.filter("split = 'test'").count() == 200
+        joins = split._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in joins and "SortMergeJoin" not in joins
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

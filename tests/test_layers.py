@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from riskloom.operators import layers
+from pyspark.sql import functions as F
+
+from riskloom.operators import history, layers, lineage
 from riskloom.sources.tables import LINEAGE_COLUMNS, TRANSACTION_COLUMNS
 
 SCHEMA = ("transaction_id string, customer_id string, transaction_amount double, transaction_date timestamp, "
@@ -84,3 +86,28 @@ def test_review_task_payloads(spark):
     payload = json.loads(layers.review_task_payloads(raw).first()["task_json"])
     assert payload["quantity"] == 0 and payload["payment_method"] == "" and payload["label"] == "fraud"
     assert payload["source_commit"] == "c1" and payload["transaction_date"] == "2025-09-01 12:00:00"
+
+
+def test_larger_bronze_is_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 10)
+    rows = [_row(f"T{i % 50}", "C1", float(i), f"f={i // 50}") for i in range(100)]
+    silver = layers.build_silver(spark.createDataFrame(rows, SCHEMA).coalesce(1))
+    assert silver.rdd.getNumPartitions() == 10
+    assert sorted(r["transaction_amount"] for r in silver.collect()) == [float(i) for i in range(50)]
+
+
+def test_daily_totals_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 10)
+    daily = history.daily_rollup(spark.createDataFrame([_row(f"T{i}", f"C{i}", 1.0, "f") for i in range(100)], SCHEMA))
+    assert daily.rdd.getNumPartitions() == 10 and daily.count() == 100
+
+
+def test_rows_of_one_commit_do_not_meet_in_one_task(spark):
+    rows = spark.range(100).selectExpr("id", "if(id < 90, 'c1', 'c2') as source_commit").repartition(4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept, removed = lineage.split_by_commits(rows, spark.createDataFrame([("c1",)], "commit_id string"))
+        assert (kept.count(), removed.count()) == (10, 90)
+        assert removed.groupBy(F.spark_partition_id()).count().count() == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

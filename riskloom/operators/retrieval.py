@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.history import task_count
+
 DAY_US = 86_400_000_000
 
 
@@ -30,11 +32,14 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, key: str, entit
     asked = entities.filter(with_key).select(
         F.col(key).alias("_key"), F.unix_micros(entity_time).alias("_t"), F.struct(*entities.columns).alias("_e"))
     both = rows.unionByName(asked, allowMissingColumns=True).withColumn("_day", F.floor(F.col("_t") / DAY_US))
+    # Feature rows are wide and get sorted below, so each task takes a bounded number of them.
+    tasks = task_count(features)
+    both = both.repartition(tasks, "_key", "_day")
 
     newest = F.max_by("_f", F.when(F.col("_e").isNull(), F.struct("_t", "_tie")))
     earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = both.groupBy("_key", "_day").agg(newest.alias("_f")).select(
-        "_key", "_day", F.last("_f", ignorenulls=True).over(earlier).alias("_before"))
+    days = both.groupBy("_key", "_day").agg(newest.alias("_f")).repartition(tasks, "_key").select(
+        "_key", "_day", F.last("_f", ignorenulls=True).over(earlier).alias("_before")).repartition(tasks, "_key", "_day")
 
     in_order = (Window.partitionBy("_key", "_day").orderBy("_t", F.col("_e").isNotNull(), "_tie")
                 .rowsBetween(Window.unboundedPreceding, 0))

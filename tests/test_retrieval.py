@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from riskloom.operators import history
 from riskloom.operators.retrieval import point_in_time_join
 
 
@@ -27,3 +28,11 @@ def test_point_in_time_join_equals_search(spark):
 
     assert got.columns == ["id", "k", "at", "_ft", "name", "n"]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(((*a, *newest(*a[1:])) for a in asked), key=str)
+
+
+def test_larger_feature_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 10)
+    rows = spark.range(100).selectExpr("string(id) as k", "timestamp'2025-03-01' as seen", "id as n")
+    found = point_in_time_join(rows.selectExpr("k", "seen as at"), rows, "k", "at", "seen", ["n"])
+    assert found.filter("n = int(k)").count() == 100
+    assert found.filter("k is not null").rdd.getNumPartitions() >= 10

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import images as image_ops
-from riskloom.operators import layers, lineage, monitoring, quality
+from riskloom.operators import history, layers, lineage, monitoring, quality
 from riskloom.operators import models as model_ops
 from riskloom.plans import events, features, images, models, monitor, pipeline, updates
 from riskloom.sources import ingest
@@ -196,3 +196,11 @@ def test_rollback_rewrites_all_layers(spark, root):
     assert kept == report and min(kept.values()) > 0
     again = pipeline.retract_and_rewrite(spark, root, f"{target}/second", previous=f"{target}/first", commits=commits)
     assert again.count() == 0
+
+
+def test_gaps_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 10)
+    rows = spark.range(70).selectExpr("string(id) as transaction_id", "double(id) as amount")
+    gaps = model_ops.feature_gaps(rows, rows, ("amount",), ())
+    assert gaps._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression [transaction_id") == 2
+    assert tuple(gaps.first())[:3] == ("amount", 70, 0)
